@@ -23,6 +23,7 @@ from settlekit.operators import dashboards as D
 from settlekit.operators import kpi as K
 from settlekit.operators import measures as M
 from settlekit.operators import views as V
+from settlekit.plans import merge
 from settlekit.sources import feed
 from settlekit.sources import sinks
 from settlekit.sources import warehouse as W
@@ -158,61 +159,23 @@ def dashboard_datasets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, counts, "dataset")
 
 
-def _differs(a: str, b: str, cols: list[str]):
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | ~F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-    return cond
-
-
 def incremental_kpi_merge_to(spark: SparkSession, trades: DataFrame, cal: DataFrame, rates: DataFrame,
                              root: str, cutoff: dt.datetime) -> DataFrame:
-    """Merge trades loaded at or after ``cutoff`` into the published daily KPI
-    table and return the (trade_date, region) rows that are new or changed.
+    """Merge trades loaded at or after the last recorded cutoff into the
+    published daily KPI table and return the rows that are new or changed.
 
-    A day-region group can change only if a trade loaded after the cutoff won
-    its id there, or if it holds a filled cell of a column whose median moved;
-    only those groups are recomputed and rewritten, the rest are carried over.
-    The new cutoff (latest loaded_at) is recorded with the commit.
+    When ``root`` has no published table yet, the state before is the daily
+    KPI table over trades loaded before ``cutoff``.
     """
-    if sinks.latest_commit(spark, root, "daily_kpi") is None:
+    commit = sinks.latest_commit(spark, root, merge.TABLE)
+    if commit is None:
         before = trades.where(F.col("loaded_at") < F.lit(cutoff))
-        clean_before, _ = C.clean_trades(before, cal, rates)
-        sinks.publish_tables(spark, {"daily_kpi": K.daily_kpi(clean_before)}, root,
-                             meta={"cutoff": cutoff.isoformat()})
-    commit = sinks.latest_commit(spark, root, "daily_kpi")
-    since = dt.datetime.fromisoformat(commit["cutoff"]) if commit.get("cutoff") else cutoff
-    published = sinks.read_published(spark, root, "daily_kpi")
-
-    kept_all = C.kept_trades(trades, cal)
-    kept_before = C.kept_trades(trades.where(F.col("loaded_at") < F.lit(since)), cal)
-    med_all = C.numeric_medians(kept_all)
-    med_before = C.numeric_medians(kept_before)
-    moved = [c for c in med_all if med_all[c][1] != med_before[c][1]]
-    keys = ["trade_date", "region"]
-    touched = kept_all.where(F.col("loaded_at") >= F.lit(since)).select(*keys)
-    if moved:
-        any_null = F.lit(False)
-        for c in moved:
-            any_null = any_null | F.col(c).isNull()
-        touched = touched.unionByName(kept_all.where(any_null).select(*keys))
-    touched = touched.distinct()
-
-    clean_all, _ = C.clean_trades(trades, cal, rates, kept=kept_all)
-    fresh = K.daily_kpi(clean_all.join(touched, keys, "left_semi"))
-    cols = [c for c in fresh.columns if c not in keys]
-    j = fresh.alias("n").join(published.alias("o"), keys, "left")
-    changed = j.where(F.col("o.transaction_count").isNull() | _differs("n", "o", cols)).select(
-        *keys, *[F.col(f"n.{c}").alias(c) for c in cols]
-    )
-    changed_path = f"{root}/_staging/changed/v={sinks.new_run_id()}"
-    changed.write.mode("errorifexists").parquet(changed_path)
-    changed = spark.read.parquet(changed_path)
-    merged = published.join(changed.select(*keys), keys, "left_anti").unionByName(changed).orderBy(*keys)
-    new_cutoff = trades.agg(F.max("loaded_at")).first()[0]
-    sinks.publish_tables(spark, {"daily_kpi": merged}, root,
-                         meta={"cutoff": (new_cutoff or since).isoformat()})
-    return changed
+        merge.publish_full(spark, before, cal, rates, root, meta={"cutoff": cutoff.isoformat()})
+        since = cutoff
+    else:
+        since = dt.datetime.fromisoformat(commit["cutoff"]) if commit.get("cutoff") else cutoff
+    is_new = F.col("loaded_at") >= F.lit(since) if commit is None else F.col("loaded_at") > F.lit(since)
+    return merge.merge_daily_kpi(spark, trades, cal, rates, root, is_new)
 
 
 DEFAULT_CUTOFF = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)

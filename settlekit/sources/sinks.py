@@ -76,18 +76,29 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     return run_id
 
 
-def latest_commit(spark: SparkSession, root: str, table: str | None = None) -> dict | None:
-    """The newest commit marker under ``root`` (optionally one holding ``table``)."""
+def commits(spark: SparkSession, root: str) -> list[dict]:
+    """Every commit marker under ``root`` (one small row per committed run)."""
     try:
         rows = spark.read.text(f"{root}/_commits/*").collect()
-    except Exception as exc:  # no commit yet
+    except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return []
         raise
-    commits = [json.loads(r["value"]) for r in rows]
+    return [json.loads(r["value"]) for r in rows]
+
+
+def read_all_versions(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """Union of every committed version of an append-only ``table``."""
+    paths = [f"{root}/{table}/v={c['run_id']}" for c in commits(spark, root) if table in c.get("tables", [])]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def latest_commit(spark: SparkSession, root: str, table: str | None = None) -> dict | None:
+    """The newest commit marker under ``root`` (optionally one holding ``table``)."""
+    commits_ = commits(spark, root)
     if table is not None:
-        commits = [c for c in commits if table in c.get("tables", [])]
-    return max(commits, key=lambda c: c["run_id"]) if commits else None
+        commits_ = [c for c in commits_ if table in c.get("tables", [])]
+    return max(commits_, key=lambda c: c["run_id"]) if commits_ else None
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -26,7 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for staged tables and streaming state.
 
     Taken from ``settlekit.work.dir`` when set, else from the session's
-    ``spark.checkpoint.dir``; both must name storage every executor can reach.
+    ``spark.checkpoint.dir``, else its ``spark.sql.warehouse.dir``; each must
+    name storage every executor can reach.
     """
     for key in ("settlekit.work.dir", "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
@@ -35,10 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "No shared storage configured: set spark.checkpoint.dir (or settlekit.work.dir) "
-        "to a folder every executor can reach."
-    )
+    # The folder the cluster keeps managed tables in.
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
