@@ -115,3 +115,27 @@ def safe_div(num: Column | str, den: Column | str) -> Column:
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` is true (NULL counts as false), as bigint."""
     return F.count_if(F.coalesce(cond, F.lit(False)))
+
+
+# DuckDB spellings of the same exact rounding, for the reference SQL that
+# states what the operators return. ``p`` and ``q`` are integer expressions.
+
+def sql_half_even(p: str, q: str) -> str:
+    """Integer p / q rounded half to even (NULL when q is 0)."""
+    a, d = f"abs(({p})::BIGINT)", f"NULLIF(({q})::BIGINT, 0)"
+    return (
+        f"(sign(({p})::BIGINT) * CASE WHEN 2 * ({a} % {d}) > {d} "
+        f"OR (2 * ({a} % {d}) = {d} AND ({a} // {d}) % 2 = 1) "
+        f"THEN {a} // {d} + 1 ELSE {a} // {d} END)"
+    )
+
+
+def sql_half_away(p: str, q: str) -> str:
+    """Integer p / q rounded half away from zero (NULL when q is 0)."""
+    a, d = f"abs(({p})::BIGINT)", f"NULLIF(abs(({q})::BIGINT), 0)"
+    return f"(sign(({p})::BIGINT) * sign(({q})::BIGINT) * ((2 * {a} + {d}) // (2 * {d})))"
+
+
+def sql_money_sum(c: str) -> str:
+    """Exact sum of cent-rounded doubles, as DOUBLE."""
+    return f"(sum(round_even({c} * 100, 0)::BIGINT)::DOUBLE / 100)"

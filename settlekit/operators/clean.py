@@ -175,3 +175,86 @@ def impute_report(trades: DataFrame) -> DataFrame:
     rows = [(c, int(z), None if m is None else float(m)) for c, (z, m) in medians.items()]
     spark = trades.sparkSession
     return spark.createDataFrame(rows, "column_name string, null_count bigint, median double")
+
+
+# Reference SQL (DuckDB) for what the cleaning operators return; the tests
+# compare the operators with it over the same tables.
+_ORDER = ", ".join(
+    ["loaded_at ASC NULLS LAST"]
+    + [f"{f.name} ASC NULLS LAST" for f in TRADES.fields if f.name not in ("transaction_id", "loaded_at")]
+)
+_FIRST_DELIVERY = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
+    f"(PARTITION BY transaction_id ORDER BY {_ORDER}) AS rn FROM {{src}}) WHERE rn = 1"
+)
+
+DEDUPE_TRADES_SQL = _FIRST_DELIVERY.format(src="trades")
+
+KEPT_TRADES_SQL = _FIRST_DELIVERY.format(
+    src="(SELECT t.*, c.fiscal_quarter, c.fiscal_year FROM trades t "
+    "JOIN trade_calendar c ON c.cal_date = t.trade_date)"
+)
+
+CLEAN_TRADES_SQL = f"""
+WITH kept AS ({KEPT_TRADES_SQL}),
+med AS (
+  SELECT median(trade_value::DOUBLE) AS m_tv, median(revenue::DOUBLE) AS m_rv,
+         median(operational_cost::DOUBLE) AS m_oc, median(processing_time::DOUBLE) AS m_pt
+  FROM kept
+),
+filled AS (
+  SELECT k.transaction_id, k.trade_date, k.settlement_date, k.asset_class, k.counterparty_id,
+         k.region, k.currency,
+         coalesce(k.trade_value::DOUBLE, m.m_tv) AS trade_value,
+         coalesce(k.revenue::DOUBLE, m.m_rv) AS revenue,
+         coalesce(k.operational_cost::DOUBLE, m.m_oc) AS operational_cost,
+         coalesce(k.processing_time::DOUBLE, m.m_pt) AS processing_time,
+         k.status, coalesce(k.failure_reason, 'N/A') AS failure_reason, k.sla_met, k.employee_id,
+         k.fiscal_quarter, k.fiscal_year, f.fx_rate
+  FROM kept k CROSS JOIN med m LEFT JOIN fx_rates f ON f.currency = k.currency
+),
+usd AS (
+  SELECT *, round_even(trade_value * fx_rate * 100, 0) / 100 AS trade_value_usd,
+         round_even(revenue * fx_rate * 100, 0) / 100 AS revenue_usd,
+         round_even(operational_cost * fx_rate * 100, 0) / 100 AS operational_cost_usd
+  FROM filled
+)
+SELECT transaction_id, trade_date, settlement_date, asset_class, counterparty_id, region, currency,
+       trade_value, revenue, operational_cost, processing_time, status, failure_reason, sla_met,
+       employee_id, fiscal_quarter, fiscal_year, fx_rate, trade_value_usd, revenue_usd,
+       operational_cost_usd,
+       round_even((revenue_usd - operational_cost_usd) * 100, 0) / 100 AS profit_usd,
+       (settlement_date - trade_date)::INTEGER AS settlement_delay_days,
+       (status = 'Failed')::INTEGER AS is_failed, sla_met::INTEGER AS is_sla_met,
+       strftime(trade_date, '%Y-%m') AS year_month
+FROM usd
+"""
+
+CLEANING_REPORT_SQL = f"""
+WITH dated AS (SELECT t.* FROM trades t JOIN trade_calendar c ON c.cal_date = t.trade_date),
+kept AS ({KEPT_TRADES_SQL})
+SELECT (SELECT count(*) FROM dated)::BIGINT AS rows_in,
+       ((SELECT count(*) FROM dated) - (SELECT count(*) FROM kept))::BIGINT AS duplicates_removed,
+       (SELECT count(*) FILTER (WHERE trade_value IS NULL) + count(*) FILTER (WHERE revenue IS NULL)
+             + count(*) FILTER (WHERE operational_cost IS NULL)
+             + count(*) FILTER (WHERE processing_time IS NULL) FROM kept)::BIGINT
+         AS missing_numeric_cells,
+       (SELECT count(*) FROM kept)::BIGINT AS rows_out
+"""
+
+IMPUTE_MEDIANS_SQL = f"""
+WITH kept AS ({DEDUPE_TRADES_SQL})
+SELECT 'trade_value' AS column_name, count(*) FILTER (WHERE trade_value IS NULL)::BIGINT AS null_count,
+       median(trade_value::DOUBLE) AS median FROM kept
+UNION ALL SELECT 'revenue', count(*) FILTER (WHERE revenue IS NULL), median(revenue::DOUBLE) FROM kept
+UNION ALL SELECT 'operational_cost', count(*) FILTER (WHERE operational_cost IS NULL),
+       median(operational_cost::DOUBLE) FROM kept
+UNION ALL SELECT 'processing_time', count(*) FILTER (WHERE processing_time IS NULL),
+       median(processing_time::DOUBLE) FROM kept
+"""
+
+UNKNOWN_CURRENCIES_SQL = """
+SELECT currency, count(*)::BIGINT AS trade_count FROM trades
+WHERE currency IS NULL OR currency NOT IN (SELECT currency FROM fx_rates)
+GROUP BY currency
+"""

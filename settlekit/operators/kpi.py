@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.functions.numeric import scaled_half_even, sum_money
+from settlekit.functions.numeric import (
+    scaled_half_even, sql_half_even, sql_money_sum, sum_money,
+)
+from settlekit.operators.clean import CLEAN_TRADES_SQL
 
 TOTAL_COLUMNS = [
     "transaction_count", "total_trade_value_usd", "total_revenue_usd",
@@ -100,3 +103,42 @@ def performance_digest(region: DataFrame, monthly: DataFrame, n_months: int = 3)
         .withColumn("active_counterparties", F.lit(None).cast("long"))
     )
     return regional.select(*DIGEST_COLUMNS).unionByName(recent.select(*DIGEST_COLUMNS))
+
+
+# Reference SQL (DuckDB) for the KPI tables, over the cleaned-trades SQL.
+def _kpi_select(keys: str, extra: str = "") -> str:
+    he = sql_half_even
+    return f"""
+WITH clean AS ({CLEAN_TRADES_SQL})
+SELECT {keys}, count(*)::BIGINT AS transaction_count,
+  {sql_money_sum("trade_value_usd")} AS total_trade_value_usd,
+  {sql_money_sum("revenue_usd")} AS total_revenue_usd,
+  {sql_money_sum("operational_cost_usd")} AS total_operational_cost_usd,
+  {sql_money_sum("profit_usd")} AS profit_usd,
+  {he("10 * sum(round_even(processing_time * 100, 0)::BIGINT)", "100 * count(processing_time)")}::DOUBLE / 10
+    AS avg_processing_time,
+  {he("100 * sum(settlement_delay_days)", "count(settlement_delay_days)")}::DOUBLE / 100
+    AS avg_settlement_delay_days,
+  {extra}
+  {he("10000 * sum(is_failed)", "count(*)")}::DOUBLE / 100 AS failure_rate_pct,
+  {he("10000 * sum(is_sla_met)", "count(*)")}::DOUBLE / 100 AS sla_adherence_pct
+FROM clean GROUP BY {keys}
+"""
+
+
+DAILY_KPI_SQL = _kpi_select("trade_date, region")
+MONTHLY_KPI_SQL = _kpi_select("year_month")
+REGION_KPI_SQL = _kpi_select("region", "count(DISTINCT counterparty_id)::BIGINT AS active_counterparties,")
+LATEST_MONTHS_SQL = f"SELECT * FROM ({MONTHLY_KPI_SQL}) ORDER BY year_month DESC LIMIT 3"
+PERFORMANCE_DIGEST_SQL = f"""
+SELECT 'region_total' AS grain, region, NULL::VARCHAR AS year_month, transaction_count,
+       total_trade_value_usd, total_revenue_usd, total_operational_cost_usd, profit_usd,
+       avg_processing_time, avg_settlement_delay_days, active_counterparties, failure_rate_pct,
+       sla_adherence_pct
+FROM ({REGION_KPI_SQL})
+UNION ALL
+SELECT 'last_3_months', NULL, year_month, transaction_count, total_trade_value_usd, total_revenue_usd,
+       total_operational_cost_usd, profit_usd, avg_processing_time, avg_settlement_delay_days,
+       NULL::BIGINT, failure_rate_pct, sla_adherence_pct
+FROM ({LATEST_MONTHS_SQL})
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit.functions.joins import sized_broadcast
-from settlekit.functions.numeric import count_if, scaled_half_away, unscaled
+from settlekit.functions.numeric import count_if, scaled_half_away, sql_half_away, unscaled
+from settlekit.operators.clean import DEDUPE_TRADES_SQL
 from settlekit.functions.ranking import global_rank
 
 MONEY = "decimal(38,2)"
@@ -174,3 +175,92 @@ def employee_productivity(trades: DataFrame, employees: DataFrame) -> DataFrame:
         F.col("__failed").alias("failed_trades"),
         _pct("__met", "__total").alias("sla_adherence_pct"),
     )
+
+
+# Reference SQL (DuckDB) for the views, over trades reduced to first deliveries.
+def _ha(p: str, q: str, places: int) -> str:
+    return f"({sql_half_away(p, q)}::DOUBLE / {10 ** places})::DECIMAL(38,{places})"
+
+
+def _avg(c: str, scale: int, places: int) -> str:
+    return _ha(f"{10 ** places} * sum(({c} * {10 ** scale})::BIGINT)", f"{10 ** scale} * count({c})", places)
+
+
+def _over(body: str) -> str:
+    return f"WITH d AS ({DEDUPE_TRADES_SQL}) {body}"
+
+
+DAILY_TRANSACTION_VOLUME_SQL = _over(f"""
+SELECT d.trade_date, c.fiscal_quarter, c.fiscal_year, c.is_holiday, d.region,
+       count(*)::BIGINT AS transaction_count, sum(trade_value)::DECIMAL(38,2) AS total_trade_value,
+       {_avg("trade_value", 2, 2)} AS avg_trade_value
+FROM d JOIN trade_calendar c ON c.cal_date = d.trade_date
+GROUP BY d.trade_date, c.fiscal_quarter, c.fiscal_year, c.is_holiday, d.region
+""")
+
+SETTLEMENT_SUCCESS_RATE_SQL = _over(f"""
+SELECT trade_date, region, count(*)::BIGINT AS total_trades,
+       count(*) FILTER (WHERE status = 'Settled')::BIGINT AS settled_trades,
+       count(*) FILTER (WHERE status = 'Failed')::BIGINT AS failed_trades,
+       {_ha("10000 * count(*) FILTER (WHERE status = 'Settled')", "count(*)", 2)} AS settlement_success_pct
+FROM d GROUP BY trade_date, region
+""")
+
+FAILED_TRADES_BY_REGION_SQL = _over(f"""
+SELECT region, failure_reason, failed_trade_count, avg_failed_trade_value, avg_processing_time,
+       {_ha("10000 * failed_trade_count", "sum(failed_trade_count) OVER (PARTITION BY region)", 2)}
+         AS pct_of_region_failures
+FROM (
+  SELECT region, failure_reason, count(*)::BIGINT AS failed_trade_count,
+         {_avg("trade_value", 2, 2)} AS avg_failed_trade_value,
+         {_avg("processing_time", 1, 1)} AS avg_processing_time
+  FROM d WHERE status = 'Failed' GROUP BY region, failure_reason
+)
+""")
+
+REVENUE_TRENDS_SQL = _over("""
+SELECT d.trade_date, c.fiscal_quarter, c.fiscal_year, d.region, d.asset_class,
+       count(*)::BIGINT AS transaction_count, sum(revenue)::DECIMAL(38,2) AS total_revenue,
+       sum(operational_cost)::DECIMAL(38,2) AS total_operational_cost,
+       sum(revenue - operational_cost)::DECIMAL(38,2) AS net_profit
+FROM d JOIN trade_calendar c ON c.cal_date = d.trade_date
+GROUP BY d.trade_date, c.fiscal_quarter, c.fiscal_year, d.region, d.asset_class
+""")
+
+COUNTERPARTY_RANKING_SQL = _over(f"""
+SELECT *, rank() OVER (ORDER BY total_revenue DESC NULLS FIRST)::BIGINT AS revenue_rank FROM (
+  SELECT p.counterparty_id, p.name, p.region, p.type, p.risk_rating, count(*)::BIGINT AS total_trades,
+         sum(d.revenue)::DECIMAL(38,2) AS total_revenue,
+         {_avg("d.processing_time", 1, 1)} AS avg_processing_time,
+         count(*) FILTER (WHERE d.status = 'Failed')::BIGINT AS failed_trades,
+         {_ha("10000 * count(*) FILTER (WHERE d.status = 'Failed')", "count(*)", 2)} AS failure_rate_pct
+  FROM d JOIN counterparties p ON p.counterparty_id = d.counterparty_id
+  GROUP BY p.counterparty_id, p.name, p.region, p.type, p.risk_rating
+)
+""")
+
+SLA_ADHERENCE_SQL = _over(f"""
+SELECT trade_date, region, asset_class, count(*)::BIGINT AS total_trades,
+       count(*) FILTER (WHERE sla_met)::BIGINT AS sla_met_count,
+       {_ha("10000 * count(*) FILTER (WHERE sla_met)", "count(*)", 2)} AS sla_adherence_pct,
+       {_avg("processing_time", 1, 1)} AS avg_processing_time
+FROM d GROUP BY trade_date, region, asset_class
+""")
+
+OPERATIONAL_COST_ANALYSIS_SQL = _over(f"""
+SELECT region, asset_class, status, count(*)::BIGINT AS trade_count,
+       sum(operational_cost)::DECIMAL(38,2) AS total_operational_cost,
+       {_avg("operational_cost", 2, 2)} AS avg_operational_cost,
+       {_ha("1000000 * sum((operational_cost * 100)::BIGINT)", "sum((trade_value * 100)::BIGINT)", 4)}
+         AS cost_pct_of_trade_value
+FROM d GROUP BY region, asset_class, status
+""")
+
+EMPLOYEE_PRODUCTIVITY_SQL = _over(f"""
+SELECT e.employee_id, e.name, e.region, e.department, count(*)::BIGINT AS trades_handled,
+       {_avg("d.processing_time", 1, 1)} AS avg_processing_time,
+       count(*) FILTER (WHERE d.status = 'Failed')::BIGINT AS failed_trades,
+       {_ha("10000 * count(*) FILTER (WHERE d.sla_met)", "count(*)", 2)} AS sla_adherence_pct
+FROM d JOIN employees e ON e.employee_id = d.employee_id
+GROUP BY e.employee_id, e.name, e.region, e.department
+""")
