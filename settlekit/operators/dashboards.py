@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions.joins import sized_broadcast, with_scalars
-from settlekit.functions.numeric import safe_div, sum_money
+from settlekit.functions.numeric import safe_div, sql_money_sum, sum_money
+from settlekit.operators.clean import CLEAN_TRADES_SQL
+from settlekit.operators.kpi import REGION_KPI_SQL
+from settlekit.operators.views import (
+    COUNTERPARTY_RANKING_SQL, EMPLOYEE_PRODUCTIVITY_SQL, FAILED_TRADES_BY_REGION_SQL,
+)
 from settlekit.operators import measures as M
 
 SCORECARD_COLUMNS = [
@@ -197,3 +202,116 @@ def most_failing_counterparties(ranking: DataFrame, k: int = 1) -> DataFrame:
     return ranking.orderBy(F.col("failed_trades").desc_nulls_last(), F.col("counterparty_id").asc()).limit(
         k
     ).select("counterparty_id", "name", "failed_trades", "total_trades", "failure_rate_pct")
+
+
+# Reference SQL (DuckDB) for the dashboard datasets.
+_N = "transaction_count"
+
+EXECUTIVE_SCORECARD_SQL = M.over_daily(f"""
+SELECT total_transactions, total_revenue, total_profit, failed_trades,
+       failed_trades / NULLIF(total_transactions, 0) AS failure_rate,
+       1 - failed_trades / NULLIF(total_transactions, 0) AS settlement_success,
+       sla_num / NULLIF(total_transactions, 0) AS sla_adherence,
+       pt_num / NULLIF(total_transactions, 0) AS weighted_processing_time
+FROM (
+  SELECT sum({_N})::BIGINT AS total_transactions, {sql_money_sum("total_revenue_usd")} AS total_revenue,
+         {sql_money_sum("profit_usd")} AS total_profit,
+         sum({_N} * failure_rate_pct) / 100 AS failed_trades,
+         sum({_N} * sla_adherence_pct) / 100 AS sla_num, sum({_N} * avg_processing_time) AS pt_num
+  FROM daily
+)
+""")
+
+SLICED_SCORECARD_SQL = EXECUTIVE_SCORECARD_SQL
+
+REVENUE_DRILLDOWN_SQL = M.over_daily(f"""
+SELECT CASE grouping(c.fiscal_year, c.fiscal_quarter, month(d.trade_date), d.trade_date)
+         WHEN 0 THEN 'day' WHEN 1 THEN 'month' WHEN 3 THEN 'quarter' WHEN 7 THEN 'year' ELSE 'all' END
+         AS level,
+       c.fiscal_year, c.fiscal_quarter, month(d.trade_date)::INTEGER AS month, d.trade_date,
+       {sql_money_sum("d.total_revenue_usd")} AS total_revenue_usd, {sql_money_sum("d.profit_usd")} AS profit_usd
+FROM daily d JOIN trade_calendar c ON c.cal_date = d.trade_date
+GROUP BY ROLLUP (c.fiscal_year, c.fiscal_quarter, month(d.trade_date), d.trade_date)
+""")
+
+REGION_MIX_SQL = M.over_daily(f"""
+SELECT region, transactions, total_revenue, total_profit,
+       transactions / NULLIF(sum(transactions) OVER (), 0) AS trade_share,
+       total_revenue / NULLIF(sum(total_revenue) OVER (), 0) AS revenue_share,
+       total_profit / NULLIF(sum(total_profit) OVER (), 0) AS profit_share
+FROM (SELECT region, sum({_N})::BIGINT AS transactions, {sql_money_sum("total_revenue_usd")} AS total_revenue,
+             {sql_money_sum("profit_usd")} AS total_profit FROM daily GROUP BY region)
+""")
+
+REVENUE_BY_ASSET_CLASS_SQL = f"""
+WITH clean AS ({CLEAN_TRADES_SQL})
+SELECT asset_class, count(*)::BIGINT AS transaction_count, {sql_money_sum("revenue_usd")} AS total_revenue_usd
+FROM clean GROUP BY asset_class
+"""
+
+SETTLEMENT_TREND_SQL = M.over_daily(f"""
+SELECT strftime(trade_date, '%Y-%m') AS year_month, sum({_N})::BIGINT AS total_transactions,
+       1 - (sum({_N} * failure_rate_pct) / 100) / NULLIF(sum({_N}), 0) AS settlement_success
+FROM daily GROUP BY 1
+""")
+
+COST_TREND_SQL = M.over_daily(f"""
+SELECT strftime(trade_date, '%Y-%m') AS year_month,
+       {sql_money_sum("total_operational_cost_usd")} AS total_operational_cost
+FROM daily GROUP BY 1
+""")
+
+REGION_TREND_SQL = M.over_daily(f"""
+SELECT strftime(trade_date, '%Y-%m') AS year_month, region, sum({_N})::BIGINT AS total_transactions,
+       (sum({_N} * failure_rate_pct) / 100) / NULLIF(sum({_N}), 0) AS failure_rate
+FROM daily GROUP BY 1, 2
+""")
+
+REGION_SCORECARD_SQL = f"""
+SELECT region, transaction_count, total_revenue_usd, profit_usd, total_operational_cost_usd,
+       failure_rate_pct, sla_adherence_pct
+FROM ({REGION_KPI_SQL})
+"""
+
+COUNTERPARTY_RISK_MATRIX_SQL = f"""
+SELECT counterparty_id, type, risk_rating, total_trades, total_revenue, failure_rate_pct, revenue_rank
+FROM ({COUNTERPARTY_RANKING_SQL})
+"""
+
+TOP_COUNTERPARTIES_SQL = f"""
+SELECT counterparty_id, name, total_trades, total_revenue, failed_trades, failure_rate_pct, revenue_rank
+FROM ({COUNTERPARTY_RANKING_SQL})
+ORDER BY total_revenue DESC NULLS LAST, counterparty_id ASC LIMIT 15
+"""
+
+MOST_FAILING_COUNTERPARTIES_SQL = f"""
+SELECT counterparty_id, name, failed_trades, total_trades, failure_rate_pct
+FROM ({COUNTERPARTY_RANKING_SQL})
+ORDER BY failed_trades DESC NULLS LAST, counterparty_id ASC LIMIT 1
+"""
+
+COUNTERPARTY_REVENUE_SHARE_SQL = f"""
+SELECT counterparty_id, total_revenue,
+       total_revenue::DOUBLE / NULLIF(sum(total_revenue) OVER (), 0)::DOUBLE AS revenue_share
+FROM ({COUNTERPARTY_RANKING_SQL})
+"""
+
+DEPARTMENT_DRILLDOWN_SQL = f"""
+SELECT CASE grouping(department, employee_id) WHEN 0 THEN 'employee' WHEN 1 THEN 'department' ELSE 'all' END
+         AS level,
+       department, employee_id, sum(trades_handled)::BIGINT AS trades_handled
+FROM ({EMPLOYEE_PRODUCTIVITY_SQL})
+GROUP BY ROLLUP (department, employee_id)
+"""
+
+EMPLOYEE_SLA_MEAN_SQL = f"""
+SELECT department, count(*)::BIGINT AS employee_count, avg(sla_adherence_pct::DOUBLE) AS mean_sla_adherence_pct
+FROM ({EMPLOYEE_PRODUCTIVITY_SQL}) GROUP BY department
+"""
+
+FAILURE_REASON_MIX_SQL = f"""
+SELECT failure_reason, failed_trade_count,
+       failed_trade_count * 100.0 / sum(failed_trade_count) OVER () AS share_pct
+FROM (SELECT failure_reason, sum(failed_trade_count)::BIGINT AS failed_trade_count
+      FROM ({FAILED_TRADES_BY_REGION_SQL}) GROUP BY failure_reason)
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit.functions.joins import with_scalars
-from settlekit.functions.numeric import safe_div, sum_money
+from settlekit.functions.numeric import safe_div, sql_money_sum, sum_money
+from settlekit.operators.kpi import DAILY_KPI_SQL
 
 N = "transaction_count"
 
@@ -134,3 +135,51 @@ def employee_sla_mean(productivity: DataFrame, by: list[str] | None = None) -> D
         F.count(F.lit(1)).alias("employee_count"),
         F.avg(F.col("sla_adherence_pct").cast("double")).alias("mean_sla_adherence_pct"),
     )
+
+
+# Reference SQL (DuckDB) for the measures, over the daily KPI SQL.
+def over_daily(body: str) -> str:
+    return f"WITH daily AS ({DAILY_KPI_SQL}) {body}"
+
+
+KPI_MEASURES_SQL = over_daily(f"""
+SELECT region, year_month, total_transactions, total_trade_value, total_revenue, total_operational_cost,
+       total_profit, total_profit / NULLIF(total_revenue, 0) AS profit_margin,
+       1 - failed_trades / NULLIF(total_transactions, 0) AS settlement_success,
+       sla_num / NULLIF(total_transactions, 0) AS sla_adherence,
+       pt_num / NULLIF(total_transactions, 0) AS weighted_processing_time,
+       dd_num / NULLIF(total_transactions, 0) AS weighted_settlement_delay, failed_trades
+FROM (
+  SELECT region, strftime(trade_date, '%Y-%m') AS year_month,
+         sum(transaction_count)::BIGINT AS total_transactions,
+         {sql_money_sum("total_trade_value_usd")} AS total_trade_value,
+         {sql_money_sum("total_revenue_usd")} AS total_revenue,
+         {sql_money_sum("total_operational_cost_usd")} AS total_operational_cost,
+         {sql_money_sum("profit_usd")} AS total_profit,
+         sum(transaction_count * failure_rate_pct) / 100 AS failed_trades,
+         sum(transaction_count * sla_adherence_pct) / 100 AS sla_num,
+         sum(transaction_count * avg_processing_time) AS pt_num,
+         sum(transaction_count * avg_settlement_delay_days) AS dd_num
+  FROM daily GROUP BY region, strftime(trade_date, '%Y-%m')
+)
+""")
+
+_MONTHLY_REVENUE = f"""
+m AS (SELECT strftime(trade_date, '%Y-%m') AS year_month,
+             {sql_money_sum("total_revenue_usd")} AS total_revenue,
+             CAST(date_trunc('month', min(trade_date)) AS DATE) AS start
+      FROM daily GROUP BY strftime(trade_date, '%Y-%m'))
+"""
+
+REVENUE_MOM_SQL = f"""WITH daily AS ({DAILY_KPI_SQL}), {_MONTHLY_REVENUE}
+SELECT a.year_month, a.total_revenue,
+       (a.total_revenue - b.total_revenue) / NULLIF(b.total_revenue, 0) AS revenue_mom
+FROM m a LEFT JOIN m b ON b.start = CAST(a.start - INTERVAL 1 MONTH AS DATE)
+"""
+
+REVENUE_YTD_SQL = f"""WITH daily AS ({DAILY_KPI_SQL}), {_MONTHLY_REVENUE}
+SELECT year_month, total_revenue,
+       sum(total_revenue) OVER (PARTITION BY substr(year_month, 1, 4) ORDER BY year_month
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS revenue_ytd
+FROM m
+"""

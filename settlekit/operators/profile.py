@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from settlekit.functions.joins import with_scalars
 from settlekit.functions.numeric import count_if, safe_div
+from settlekit.operators.clean import DEDUPE_TRADES_SQL
 
 
 def processing_time_by_status(trades: DataFrame) -> DataFrame:
@@ -56,3 +57,35 @@ def region_share(trades: DataFrame) -> DataFrame:
     return with_scalars(counts, total).select(
         "region", "trade_count", safe_div(F.col("trade_count").cast("double"), F.col("__all")).alias("share")
     )
+
+
+# Reference SQL (DuckDB) for the profile statistics.
+PROCESSING_TIME_BY_STATUS_SQL = f"""
+WITH d AS ({DEDUPE_TRADES_SQL})
+SELECT status, count(*)::BIGINT AS trade_count, avg(processing_time::DOUBLE) AS avg_processing_time
+FROM d GROUP BY status
+"""
+
+VALUE_TIME_CORRELATION_SQL = f"""
+WITH d AS ({DEDUPE_TRADES_SQL}),
+p AS (SELECT trade_value::DOUBLE AS x, processing_time::DOUBLE AS y FROM d
+      WHERE trade_value IS NOT NULL AND processing_time IS NOT NULL)
+SELECT count(*)::BIGINT AS pair_count,
+       CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0 THEN corr(x, y) END
+         AS correlation
+FROM p
+"""
+
+OVERALL_RATES_SQL = f"""
+WITH d AS ({DEDUPE_TRADES_SQL})
+SELECT count(*)::BIGINT AS trade_count,
+       count(*) FILTER (WHERE status = 'Failed') / count(*) AS failure_rate,
+       count(*) FILTER (WHERE sla_met) / count(*) AS sla_rate
+FROM d
+"""
+
+REGION_SHARE_SQL = f"""
+WITH d AS ({DEDUPE_TRADES_SQL})
+SELECT region, count(*)::BIGINT AS trade_count, count(*) / sum(count(*)) OVER () AS share
+FROM d GROUP BY region
+"""

@@ -129,3 +129,56 @@ def strict(check: DataFrame, what: str, count_col: str | None = None) -> DataFra
     if sample:
         raise ConstraintViolation(f"{what} failed: {[r.asDict() for r in sample]}")
     return check
+
+
+# Reference SQL (DuckDB) for the checks.
+def _not_null_sql() -> str:
+    parts = []
+    for t in WAREHOUSE_TABLES:
+        for f in TABLE_SCHEMAS[t].fields:
+            if f.name in NULLABLE.get(t, set()):
+                continue
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
+                f"count(*) FILTER (WHERE {f.name} IS NULL)::BIGINT AS null_count FROM {t}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+def _primary_key_sql() -> str:
+    parts = []
+    for t in WAREHOUSE_TABLES:
+        k = PRIMARY_KEYS[t]
+        text = f"strftime({k}, '%Y-%m-%d')" if k == "cal_date" else k
+        parts.append(
+            f"SELECT '{t}' AS table_name, {text} AS key_value, count(*)::BIGINT AS row_count FROM {t} "
+            f"WHERE {k} IS NOT NULL GROUP BY {text} HAVING count(*) > 1"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+def _domains_sql() -> str:
+    parts = ["SELECT 'trades' AS table_name, 'trade_hour' AS column_name, 'range' AS rule, "
+             "count(*) FILTER (WHERE trade_hour NOT BETWEEN 0 AND 23)::BIGINT AS violations FROM trades"]
+    for t in WAREHOUSE_TABLES:
+        for c, n in TEXT_LIMITS[t].items():
+            parts.append(f"SELECT '{t}', '{c}', 'length', count(*) FILTER (WHERE length({c}) > {n})::BIGINT FROM {t}")
+    return "\nUNION ALL ".join(parts)
+
+
+CHECK_NOT_NULL_SQL = _not_null_sql()
+CHECK_PRIMARY_KEY_SQL = _primary_key_sql()
+CHECK_DOMAINS_SQL = _domains_sql()
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'trade_date' AS fk_name, transaction_id, strftime(trade_date, '%Y-%m-%d') AS bad_value FROM trades t
+WHERE NOT EXISTS (SELECT 1 FROM trade_calendar c WHERE c.cal_date = t.trade_date)
+UNION ALL
+SELECT 'settlement_date', transaction_id, strftime(settlement_date, '%Y-%m-%d') FROM trades t
+WHERE NOT EXISTS (SELECT 1 FROM trade_calendar c WHERE c.cal_date = t.settlement_date)
+UNION ALL
+SELECT 'counterparty_id', transaction_id, counterparty_id FROM trades t
+WHERE NOT EXISTS (SELECT 1 FROM counterparties p WHERE p.counterparty_id = t.counterparty_id)
+UNION ALL
+SELECT 'employee_id', transaction_id, employee_id FROM trades t
+WHERE NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = t.employee_id)
+"""

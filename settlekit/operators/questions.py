@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from settlekit.functions.joins import with_scalars
 from settlekit.functions.numeric import count_if, safe_div
 from settlekit.operators import measures as M
+from settlekit.operators.clean import DEDUPE_TRADES_SQL
+from settlekit.operators.kpi import DAILY_KPI_SQL, REGION_KPI_SQL
+from settlekit.operators.views import SLA_ADHERENCE_SQL
 
 
 def latest_date(df: DataFrame, col: str = "trade_date") -> dt.date | None:
@@ -128,3 +131,64 @@ def rank_regions(region_kpi: DataFrame) -> DataFrame:
         "failure_rate_pct",
         F.rank().over(Window.orderBy(F.col("failure_rate_pct").desc_nulls_last())).cast("long").alias("failure_rank"),
     )
+
+
+# Reference SQL (DuckDB) for the questions at their default parameters.
+FAILURE_DRIVERS_SQL = f"""
+WITH d AS ({DEDUPE_TRADES_SQL}), a AS (SELECT max(trade_date) AS as_of FROM d)
+SELECT region, failure_reason,
+       count(*) FILTER (WHERE trade_date BETWEEN as_of - 6 AND as_of)::BIGINT AS recent_failures,
+       count(*) FILTER (WHERE trade_date BETWEEN as_of - 13 AND as_of - 7)::BIGINT AS prior_failures,
+       (count(*) FILTER (WHERE trade_date BETWEEN as_of - 6 AND as_of)
+        - count(*) FILTER (WHERE trade_date BETWEEN as_of - 13 AND as_of - 7))::BIGINT AS change
+FROM d, a WHERE status = 'Failed' AND trade_date BETWEEN as_of - 13 AND as_of
+GROUP BY region, failure_reason
+"""
+
+RECENT_REVENUE_TREND_SQL = f"""
+WITH daily AS ({DAILY_KPI_SQL}), a AS (SELECT max(trade_date) AS as_of FROM daily)
+SELECT strftime(trade_date, '%Y-%m') AS year_month,
+       (sum(round_even(total_revenue_usd * 100, 0)::BIGINT)::DOUBLE / 100) AS total_revenue_usd
+FROM daily, a
+WHERE region = 'APAC' AND trade_date <= as_of
+  AND trade_date >= CAST(date_trunc('month', as_of) - INTERVAL 5 MONTH AS DATE)
+GROUP BY 1
+"""
+
+DAY_OVER_DAY_SQL = f"""
+WITH daily AS ({DAILY_KPI_SQL}), a AS (SELECT max(trade_date) AS as_of FROM daily),
+l AS (
+  SELECT region, trade_date,
+         lag(trade_date) OVER w AS prev_trade_date,
+         transaction_count, lag(transaction_count) OVER w AS prev_transaction_count,
+         total_revenue_usd, lag(total_revenue_usd) OVER w AS prev_total_revenue_usd,
+         failure_rate_pct, lag(failure_rate_pct) OVER w AS prev_failure_rate_pct,
+         sla_adherence_pct, lag(sla_adherence_pct) OVER w AS prev_sla_adherence_pct
+  FROM daily WINDOW w AS (PARTITION BY region ORDER BY trade_date)
+)
+SELECT l.*, total_revenue_usd - prev_total_revenue_usd AS revenue_change
+FROM l, a WHERE trade_date = as_of
+"""
+
+SLA_DRIVERS_SQL = f"""
+WITH v AS ({SLA_ADHERENCE_SQL}), a AS (SELECT max(trade_date) AS as_of FROM v),
+per AS (
+  SELECT region, asset_class,
+         sum(CASE WHEN trade_date BETWEEN as_of - 6 AND as_of THEN sla_met_count ELSE 0 END)::BIGINT AS met_current,
+         sum(CASE WHEN trade_date BETWEEN as_of - 13 AND as_of - 7 THEN sla_met_count ELSE 0 END)::BIGINT AS met_prior,
+         sum(CASE WHEN trade_date BETWEEN as_of - 6 AND as_of THEN total_trades ELSE 0 END) AS tc,
+         sum(CASE WHEN trade_date BETWEEN as_of - 13 AND as_of - 7 THEN total_trades ELSE 0 END) AS tp
+  FROM v, a WHERE trade_date BETWEEN as_of - 13 AND as_of GROUP BY region, asset_class
+)
+SELECT region, asset_class, met_current, met_prior,
+       met_current / NULLIF(sum(tc) OVER (), 0) - met_prior / NULLIF(sum(tp) OVER (), 0) AS contribution
+FROM per
+"""
+
+RANK_REGIONS_SQL = f"""
+WITH r AS (SELECT region, profit_usd / NULLIF(total_revenue_usd, 0) AS profit_margin, failure_rate_pct
+           FROM ({REGION_KPI_SQL}))
+SELECT region, profit_margin, rank() OVER (ORDER BY profit_margin DESC NULLS LAST)::BIGINT AS margin_rank,
+       failure_rate_pct, rank() OVER (ORDER BY failure_rate_pct DESC NULLS LAST)::BIGINT AS failure_rank
+FROM r
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from settlekit.functions.joins import sized_broadcast
 from settlekit.functions.numeric import count_if, rint_places, safe_div
+from settlekit.operators.clean import DEDUPE_TRADES_SQL
 from settlekit.schemas import (
     HOLIDAY_MONTH_DAYS, MARGIN_BPS, REGION_CURRENCIES, REGION_HOURS, RISK_BASE, RISK_CAP,
     RISK_NEAR_HOLIDAY, RISK_NEW_COUNTERPARTY, RISK_RATING_WEIGHT, SLA_MINUTES,
@@ -238,3 +239,128 @@ def audit_region_rules(trades: DataFrame, counterparties: DataFrame, employees:
         (bad_hour | bad_ccy | F.coalesce(cp_diff, F.lit(False)) | F.coalesce(emp_diff, F.lit(False)))
         .alias("any_violation"),
     )
+
+
+# Reference SQL (DuckDB) for the rule operators, over first deliveries.
+def _d(body: str) -> str:
+    return f"WITH d AS ({DEDUPE_TRADES_SQL}) {body}"
+
+
+_HOLIDAYS = ", ".join(f"'{h}'" for h in HOLIDAY_MONTH_DAYS)
+
+BUILD_CALENDAR_SQL = f"""
+WITH b AS (SELECT min(cal_date) AS s, max(cal_date) AS e FROM trade_calendar),
+days AS (SELECT CAST(g AS DATE) AS cal_date FROM b, generate_series(b.s, b.e, INTERVAL 1 DAY) AS t(g))
+SELECT cal_date, dayname(cal_date) AS day_of_week, isodow(cal_date) IN (6, 7) AS is_weekend,
+       quarter(cal_date)::SMALLINT AS fiscal_quarter, year(cal_date)::SMALLINT AS fiscal_year,
+       strftime(cal_date, '%m-%d') IN ({_HOLIDAYS}) AS is_holiday
+FROM days
+"""
+
+TRADING_DAYS_SQL = """
+SELECT cal_date, is_holiday FROM trade_calendar WHERE NOT is_weekend AND cal_date <= DATE '2026-06-30'
+"""
+
+SETTLEMENT_DATE_AUDIT_SQL = _d("""
+, r AS (SELECT *, CASE isodow(trade_date) WHEN 6 THEN trade_date + 2 WHEN 7 THEN trade_date + 1
+                      ELSE trade_date END AS rolled FROM d)
+, e AS (SELECT *, rolled + CAST(2 + 2 * ((isodow(rolled) - 1 + 2) // 5) AS INTEGER) AS expected FROM r)
+SELECT transaction_id, trade_date, settlement_date, expected AS expected_settlement_date,
+       settlement_date = expected AS matches
+FROM e
+""")
+
+_NEAR = ("EXISTS (SELECT 1 FROM trade_calendar c WHERE c.is_holiday "
+         "AND c.cal_date BETWEEN d.settlement_date - 1 AND d.settlement_date + 1)")
+
+FLAG_NEAR_HOLIDAY_SQL = _d(f"SELECT transaction_id, settlement_date, {_NEAR} AS near_holiday FROM d")
+
+FLAG_NEW_COUNTERPARTY_SQL = _d("""
+SELECT d.transaction_id, d.counterparty_id, (d.trade_date - p.onboard_date)::INTEGER AS days_since_onboard,
+       (d.trade_date - p.onboard_date) < 90 AS is_new_counterparty
+FROM d JOIN counterparties p ON p.counterparty_id = d.counterparty_id
+""")
+
+_SCORED = f"""
+, s AS (
+  SELECT d.transaction_id, d.counterparty_id, d.status, (d.trade_date - p.onboard_date) < 90 AS is_new_counterparty,
+         {_NEAR} AS near_holiday, p.risk_rating
+  FROM d JOIN counterparties p ON p.counterparty_id = d.counterparty_id
+)
+, scored AS (
+  SELECT *, greatest(0, least(85, 3 + CASE WHEN is_new_counterparty THEN 15 ELSE 0 END
+             + CASE WHEN near_holiday THEN 10 ELSE 0 END
+             + CASE risk_rating WHEN 'High' THEN 8 WHEN 'Medium' THEN 3 ELSE 0 END)) / 100.0 AS failure_risk
+  FROM s
+)
+"""
+
+SCORE_FAILURE_RISK_SQL = _d(_SCORED + """
+SELECT transaction_id, is_new_counterparty, near_holiday, risk_rating, failure_risk::DOUBLE AS failure_risk
+FROM scored
+""")
+
+CALIBRATE_FAILURE_RISK_SQL = _d(_SCORED + """
+SELECT is_new_counterparty, near_holiday, risk_rating, count(*)::BIGINT AS trade_count,
+       count(*) FILTER (WHERE status = 'Failed')::BIGINT AS failed_count,
+       count(*) FILTER (WHERE status = 'Failed') / count(*) AS observed_failure_rate,
+       max(failure_risk)::DOUBLE AS rule_failure_risk,
+       count(*) FILTER (WHERE status = 'Failed') / count(*) - max(failure_risk)::DOUBLE AS excess
+FROM scored GROUP BY is_new_counterparty, near_holiday, risk_rating
+""")
+
+COUNTERPARTY_RISK_REVIEW_SQL = _d(_SCORED + """
+SELECT counterparty_id, count(*)::BIGINT AS trade_count,
+       count(*) FILTER (WHERE status = 'Failed')::BIGINT AS failed_count,
+       count(*) FILTER (WHERE is_new_counterparty)::BIGINT AS new_trade_count,
+       count(*) FILTER (WHERE status = 'Failed') / count(*) AS failure_rate,
+       avg(failure_risk::DOUBLE) AS mean_failure_risk,
+       count(*) FILTER (WHERE status = 'Failed') / count(*) - avg(failure_risk::DOUBLE) AS excess
+FROM scored GROUP BY counterparty_id
+""")
+
+SLA_FLAG_AUDIT_SQL = _d("""
+SELECT transaction_id, processing_time, sla_met, processing_time <= 30 AS expected_sla_met,
+       (processing_time <= 30) <> sla_met AS disagrees
+FROM d
+""")
+
+_BPS = " ".join(f"WHEN '{k}' THEN {float(v)}" for k, v in MARGIN_BPS.items())
+
+EXPECTED_REVENUE_GAP_SQL = _d(f"""
+, e AS (SELECT *, trade_value::DOUBLE * (CASE asset_class {_BPS} END) / 10000.0
+                  * CASE WHEN status = 'Failed' THEN 0.5 ELSE 1.0 END AS expected_revenue FROM d)
+SELECT transaction_id, asset_class, expected_revenue, revenue::DOUBLE - expected_revenue AS revenue_gap FROM e
+""")
+
+EXPECTED_COST_GAP_SQL = _d("""
+, e AS (SELECT *, CASE WHEN trade_value IS NOT NULL THEN greatest((15.0 + 0.00008 * trade_value::DOUBLE)
+                           * CASE WHEN status = 'Failed' THEN 2.0 ELSE 1.0 END, 5.0) END AS expected_cost FROM d)
+SELECT transaction_id, expected_cost, operational_cost::DOUBLE - expected_cost AS cost_gap FROM e
+""")
+
+EXPECTED_PROCESSING_TIME_GAP_SQL = _d("""
+, e AS (SELECT *, CASE WHEN trade_value IS NOT NULL THEN least(240.0, greatest(1.0,
+                  round_even((1.8 * ln(1 + trade_value::DOUBLE) + 8.0
+                  + CASE WHEN status = 'Failed' THEN 30.0 ELSE 0.0 END) * 10, 0) / 10)) END AS expected FROM d)
+SELECT transaction_id, expected AS expected_processing_time,
+       processing_time::DOUBLE - expected AS time_gap FROM e
+""")
+
+
+def _rule_case(per_region: dict, test) -> str:
+    whens = " ".join(f"WHEN '{r}' THEN {test(v)}" for r, v in per_region.items())
+    return f"NOT coalesce(CASE d.region {whens} ELSE false END, false)"
+
+
+_BAD_HOUR = _rule_case(REGION_HOURS, lambda h: f"(d.trade_hour >= {h[0]} AND d.trade_hour < {h[1]})")
+_BAD_CCY = _rule_case(REGION_CURRENCIES, lambda cs: "d.currency IN (" + ", ".join(f"'{c}'" for c in cs) + ")")
+
+AUDIT_REGION_RULES_SQL = _d(f"""
+SELECT d.transaction_id, {_BAD_HOUR} AS bad_hour, {_BAD_CCY} AS bad_currency,
+       d.region <> p.region AS counterparty_region_differs, d.region <> e.region AS employee_region_differs,
+       ({_BAD_HOUR}) OR ({_BAD_CCY}) OR coalesce(d.region <> p.region, false)
+         OR coalesce(d.region <> e.region, false) AS any_violation
+FROM d JOIN counterparties p ON p.counterparty_id = d.counterparty_id
+       JOIN employees e ON e.employee_id = d.employee_id
+""")
