@@ -64,3 +64,12 @@ def register_analytics_views(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {n: read_table(spark, data_dir, n) for n in names}
     clean, _ = C.clean_trades(tables["trades"], tables["trade_calendar"], tables["fx_rates"])
     return register_views(spark, analytics_relations(tables, clean))
+
+
+# Reference SQL (DuckDB): the names exposed and their kinds.
+REGISTER_ANALYTICS_VIEWS_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{n}', '{k}')"
+    for n, k in [("trades", "table"), ("counterparties", "table"), ("employees", "table"),
+                 ("trade_calendar", "table"), ("daily_kpi", "kpi_table"), ("monthly_kpi", "kpi_table"),
+                 ("region_kpi", "kpi_table")] + [(v, "view") for v in VIEW_NAMES]
+) + ") AS t(name, kind)"

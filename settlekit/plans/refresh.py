@@ -29,6 +29,8 @@ from settlekit.sources import sinks
 from settlekit.sources import warehouse as W
 from settlekit.sources.tables import new_run_dir, read_table, shared_dir
 from settlekit.schemas import TRADES
+from settlekit.operators import dashboards as DS
+from settlekit.operators.kpi import DAILY_KPI_SQL, MONTHLY_KPI_SQL, PERFORMANCE_DIGEST_SQL, REGION_KPI_SQL
 
 log = logging.getLogger(__name__)
 
@@ -205,3 +207,48 @@ def export_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "export") + "/trades_csv"
     sinks.export_csv(read_table(spark, data_dir, "trades"), path)
     return sinks.read_csv(spark, path, TRADES)
+
+
+# Reference SQL (DuckDB) for what the jobs return.
+def _count_rows(pairs: list[tuple[str, str]], key: str) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{name}' AS {key}, (SELECT count(*) FROM ({sql}))::BIGINT AS row_count" for name, sql in pairs
+    )
+
+
+REFRESH_KPIS_SQL = _count_rows(
+    [("daily_kpi", DAILY_KPI_SQL), ("monthly_kpi", MONTHLY_KPI_SQL), ("region_kpi", REGION_KPI_SQL)], "table_name"
+)
+
+DAILY_REFRESH_WITH_DIGEST_SQL = PERFORMANCE_DIGEST_SQL
+
+DASHBOARD_DATASETS_REFRESH_SQL = _count_rows(
+    [
+        ("executive_scorecard", DS.EXECUTIVE_SCORECARD_SQL),
+        ("revenue_drilldown", DS.REVENUE_DRILLDOWN_SQL),
+        ("region_mix", DS.REGION_MIX_SQL),
+        ("revenue_by_asset_class", DS.REVENUE_BY_ASSET_CLASS_SQL),
+        ("settlement_trend", DS.SETTLEMENT_TREND_SQL),
+        ("region_scorecard", DS.REGION_SCORECARD_SQL),
+        ("region_trend", DS.REGION_TREND_SQL),
+        ("counterparty_risk_matrix", DS.COUNTERPARTY_RISK_MATRIX_SQL),
+        ("department_drilldown", DS.DEPARTMENT_DRILLDOWN_SQL),
+        ("failure_reason_mix", DS.FAILURE_REASON_MIX_SQL),
+        ("cost_trend", DS.COST_TREND_SQL),
+        ("employee_productivity", V.EMPLOYEE_PRODUCTIVITY_SQL),
+        ("kpi_measures", M.KPI_MEASURES_SQL),
+        ("revenue_mom", M.REVENUE_MOM_SQL),
+        ("revenue_ytd", M.REVENUE_YTD_SQL),
+    ],
+    "dataset",
+)
+
+EXPORT_TABLE_CSV_SQL = "SELECT * REPLACE (NULLIF(failure_reason, '') AS failure_reason) FROM trades"
+
+# Daily KPI rows over all trades that are new or differ from the table over
+# trades loaded before the default cutoff.
+_BEFORE_CUTOFF = "(SELECT * FROM trades WHERE loaded_at < TIMESTAMPTZ '2026-06-01 00:00:00+00') t "
+INCREMENTAL_KPI_MERGE_SQL = (
+    f"SELECT * FROM ({DAILY_KPI_SQL}) EXCEPT "
+    f"SELECT * FROM ({DAILY_KPI_SQL.replace('FROM trades t ', 'FROM ' + _BEFORE_CUTOFF)})"
+)
