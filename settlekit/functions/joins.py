@@ -6,18 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Dimensions with a fixed size (calendar days, currencies, rule tables) are
-# broadcast only after their row count is checked against this bound.
-MAX_BROADCAST_ROWS = 200_000
+# broadcast only when the planner's size estimate is under this bound.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` itself.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (from file sizes and column widths)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
 
-    The count is an action, so use this only on small fixed-size dimensions; a
-    larger input falls back to whatever join Catalyst and adaptive execution pick.
+
+def sized_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df``.
+
+    The estimate needs no job. A larger or unknown size falls back to whatever
+    join Catalyst and adaptive execution pick at run time.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least the cluster's default parallelism when it
+    arrives in fewer partitions (a small file read as one split), so per-row work
+    uses every core; inputs that already have enough splits are left alone."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:

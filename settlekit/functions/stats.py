@@ -65,23 +65,32 @@ def _bracketed_median(df: DataFrame, col: str, n: int, select_limit: int,
     return (float(picked[0]) + float(picked[-1])) / 2.0
 
 
+def count_aggs(cols: list[str]) -> list:
+    """Aggregates giving non-null (n_) and null (z_) counts; pass their result
+    row to ``exact_medians`` to save a pass when combined with other checks."""
+    return [
+        *[F.count(c).alias(f"n_{c}") for c in cols],
+        *[F.count_if(F.col(c).isNull()).alias(f"z_{c}") for c in cols],
+    ]
+
+
 def exact_medians(
     df: DataFrame,
     cols: list[str],
     exact_buffer_limit: int = EXACT_BUFFER_LIMIT,
     select_limit: int = SELECT_LIMIT,
     accuracy: int = ACCURACY,
+    counts=None,
 ) -> dict[str, tuple[int, float | None]]:
     """For each column: (null count, exact median as double or None).
 
     The median of an even number of values is the mean of the two middle ones.
-    Values are compared as doubles.
+    Values are compared as doubles. ``counts`` may carry the result row of
+    ``count_aggs(cols)`` computed earlier over ``df``.
     """
     doubles = df.select([F.col(c).cast("double").alias(c) for c in cols])
-    counts = doubles.agg(
-        *[F.count(c).alias(f"n_{c}") for c in cols],
-        *[F.count_if(F.col(c).isNull()).alias(f"z_{c}") for c in cols],
-    ).first()
+    if counts is None:
+        counts = doubles.agg(*count_aggs(cols)).first()
     result: dict[str, tuple[int, float | None]] = {}
     small = [c for c in cols if counts[f"n_{c}"] <= exact_buffer_limit]
     if small:

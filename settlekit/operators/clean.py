@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from settlekit.functions.joins import sized_broadcast, with_scalars
 from settlekit.functions.numeric import count_if, rint_places
-from settlekit.functions.stats import exact_medians
+from settlekit.functions.stats import count_aggs, exact_medians
 from settlekit.schemas import NUMERIC_COLUMNS, TRADES
 
 log = logging.getLogger(__name__)
@@ -42,14 +42,30 @@ def first_delivery_order(df: DataFrame, arrival_col: str = "loaded_at") -> list[
     return keys + [F.col(c).asc_nulls_last() for c in rest if c in df.columns]
 
 
+def first_deliveries(df: DataFrame, arrival_col: str = "loaded_at") -> DataFrame:
+    """The sort-based pick: ``row_number() = 1`` per id in delivery order."""
+    w = Window.partitionBy("transaction_id").orderBy(*first_delivery_order(df, arrival_col))
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+
+
 def dedupe_trades(df: DataFrame, arrival_col: str = "loaded_at") -> DataFrame:
     """One row per transaction_id: its first delivery by arrival, fixed tie-break.
 
-    One shuffle on transaction_id, which has no hot values; Spark also applies a
-    partial per-id limit before the shuffle for the ``row_number() = 1`` filter.
+    Repeated ids are rare, so ids are first counted with a hash aggregate (only
+    the id column is shuffled, combined map-side). Rows of ids seen once pass
+    through an anti join against the repeated ids, which adaptive execution
+    broadcasts while that set is small, so the full rows need no shuffle; only
+    rows of repeated ids (and NULL ids, which form one group) are sorted per id.
     """
-    w = Window.partitionBy("transaction_id").orderBy(*first_delivery_order(df, arrival_col))
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    tid = F.col("transaction_id")
+    repeated = (
+        df.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("__n"))
+        .where((F.col("__n") > 1) & tid.isNotNull())
+        .select("transaction_id")
+    )
+    once = df.where(tid.isNotNull()).join(repeated, "transaction_id", "left_anti")
+    many = df.join(repeated, "transaction_id", "left_semi").unionByName(df.where(tid.isNull()))
+    return once.unionByName(first_deliveries(many, arrival_col))
 
 
 def on_calendar(trades: DataFrame, cal: DataFrame) -> DataFrame:
@@ -63,9 +79,10 @@ def fill_failure_reason(df: DataFrame) -> DataFrame:
     return df.withColumn("failure_reason", F.coalesce("failure_reason", F.lit("N/A")))
 
 
-def numeric_medians(df: DataFrame, cols: list[str] = NUMERIC_COLUMNS) -> dict[str, tuple[int, float | None]]:
+def numeric_medians(df: DataFrame, cols: list[str] = NUMERIC_COLUMNS,
+                    counts=None) -> dict[str, tuple[int, float | None]]:
     """(null count, exact median) per numeric column; runs aggregate jobs."""
-    return exact_medians(df, cols)
+    return exact_medians(df, cols, counts=counts)
 
 
 def impute_medians(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:
@@ -94,6 +111,18 @@ def require_known_currencies(trades: DataFrame, rates: DataFrame) -> None:
         raise UnknownCurrencyError(f"Missing FX rate for currencies: {names}")
 
 
+def gate_and_count(kept: DataFrame, rates: DataFrame, cols: list[str] = NUMERIC_COLUMNS):
+    """One pass over ``kept``: fail on currencies without a rate, else return
+    the non-null and null counts of ``cols`` (input to the median step)."""
+    r = sized_broadcast(rates.select("currency", F.lit(True).alias("__known")).distinct())
+    row = kept.join(r, "currency", "left").agg(
+        count_if(F.col("__known").isNull()).alias("__unknown"), *count_aggs(cols)
+    ).first()
+    if row["__unknown"]:
+        require_known_currencies(kept, rates)
+    return row
+
+
 def convert_to_usd(df: DataFrame, rates: DataFrame) -> DataFrame:
     """Add fx_rate and the three USD amounts, each rounded half to even per row.
 
@@ -140,8 +169,8 @@ def clean_trades(trades: DataFrame, cal: DataFrame, rates: DataFrame,
     is lazy. Pass ``kept`` (e.g. a persisted ``kept_trades``) to reuse it.
     """
     kept = kept if kept is not None else kept_trades(trades, cal)
-    require_known_currencies(kept, rates)
-    medians = numeric_medians(kept)
+    counts = gate_and_count(kept, rates)
+    medians = numeric_medians(kept, counts=counts)
     stats = CleaningStats(medians)
     log.info("Filling %d missing numeric cells with exact medians", stats.missing_numeric_cells)
     out = fill_failure_reason(kept)

@@ -6,6 +6,7 @@ per table (``trades.parquet``, ``trade_calendar.parquet``, ...).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.operators import clean as C
@@ -14,10 +15,14 @@ from settlekit.sources.tables import read_table
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trades. The kept rows (calendar-dated first deliveries) are
+    persisted so the currency gate, the median passes and the final plan share
+    one dedupe; lost blocks are recomputed from the scan."""
     trades = read_table(spark, data_dir, "trades")
     cal = read_table(spark, data_dir, "trade_calendar")
     rates = read_table(spark, data_dir, "fx_rates")
-    out, _ = C.clean_trades(trades, cal, rates)
+    kept = C.kept_trades(trades, cal).persist(StorageLevel.MEMORY_AND_DISK)
+    out, _ = C.clean_trades(trades, cal, rates, kept=kept)
     return out
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlekit.functions.joins import spread
 from settlekit.schemas import TRADE_FILE_COLUMNS
 
 # A field is either a double-quoted string (quotes inside doubled) or a run of
@@ -98,33 +99,49 @@ def _problems(typed: dict[str, Column]) -> Column:
 
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Every data line (header lines skipped) with typed columns, its problems
-    (``problems``, empty when good), file_name and line_number."""
-    data = split_fields(lines.where(F.col("line_number") > 1))
+    (``problems``, empty when good), ``is_bad``, file_name and line_number.
+
+    Select from the result with aggregates or joins rather than filters on
+    ``problems``/``is_bad``: a filter would be pushed into the parse and repeat
+    the field split once per reference.
+    """
+    data = split_fields(spread(lines.where(F.col("line_number") > 1)))
     typed = _typed()
+    problems = _problems(typed)
     return data.select(
         *[typed[c].alias(c) for c in TRADE_FILE_COLUMNS],
         "file_name", "line_number",
-        _problems(typed).alias("problems"),
-    )
+        problems.alias("problems"),
+    ).withColumn("is_bad", F.size("problems") > 0)
+
+
+def file_verdicts(parsed: DataFrame) -> DataFrame:
+    """Per file: ``rejected`` and its first bad line with the reasons (NULL when
+    accepted). An aggregate, so a huge file costs no more than a small one."""
+    first = F.min(F.when(F.col("is_bad"), F.struct(
+        "line_number", F.array_join("problems", "; ").alias("reason")
+    )))
+    agg = parsed.groupBy("file_name").agg(F.max("is_bad").alias("rejected"), first.alias("__b"))
+    return agg.select("file_name", "rejected", F.col("__b.line_number").alias("first_bad_line"),
+                      F.col("__b.reason").alias("reason"))
 
 
 def rejected_trade_files(lines: DataFrame) -> DataFrame:
     """Files with a bad line: file_name, first_bad_line, reason (of that line)."""
-    bad = parse_feed(lines).where(F.size("problems") > 0)
-    first = bad.groupBy("file_name").agg(
-        F.min(F.struct("line_number", F.array_join("problems", "; ").alias("reason"))).alias("__b")
-    )
-    return first.select("file_name", F.col("__b.line_number").alias("first_bad_line"),
-                        F.col("__b.reason").alias("reason"))
+    return file_verdicts(parse_feed(lines)).where(F.col("rejected")).drop("rejected")
+
+
+def accepted_rows(parsed: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+    """Parsed rows of the files without a bad line."""
+    verdicts = verdicts if verdicts is not None else file_verdicts(parsed)
+    rejected = verdicts.where(F.col("rejected")).select("file_name")
+    return parsed.join(rejected, "file_name", "left_anti")
 
 
 def load_trade_files(lines: DataFrame) -> DataFrame:
     """Typed trade rows of every file without a bad line, with file_name and
     line_number; repeated files and ids are kept as landed."""
-    parsed = parse_feed(lines)
-    bad_files = parsed.where(F.size("problems") > 0).select("file_name").distinct()
-    good = parsed.join(bad_files, "file_name", "left_anti")
-    return good.select(*LOADED_COLUMNS)
+    return accepted_rows(parse_feed(lines)).select(*LOADED_COLUMNS)
 
 
 def reconcile_counts(lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:

@@ -76,14 +76,33 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     return run_id
 
 
+def _child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it is missing),
+    listed through the Hadoop FileSystem of the path's scheme, without a job."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def _read_marker(spark: SparkSession, root: str, run_id: str) -> dict:
+    rows = spark.read.text(f"{root}/_commits/{run_id}").collect()
+    return json.loads(rows[0]["value"])
+
+
+def commit_ids(spark: SparkSession, root: str) -> list[str]:
+    """Run ids with a commit marker under ``root``, oldest first."""
+    return sorted(n for n in _child_names(spark, f"{root}/_commits") if not n.startswith((".", "_")))
+
+
 def commits(spark: SparkSession, root: str) -> list[dict]:
     """Every commit marker under ``root`` (one small row per committed run)."""
-    try:
-        rows = spark.read.text(f"{root}/_commits/*").collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
+    ids = commit_ids(spark, root)
+    if not ids:
+        return []
+    rows = spark.read.text([f"{root}/_commits/{i}" for i in ids]).collect()
     return [json.loads(r["value"]) for r in rows]
 
 
@@ -94,11 +113,15 @@ def read_all_versions(spark: SparkSession, root: str, table: str) -> DataFrame |
 
 
 def latest_commit(spark: SparkSession, root: str, table: str | None = None) -> dict | None:
-    """The newest commit marker under ``root`` (optionally one holding ``table``)."""
-    commits_ = commits(spark, root)
-    if table is not None:
-        commits_ = [c for c in commits_ if table in c.get("tables", [])]
-    return max(commits_, key=lambda c: c["run_id"]) if commits_ else None
+    """The newest commit marker under ``root`` (optionally one holding ``table``).
+
+    Markers are read newest first until one matches, usually just one.
+    """
+    for run_id in reversed(commit_ids(spark, root)):
+        marker = _read_marker(spark, root, run_id)
+        if table is None or table in marker.get("tables", []):
+            return marker
+    return None
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.functions.joins import sized_broadcast
-from settlekit.sources.feed import LOADED_COLUMNS, parse_feed
+from settlekit.sources.feed import LOADED_COLUMNS, file_verdicts, parse_feed
 from settlekit.sources.tables import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ WAREHOUSE_TABLE_NAMES = ["calendar", "employees", "counterparties", "trades"]
 def _intrinsic_rejects(rows: DataFrame, cal: DataFrame, counterparties: DataFrame,
                        employees: DataFrame) -> DataFrame:
     """Files with a bad line, a repeated id inside the file, or a dangling reference."""
-    bad_parse = rows.where(F.size("problems") > 0).select("file_name")
+    bad_parse = file_verdicts(rows).where(F.col("rejected")).select("file_name")
     dup_inside = (
         rows.groupBy("file_name", "transaction_id").agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > 1).select("file_name")

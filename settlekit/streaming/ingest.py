@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from settlekit.schemas import FEED_LINES
 from settlekit.sources import sinks
-from settlekit.sources.feed import LOADED_COLUMNS, parse_feed
+from settlekit.sources.feed import LOADED_COLUMNS, accepted_rows, file_verdicts, parse_feed
 
 TRADES_TABLE = "trades"
 QUARANTINE_TABLE = "quarantine"
@@ -33,11 +33,9 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str
     if any(c.get("batch_id") == batch_id for c in sinks.commits(spark, root)):
         return
     parsed = parse_feed(lines)
-    bad = parsed.where(F.size("problems") > 0)
-    quarantine = bad.groupBy("file_name").agg(
-        F.min(F.struct("line_number", F.array_join("problems", "; ").alias("reason"))).alias("__b")
-    ).select("file_name", F.col("__b.line_number").alias("first_bad_line"), F.col("__b.reason").alias("reason"))
-    good = parsed.join(quarantine.select("file_name"), "file_name", "left_anti").select(*LOADED_COLUMNS)
+    verdicts = file_verdicts(parsed)
+    quarantine = verdicts.where(F.col("rejected")).drop("rejected")
+    good = accepted_rows(parsed, verdicts).select(*LOADED_COLUMNS)
     first = Window.partitionBy("transaction_id").orderBy("file_name", "line_number")
     fresh = good.withColumn("__rn", F.row_number().over(first)).where("__rn = 1").drop("__rn")
     seen = sinks.read_all_versions(spark, root, TRADES_TABLE)
