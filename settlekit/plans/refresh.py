@@ -192,6 +192,10 @@ def load_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.load_trade_files(read_table(spark, data_dir, "trade_feed_lines"))
 
 
+def rejected_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.rejected_trade_files(read_table(spark, data_dir, "trade_feed_lines"))
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.reconcile_counts(read_table(spark, data_dir, "trade_feed_lines"))
 
