@@ -1,8 +1,8 @@
-"""Join helpers: size-checked broadcasts and scalar attachment."""
+"""Join helpers: size-checked broadcasts, input spreading and grand totals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Dimensions with a fixed size (calendar days, currencies, rule tables) are
@@ -36,15 +36,21 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``.
+def with_totals(df: DataFrame, *cols: str, prefix: str = "__all_") -> DataFrame:
+    """Add the grand total of each of ``cols`` to every row.
 
-    The one-row side is broadcast and matched on a constant key, so this is an
-    equi-join against a single row, never a product of two data-sized inputs.
+    An unpartitioned window sum, so all rows meet in one task: use it only on
+    aggregated rows whose number is bounded by the data's domain (regions,
+    asset classes, failure reasons), never on fact rows.
     """
-    key = "__scalar_key"
-    return (
-        df.withColumn(key, F.lit(0))
-        .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key, "inner")
-        .drop(key)
-    )
+    w = Window.partitionBy()
+    out = df
+    for c in cols:
+        out = out.withColumn(f"{prefix}{c}", F.sum(c).over(w))
+    return out
+
+
+def scalar(df: DataFrame, expr) -> object:
+    """One aggregate value of ``df`` computed by a small job (e.g. a grand total
+    over rows too many to meet in one task)."""
+    return df.agg(expr.alias("v")).first()["v"]

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlekit.functions.joins import sized_broadcast, with_scalars
+from settlekit.functions.joins import sized_broadcast
 from settlekit.functions.numeric import count_if, rint_places
 from settlekit.functions.stats import count_aggs, exact_medians
 from settlekit.schemas import NUMERIC_COLUMNS, TRADES
@@ -99,7 +99,7 @@ def impute_medians(df: DataFrame, medians: dict[str, float | None]) -> DataFrame
 def unknown_currencies(trades: DataFrame, rates: DataFrame) -> DataFrame:
     """Distinct trade currencies (exact text, NULL included) with no USD rate."""
     counts = trades.groupBy("currency").agg(F.count(F.lit(1)).alias("trade_count"))
-    known = rates.select("currency").distinct()
+    known = rates.select("currency")
     return counts.join(known, counts["currency"] == known["currency"], "left_anti")
 
 
@@ -183,15 +183,18 @@ def cleaning_report(trades: DataFrame, cal: DataFrame) -> DataFrame:
     """One row: rows_in, duplicates_removed, missing_numeric_cells, rows_out."""
     dated = on_calendar(trades, cal)
     kept = dedupe_trades(dated)
-    rows_in = dated.agg(F.count(F.lit(1)).alias("rows_in"))
+    none = F.lit(None).cast("long")
+    rows_in = dated.agg(F.count(F.lit(1)).alias("rows_in"), none.alias("rows_out"), none.alias("missing"))
     after = kept.agg(
+        none.alias("rows_in"),
         F.count(F.lit(1)).alias("rows_out"),
-        sum(count_if(F.col(c).isNull()) for c in NUMERIC_COLUMNS).alias("missing_numeric_cells"),
+        sum(count_if(F.col(c).isNull()) for c in NUMERIC_COLUMNS).cast("long").alias("missing"),
     )
-    return with_scalars(rows_in, after).select(
+    both = rows_in.unionByName(after).agg(*[F.max(c).alias(c) for c in ("rows_in", "rows_out", "missing")])
+    return both.select(
         "rows_in",
         (F.col("rows_in") - F.col("rows_out")).alias("duplicates_removed"),
-        F.col("missing_numeric_cells").cast("long").alias("missing_numeric_cells"),
+        F.col("missing").alias("missing_numeric_cells"),
         "rows_out",
     )
 

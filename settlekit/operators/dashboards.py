@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.functions.joins import sized_broadcast, with_scalars
+from settlekit.functions.joins import sized_broadcast, with_totals
 from settlekit.functions.numeric import safe_div, sql_money_sum, sum_money
 from settlekit.operators.clean import CLEAN_TRADES_SQL
 from settlekit.operators.kpi import REGION_KPI_SQL
@@ -91,16 +91,12 @@ def region_mix(daily: DataFrame) -> DataFrame:
         M.total_revenue().alias("total_revenue"),
         M.total_profit().alias("total_profit"),
     )
-    totals = per.agg(
-        F.sum("transactions").alias("__t"),
-        F.sum("total_revenue").alias("__r"),
-        F.sum("total_profit").alias("__p"),
-    )
-    return with_scalars(per, totals).select(
+    return with_totals(per, "transactions", "total_revenue", "total_profit").select(
         "region", "transactions", "total_revenue", "total_profit",
-        safe_div(F.col("transactions").cast("double"), F.col("__t").cast("double")).alias("trade_share"),
-        safe_div(F.col("total_revenue"), F.col("__r")).alias("revenue_share"),
-        safe_div(F.col("total_profit"), F.col("__p")).alias("profit_share"),
+        safe_div(F.col("transactions").cast("double"), F.col("__all_transactions").cast("double"))
+        .alias("trade_share"),
+        safe_div(F.col("total_revenue"), F.col("__all_total_revenue")).alias("revenue_share"),
+        safe_div(F.col("total_profit"), F.col("__all_total_profit")).alias("profit_share"),
     )
 
 
@@ -179,10 +175,10 @@ def failure_reason_mix(failed_by_region: DataFrame) -> DataFrame:
     per = failed_by_region.groupBy("failure_reason").agg(
         F.sum("failed_trade_count").cast("long").alias("failed_trade_count")
     )
-    total = per.agg(F.sum("failed_trade_count").alias("__all"))
-    return with_scalars(per, total).select(
+    return with_totals(per, "failed_trade_count").select(
         "failure_reason", "failed_trade_count",
-        safe_div(F.col("failed_trade_count") * 100.0, F.col("__all").cast("double")).alias("share_pct"),
+        safe_div(F.col("failed_trade_count") * 100.0, F.col("__all_failed_trade_count").cast("double"))
+        .alias("share_pct"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlekit.functions.joins import with_scalars
+from settlekit.functions.joins import scalar
 from settlekit.functions.numeric import safe_div, sql_money_sum, sum_money
 from settlekit.operators.kpi import DAILY_KPI_SQL
 
@@ -114,10 +114,11 @@ def counterparty_revenue_share(ranking: DataFrame, regions: list[str] | None = N
     """Each counterparty's share of all counterparties' revenue.
 
     The denominator is taken before the optional filters, so filtering removes
-    rows without changing any share.
+    rows without changing any share. It is one value over every counterparty,
+    computed by a small aggregate job and attached as a literal.
     """
-    total = ranking.agg(F.sum("total_revenue").alias("__all"))
-    out = with_scalars(ranking, total)
+    total = scalar(ranking, F.sum("total_revenue"))
+    out = ranking.withColumn("__all", F.lit(total).cast("decimal(38,2)"))
     if regions is not None:
         out = out.where(F.col("region").isin(regions))
     if risk_ratings is not None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.functions.joins import with_scalars
+from settlekit.functions.joins import with_totals
 from settlekit.functions.numeric import count_if, safe_div
 from settlekit.operators.clean import DEDUPE_TRADES_SQL
 
@@ -53,9 +53,9 @@ def overall_rates(trades: DataFrame) -> DataFrame:
 def region_share(trades: DataFrame) -> DataFrame:
     """Per region as stored: trade count and its fraction of all rows."""
     counts = trades.groupBy("region").agg(F.count(F.lit(1)).alias("trade_count"))
-    total = counts.agg(F.sum("trade_count").alias("__all"))
-    return with_scalars(counts, total).select(
-        "region", "trade_count", safe_div(F.col("trade_count").cast("double"), F.col("__all")).alias("share")
+    return with_totals(counts, "trade_count").select(
+        "region", "trade_count",
+        safe_div(F.col("trade_count").cast("double"), F.col("__all_trade_count")).alias("share"),
     )
 
 

@@ -75,17 +75,18 @@ def check_foreign_keys(trades: DataFrame, cal: DataFrame, counterparties: DataFr
                        employees: DataFrame) -> DataFrame:
     """One row per trade row and broken reference: fk_name, transaction_id, bad_value.
 
-    Anti joins keep NULL references as broken. The calendar has a fixed size and
+    Anti joins keep NULL references as broken and need no distinct build side
+    (a repeated dimension key matches the same rows). The calendar has a fixed size and
     is broadcast; the growing dimensions are left to the planner, and adaptive
     execution splits the partition of a hot counterparty.
     """
-    days = sized_broadcast(cal.select(F.col("cal_date").alias("__k")).distinct())
+    days = sized_broadcast(cal.select(F.col("cal_date").alias("__k")))
     refs = [
         ("trade_date", days, F.date_format("trade_date", "yyyy-MM-dd")),
         ("settlement_date", days, F.date_format("settlement_date", "yyyy-MM-dd")),
-        ("counterparty_id", counterparties.select(F.col("counterparty_id").alias("__k")).distinct(),
+        ("counterparty_id", counterparties.select(F.col("counterparty_id").alias("__k")),
          F.col("counterparty_id")),
-        ("employee_id", employees.select(F.col("employee_id").alias("__k")).distinct(),
+        ("employee_id", employees.select(F.col("employee_id").alias("__k")),
          F.col("employee_id")),
     ]
     frames = []

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlekit.functions.joins import with_scalars
+from settlekit.functions.joins import with_totals
 from settlekit.functions.numeric import count_if, safe_div
 from settlekit.operators import measures as M
 from settlekit.operators.clean import DEDUPE_TRADES_SQL
@@ -110,10 +110,9 @@ def sla_drivers(sla_view: DataFrame, as_of=None) -> DataFrame:
         F.sum(F.when(cur, F.col("total_trades")).otherwise(0)).cast("long").alias("__tc"),
         F.sum(F.when(pri, F.col("total_trades")).otherwise(0)).cast("long").alias("__tp"),
     )
-    totals = per.agg(F.sum("__tc").alias("__all_cur"), F.sum("__tp").alias("__all_pri"))
-    j = with_scalars(per, totals)
-    contribution = safe_div(F.col("met_current").cast("double"), F.col("__all_cur")) - safe_div(
-        F.col("met_prior").cast("double"), F.col("__all_pri")
+    j = with_totals(per, "__tc", "__tp")
+    contribution = safe_div(F.col("met_current").cast("double"), F.col("__all___tc")) - safe_div(
+        F.col("met_prior").cast("double"), F.col("__all___tp")
     )
     return j.select("region", "asset_class", "met_current", "met_prior", contribution.alias("contribution"))
 

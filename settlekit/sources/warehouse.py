@@ -39,12 +39,12 @@ def _intrinsic_rejects(rows: DataFrame, cal: DataFrame, counterparties: DataFram
         rows.groupBy("file_name", "transaction_id").agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > 1).select("file_name")
     )
-    days = sized_broadcast(cal.select(F.col("cal_date").alias("__d")).distinct())
+    days = sized_broadcast(cal.select(F.col("cal_date").alias("__d")))
     bad_dates = rows.join(days, rows["trade_date"] == days["__d"], "left_anti").select("file_name").unionByName(
         rows.join(days, rows["settlement_date"] == days["__d"], "left_anti").select("file_name")
     )
-    cps = counterparties.select(F.col("counterparty_id").alias("__c")).distinct()
-    emps = employees.select(F.col("employee_id").alias("__e")).distinct()
+    cps = counterparties.select(F.col("counterparty_id").alias("__c"))
+    emps = employees.select(F.col("employee_id").alias("__e"))
     bad_cp = rows.join(cps, rows["counterparty_id"] == cps["__c"], "left_anti").select("file_name")
     bad_emp = rows.join(emps, rows["employee_id"] == emps["__e"], "left_anti").select("file_name")
     return bad_parse.unionByName(dup_inside).unionByName(bad_dates).unionByName(bad_cp).unionByName(
