@@ -72,7 +72,7 @@ def refresh_kpis_to(spark: SparkSession, trades: DataFrame, cal: DataFrame, rate
     }
     meta = {"duplicates_removed": rows_in - rows_out, "missing_numeric_cells": stats.missing_numeric_cells}
     sinks.publish_tables(spark, tables, root, run_id, meta)
-    counts = {t: sinks.read_published(spark, root, t).count() for t in KPI_TABLES}
+    counts = sinks.published_counts(spark, root, KPI_TABLES)
     log.info("Removed %d duplicate rows; filled %d numeric cells",
              meta["duplicates_removed"], meta["missing_numeric_cells"])
     for t in KPI_TABLES:
@@ -157,7 +157,7 @@ def dashboard_datasets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     datasets = dashboard_datasets(daily, region, clean, C.dedupe_trades(trades), cal, cps, emps)
     droot = f"{root}/dashboards"
     sinks.publish_tables(spark, datasets, droot, result.run_id)
-    counts = {name: sinks.read_published(spark, droot, name).count() for name in datasets}
+    counts = sinks.published_counts(spark, droot, list(datasets))
     return _report(spark, counts, "dataset")
 
 

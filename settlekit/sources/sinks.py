@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -60,6 +61,23 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
+def run_concurrently(tasks: list, max_workers: int = 8) -> list:
+    """Run independent Spark actions from several driver threads, so small jobs
+    (one per output table) share the cluster instead of queueing; results in
+    task order, and the first failure is raised."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
+def published_counts(spark: SparkSession, root: str, names: list[str]) -> dict[str, int]:
+    """Row counts of the current versions of ``names`` (read concurrently)."""
+    counts = run_concurrently([lambda n=n: read_published(spark, root, n).count() for n in names])
+    return dict(zip(names, counts))
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                    run_id: str | None = None, meta: dict | None = None) -> str:
     """Write each table as a new version under ``root`` and commit them together.
@@ -67,8 +85,10 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     Returns the run id. Tables are written first; the commit marker last.
     """
     run_id = run_id or new_run_id()
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root}/{name}/v={run_id}")
+    run_concurrently(
+        [lambda n=name, d=df: d.write.mode("errorifexists").parquet(f"{root}/{n}/v={run_id}")
+         for name, df in tables.items()]
+    )
     marker = json.dumps({"run_id": run_id, "tables": sorted(tables), **(meta or {})})
     spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode("errorifexists").text(
         f"{root}/_commits/{run_id}"
