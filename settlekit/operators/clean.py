@@ -136,14 +136,43 @@ def convert_to_usd(df: DataFrame, rates: DataFrame) -> DataFrame:
     return out
 
 
+def standardize_dates(df: DataFrame, cols: tuple[str, ...] = ("trade_date", "settlement_date"),
+                      fmt: str = "yyyy-MM-dd") -> DataFrame:
+    """Parse text dates; under ANSI mode a value that is not a real date fails the job."""
+    out = df
+    for c in cols:
+        if dict(df.dtypes)[c] == "string":
+            out = out.withColumn(c, F.to_date(F.col(c), fmt))
+    return out
+
+
+def add_profit(df: DataFrame) -> DataFrame:
+    """profit_usd: rounded USD revenue minus rounded USD cost, rounded to cents."""
+    return df.withColumn("profit_usd", rint_places(F.col("revenue_usd") - F.col("operational_cost_usd"), 2))
+
+
+def add_settlement_delay(df: DataFrame) -> DataFrame:
+    """settlement_delay_days: calendar days from trade to settlement."""
+    return df.withColumn("settlement_delay_days", F.datediff("settlement_date", "trade_date"))
+
+
+def add_outcome_flags(df: DataFrame) -> DataFrame:
+    """0/1 is_failed (status exactly 'Failed') and is_sla_met (the stored flag)."""
+    return df.withColumn("is_failed", (F.col("status") == F.lit("Failed")).cast("int")).withColumn(
+        "is_sla_met", F.col("sla_met").cast("int")
+    )
+
+
+def add_year_month(df: DataFrame) -> DataFrame:
+    """year_month: yyyy-MM of the trade date (sorts as text in time order)."""
+    return df.withColumn("year_month", F.date_format("trade_date", "yyyy-MM"))
+
+
 def add_enrichment(df: DataFrame) -> DataFrame:
     """Profit, settlement delay, 0/1 outcome flags and the trade month."""
     return (
-        df.withColumn("profit_usd", rint_places(F.col("revenue_usd") - F.col("operational_cost_usd"), 2))
-        .withColumn("settlement_delay_days", F.datediff("settlement_date", "trade_date"))
-        .withColumn("is_failed", (F.col("status") == F.lit("Failed")).cast("int"))
-        .withColumn("is_sla_met", F.col("sla_met").cast("int"))
-        .withColumn("year_month", F.date_format("trade_date", "yyyy-MM"))
+        df.transform(add_profit).transform(add_settlement_delay).transform(add_outcome_flags)
+        .transform(add_year_month)
     )
 
 

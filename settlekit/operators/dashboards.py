@@ -26,14 +26,24 @@ SCORECARD_COLUMNS = [
 
 
 def slice_rows(df: DataFrame, start=None, end=None, regions: list[str] | None = None,
-               date_col: str = "trade_date") -> DataFrame:
-    """Dashboard slicers: an inclusive date range and a set of exact region values."""
+               date_col: str = "trade_date", risk_ratings: list[str] | None = None,
+               counterparties: DataFrame | None = None) -> DataFrame:
+    """Dashboard slicers: an inclusive date range, a set of exact region values,
+    and (for trade-level rows) counterparty risk ratings through a semi join.
+
+    Literal date bounds reach the Parquet scan as pushed filters.
+    """
     if start is not None:
         df = df.where(F.col(date_col) >= F.lit(start).cast("date"))
     if end is not None:
         df = df.where(F.col(date_col) <= F.lit(end).cast("date"))
     if regions is not None:
         df = df.where(F.col("region").isin(list(regions)))
+    if risk_ratings is not None:
+        if counterparties is None:
+            raise ValueError("risk_ratings needs the counterparties table")
+        rated = counterparties.where(F.col("risk_rating").isin(list(risk_ratings))).select("counterparty_id")
+        df = df.join(rated, "counterparty_id", "left_semi")
     return df
 
 

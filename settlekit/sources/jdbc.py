@@ -56,3 +56,9 @@ def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, low
     """
     return spark.read.jdbc(url, table, predicates=range_predicates(column, lower, upper, n),
                            properties=properties or {})
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+               mode: str = "overwrite") -> None:
+    """Replace (or append to) a database table with ``df`` over JDBC."""
+    df.write.jdbc(url, table, mode=mode, properties=properties or {})

@@ -49,3 +49,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared storage if it is unset."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/settlekit/checkpoints")
+
+
+def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Typed, positional load of a CSV export of ``table`` (header skipped).
+
+    Columns bind by position to the declared schema, an empty field is NULL, and
+    a malformed row fails the read (FAILFAST) instead of being dropped.
+    """
+    return (
+        spark.read.schema(TABLE_SCHEMAS[table])
+        .option("header", "true")
+        .option("enforceSchema", "true")
+        .option("mode", "FAILFAST")
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )

@@ -248,3 +248,44 @@ def test_sliced_scorecard_filters_before_measures(spark, four_trades, calendar,
     assert row["failure_rate"] == pytest.approx(0.5)
     empty = dashboards.sliced_scorecard(daily, "2030-01-01", None, None).first()
     assert empty["total_transactions"] is None and empty["failure_rate"] is None
+
+
+def test_model_joins_rename_clashing_columns(spark, four_trades, calendar):
+    from settlekit.operators import model
+
+    cps = spark.createDataFrame([("CP00000001", "Alpha", "APAC", "Bank", "High", dt.date(2020, 1, 1))],
+                                "counterparty_id string, name string, region string, type string, "
+                                "risk_rating string, onboard_date date")
+    emps = spark.createDataFrame([("EMP0000001", "Eve", "EMEA", "Risk", dt.date(2019, 1, 1))],
+                                 "employee_id string, name string, region string, department string, "
+                                 "hire_date date")
+    joined = model.with_employee(model.with_counterparty(model.extract_trades(four_trades, calendar), cps), emps)
+    row = joined.where("transaction_id = 'TXN4'").first()
+    assert (row["region"], row["counterparty_region"], row["employee_region"]) == ("NA", "APAC", "EMEA")
+    assert row["fiscal_quarter"] == 1 and "trade_hour" not in joined.columns
+    dated = model.with_date_hierarchy(kpi.daily_kpi(clean.clean_trades(four_trades, calendar,
+                                                                      spark.createDataFrame(
+                                                                          [("USD", 1.0), ("EUR", 1.0), ("GBP", 1.0),
+                                                                           ("JPY", 1.0)],
+                                                                          "currency string, fx_rate double"))[0]),
+                                      calendar)
+    assert {(r["month"], r["day"]) for r in dated.collect()} == {(1, 4), (1, 8), (2, 1)}
+
+
+def test_risk_rating_slicer_uses_counterparties(spark, four_trades):
+    cps = spark.createDataFrame([("CP00000001", "Alpha", "APAC", "Bank", "High", dt.date(2020, 1, 1))],
+                                "counterparty_id string, name string, region string, type string, "
+                                "risk_rating string, onboard_date date")
+    assert dashboards.slice_rows(four_trades, risk_ratings=["High"], counterparties=cps).count() == 4
+    assert dashboards.slice_rows(four_trades, risk_ratings=["Low"], counterparties=cps).count() == 0
+
+
+def test_load_csv_binds_by_position(spark, work_dir):
+    from settlekit.sources.tables import load_csv
+
+    path = work_dir + "/emp.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("Employee_ID,Name,Region,Department,Hire_Date\nEMP0000001,\"Doe, Jane\",NA,Risk,2020-02-03\n")
+    row = load_csv(spark, path, "employees").first()
+    assert (row["employee_id"], row["name"], row["region"], row["hire_date"]) == (
+        "EMP0000001", "Doe, Jane", "NA", dt.date(2020, 2, 3))
