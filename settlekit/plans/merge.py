@@ -46,6 +46,68 @@ def publish_full(spark: SparkSession, trades: DataFrame, cal: DataFrame, rates:
     return spark.read.parquet(f"{root}/{TABLE}/v={run}")
 
 
+def publish_full_from_kept(spark: SparkSession, kept: DataFrame, rates: DataFrame, root: str,
+                           cutoff: str | None, meta: dict | None = None) -> DataFrame:
+    """Publish the daily KPI table over already-kept rows (first publication)."""
+    C.require_known_currencies(kept, rates)
+    medians = C.numeric_medians(kept)
+    out = C.impute_medians(C.fill_failure_reason(kept), _median_meta(medians))
+    daily = K.daily_kpi(C.add_enrichment(C.convert_to_usd(out, rates)))
+    run = sinks.publish_tables(spark, {TABLE: daily}, root,
+                               meta={"medians": _median_meta(medians), "cutoff": cutoff, **(meta or {})})
+    return spark.read.parquet(f"{root}/{TABLE}/v={run}")
+
+
+def upsert_touched_groups(spark: SparkSession, kept: DataFrame, is_new: Column, rates: DataFrame, root: str,
+                          cutoff: str | None, meta: dict | None = None) -> DataFrame:
+    """Recompute the daily KPI rows touched by new kept rows or by moved
+    medians, merge them into the published table and return the changed rows.
+
+    ``kept`` holds every kept row (first deliveries on calendar dates, numeric
+    gaps unfilled); when it carries ``year_month`` partitions only the months
+    of touched groups are read back for the recomputation.
+    """
+    commit = sinks.latest_commit(spark, root, TABLE)
+    published = sinks.read_published(spark, root, TABLE)
+    before = (commit or {}).get("medians") or {}
+    C.require_known_currencies(kept.where(is_new), rates)
+    medians = C.numeric_medians(kept)
+    moved = [c for c, (_, m) in medians.items() if before.get(c) != m]
+    touched = kept.where(is_new).select(*KEYS)
+    if moved:
+        filled = F.lit(False)
+        for c in moved:
+            filled = filled | F.col(c).isNull()
+        touched = touched.unionByName(kept.where(filled).select(*KEYS))
+    touched = touched.distinct()
+    rows = kept
+    if "year_month" in kept.columns:
+        months = [r[0] for r in touched.select(F.date_format("trade_date", "yyyy-MM")).distinct().collect()]
+        rows = kept.where(F.col("year_month").isin(months))
+    out = C.fill_failure_reason(rows.join(touched, KEYS, "left_semi"))
+    out = C.impute_medians(out, _median_meta(medians))
+    fresh = K.daily_kpi(C.add_enrichment(C.convert_to_usd(out.drop("year_month"), rates)))
+    cols = [c for c in fresh.columns if c not in KEYS]
+    differs = F.lit(False)
+    for c in cols:
+        differs = differs | ~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
+    changed = (
+        fresh.alias("n").join(published.alias("o"), KEYS, "left")
+        .where(F.col("o.transaction_count").isNull() | differs)
+        .select(*KEYS, *[F.col(f"n.{c}").alias(c) for c in cols])
+    )
+    staged = f"{root}/_staging/changed/v={sinks.new_run_id()}"
+    changed.write.mode("errorifexists").parquet(staged)
+    changed = spark.read.parquet(staged)
+    merged = published.join(changed.select(*KEYS), KEYS, "left_anti").unionByName(changed).orderBy(*KEYS)
+    sinks.publish_tables(
+        spark, {TABLE: merged}, root,
+        meta={"medians": _median_meta(medians), "cutoff": cutoff or (commit or {}).get("cutoff"),
+              **(meta or {})},
+    )
+    return changed
+
+
 def merge_daily_kpi(spark: SparkSession, trades: DataFrame, cal: DataFrame, rates: DataFrame, root: str,
                     is_new: Column, meta: dict | None = None) -> DataFrame:
     """Merge the rows of ``trades`` flagged ``is_new`` into the published table.
@@ -53,45 +115,10 @@ def merge_daily_kpi(spark: SparkSession, trades: DataFrame, cal: DataFrame, rate
     ``trades`` holds every row loaded so far. Returns the rows that are new or
     changed; the merged table becomes the current published version.
     """
-    commit = sinks.latest_commit(spark, root, TABLE)
-    if commit is None:
+    if sinks.latest_commit(spark, root, TABLE) is None:
         return publish_full(spark, trades, cal, rates, root, meta)
-    published = sinks.read_published(spark, root, TABLE)
-    before = commit.get("medians") or {}
-
     kept = C.kept_trades(trades, cal).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        C.require_known_currencies(kept, rates)
-        medians = C.numeric_medians(kept)
-        moved = [c for c, (_, m) in medians.items() if before.get(c) != m]
-        touched = kept.where(is_new).select(*KEYS)
-        if moved:
-            filled = F.lit(False)
-            for c in moved:
-                filled = filled | F.col(c).isNull()
-            touched = touched.unionByName(kept.where(filled).select(*KEYS))
-        touched = touched.distinct()
-        out = C.fill_failure_reason(kept.join(touched, KEYS, "left_semi"))
-        out = C.impute_medians(out, _median_meta(medians))
-        fresh = K.daily_kpi(C.add_enrichment(C.convert_to_usd(out, rates)))
-        cols = [c for c in fresh.columns if c not in KEYS]
-        differs = F.lit(False)
-        for c in cols:
-            differs = differs | ~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
-        changed = (
-            fresh.alias("n").join(published.alias("o"), KEYS, "left")
-            .where(F.col("o.transaction_count").isNull() | differs)
-            .select(*KEYS, *[F.col(f"n.{c}").alias(c) for c in cols])
-        )
-        staged = f"{root}/_staging/changed/v={sinks.new_run_id()}"
-        changed.write.mode("errorifexists").parquet(staged)
+        return upsert_touched_groups(spark, kept, is_new, rates, root, _latest_load(trades), meta)
     finally:
         kept.unpersist()
-    changed = spark.read.parquet(staged)
-    merged = published.join(changed.select(*KEYS), KEYS, "left_anti").unionByName(changed).orderBy(*KEYS)
-    sinks.publish_tables(
-        spark, {TABLE: merged}, root,
-        meta={"medians": _median_meta(medians), "cutoff": _latest_load(trades) or commit.get("cutoff"),
-              **(meta or {})},
-    )
-    return changed

@@ -90,6 +90,9 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
          for name, df in tables.items()]
     )
     marker = json.dumps({"run_id": run_id, "tables": sorted(tables), **(meta or {})})
+    if meta and "tables" in meta:
+        # Tables written by the caller under this run id, committed here.
+        marker = json.dumps({"run_id": run_id, **meta})
     spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode("errorifexists").text(
         f"{root}/_commits/{run_id}"
     )

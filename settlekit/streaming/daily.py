@@ -1,13 +1,23 @@
 """Keep the daily KPI table current as trades arrive, with Structured Streaming.
 
-Trades land as Parquet files in loaded_at order. Each micro-batch is appended
-to a landed-trades table (one committed version per batch, tagged with the
-batch id) and then merged into the published daily KPI table: only the
-(trade_date, region) groups the batch touches, or whose filled cells moved
-with the medians, are recomputed and upserted (``settlekit.plans.merge``).
-The currency gate runs on every batch; a batch that fails it stops the stream
-before anything of it is committed. A restart from the streaming checkpoint
-skips batches whose merge already committed and finishes a half-done one.
+Trades land as Parquet files in loaded_at order. State lives in a ``kept``
+table: the first delivery of every trade id seen so far, on calendar dates,
+numeric gaps unfilled, partitioned by trade month. Each micro-batch, in
+``foreachBatch``:
+
+1. keeps the batch's calendar-dated rows, picks the first delivery per id
+   inside the batch, and drops ids already kept (an anti join on the id column
+   only), so the work grows with the batch, not with the history;
+2. fails on a currency without a rate before anything of the batch is written;
+3. appends the new kept rows as a committed version tagged with the batch id;
+4. recomputes only the (trade_date, region) groups the new rows touch, plus
+   groups holding filled cells of a column whose exact median moved, reading
+   just those months, and upserts them into the published daily KPI table.
+
+Exact medians are recomputed from the kept table's four numeric columns (a
+columnar scan, no shuffle of the history). A restart from the streaming
+checkpoint skips batches whose KPI commit exists and finishes a batch whose
+kept rows were committed but not yet merged.
 """
 
 from __future__ import annotations
@@ -16,29 +26,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from settlekit.operators.clean import require_known_currencies
+from settlekit.operators import clean as C
 from settlekit.plans import merge
 from settlekit.schemas import TRADES
 from settlekit.sources import sinks
 
-LANDED = "landed_trades"
+KEPT = "kept_trades"
+
+
+def _kept_root(root: str) -> str:
+    return f"{root}/kept"
+
+
+def read_kept(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every committed kept row (with ``_batch_id`` and ``year_month``)."""
+    kroot = _kept_root(root)
+    paths = [f"{kroot}/{KEPT}/v={c['run_id']}" for c in sinks.commits(spark, kroot) if KEPT in c["tables"]]
+    if not paths:
+        return None
+    return spark.read.option("basePath", f"{kroot}/{KEPT}").parquet(*paths).drop("v")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, cal: DataFrame, rates: DataFrame,
                   root: str) -> None:
-    landed_root = f"{root}/landed"
-    done = sinks.commits(spark, root)
-    if any(c.get("batch_id") == batch_id for c in done):
+    if any(c.get("batch_id") == batch_id for c in sinks.commits(spark, root)):
         return
-    require_known_currencies(batch, rates)
-    if not any(c.get("batch_id") == batch_id for c in sinks.commits(spark, landed_root)):
-        sinks.publish_tables(
-            spark, {LANDED: batch.withColumn("_batch_id", F.lit(batch_id).cast("long"))}, landed_root,
-            run_id=f"batch-{batch_id:012d}-{sinks.new_run_id()}", meta={"batch_id": batch_id},
+    kroot = _kept_root(root)
+    if not any(c.get("batch_id") == batch_id for c in sinks.commits(spark, kroot)):
+        first = C.first_deliveries(C.on_calendar(batch, cal))
+        seen = read_kept(spark, root)
+        new = first if seen is None else first.join(seen.select("transaction_id"), "transaction_id", "left_anti")
+        C.require_known_currencies(new, rates)
+        new = new.withColumn("_batch_id", F.lit(batch_id).cast("long")).withColumn(
+            "year_month", F.date_format("trade_date", "yyyy-MM")
         )
-    landed = sinks.read_all_versions(spark, landed_root, LANDED)
-    merge.merge_daily_kpi(spark, landed, cal, rates, root, F.col("_batch_id") == F.lit(batch_id),
-                          meta={"batch_id": batch_id})
+        run = f"batch-{batch_id:012d}-{sinks.new_run_id()}"
+        new.write.partitionBy("year_month").parquet(f"{kroot}/{KEPT}/v={run}")
+        sinks.publish_tables(spark, {}, kroot, run_id=run, meta={"batch_id": batch_id, "tables": [KEPT]})
+    kept = read_kept(spark, root)
+    cutoff = batch.agg(F.max("loaded_at")).first()[0]
+    meta = {"batch_id": batch_id}
+    if sinks.latest_commit(spark, root, merge.TABLE) is None:
+        merge.publish_full_from_kept(spark, kept.drop("_batch_id", "year_month"), rates, root,
+                                     cutoff.isoformat() if cutoff else None, meta)
+    else:
+        merge.upsert_touched_groups(spark, kept, F.col("_batch_id") == F.lit(batch_id), rates, root,
+                                    cutoff.isoformat() if cutoff else None, meta)
 
 
 def start_daily_kpi_stream(spark: SparkSession, landing_dir: str, cal: DataFrame, rates: DataFrame, root: str,
