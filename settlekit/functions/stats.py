@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXACT_BUFFER_LIMIT = 5_000_000
+EXACT_BUFFER_LIMIT = 2_000_000
 SELECT_LIMIT = 1_000_000
 ACCURACY = 100_000
 
