@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions.joins import sized_broadcast
@@ -42,10 +42,27 @@ def first_delivery_order(df: DataFrame, arrival_col: str = "loaded_at") -> list[
     return keys + [F.col(c).asc_nulls_last() for c in rest if c in df.columns]
 
 
+def first_by(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
+    """Per ``key``, the row that is smallest by ``order_cols`` (ascending, nulls
+    last), all columns kept.
+
+    A ``min`` over a struct of the ordering keys and the row: the aggregate is
+    combined map-side, so any number of copies of one key shrink to one row per
+    input partition before the shuffle and no task receives a hot key's rows.
+    """
+    order = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"k{i}")
+                       for i, c in enumerate(order_cols)])
+    row = F.struct(*[F.col(c) for c in df.columns])
+    picked = df.groupBy(key).agg(F.min(F.struct(order.alias("o"), row.alias("r"))).alias("__m"))
+    return picked.select(*[F.col("__m.r").getField(c).alias(c) for c in df.columns])
+
+
 def first_deliveries(df: DataFrame, arrival_col: str = "loaded_at") -> DataFrame:
-    """The sort-based pick: ``row_number() = 1`` per id in delivery order."""
-    w = Window.partitionBy("transaction_id").orderBy(*first_delivery_order(df, arrival_col))
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    """Per transaction_id, the first delivery: earliest arrival, then the other
+    trade columns in table order, ascending with nulls last."""
+    rest = [f.name for f in TRADES.fields if f.name not in ("transaction_id", arrival_col)]
+    cols = ([arrival_col] if arrival_col in df.columns else []) + [c for c in rest if c in df.columns]
+    return first_by(df, "transaction_id", cols)
 
 
 def dedupe_trades(df: DataFrame, arrival_col: str = "loaded_at") -> DataFrame:
@@ -55,7 +72,9 @@ def dedupe_trades(df: DataFrame, arrival_col: str = "loaded_at") -> DataFrame:
     the id column is shuffled, combined map-side). Rows of ids seen once pass
     through an anti join against the repeated ids, which adaptive execution
     broadcasts while that set is small, so the full rows need no shuffle; only
-    rows of repeated ids (and NULL ids, which form one group) are sorted per id.
+    rows of repeated ids (and NULL ids, which form one group) go through the
+    map-side combined pick of ``first_by``, so even an id whose copies make up a
+    large share of the table never lands on one task.
     """
     tid = F.col("transaction_id")
     repeated = (

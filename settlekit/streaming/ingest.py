@@ -16,10 +16,11 @@ streaming checkpoint never loses or repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from settlekit.operators.clean import first_by
 from settlekit.schemas import FEED_LINES
 from settlekit.sources import sinks
 from settlekit.sources.feed import LOADED_COLUMNS, accepted_rows, file_verdicts, parse_feed
@@ -36,8 +37,7 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str
     verdicts = file_verdicts(parsed)
     quarantine = verdicts.where(F.col("rejected")).drop("rejected")
     good = accepted_rows(parsed, verdicts).select(*LOADED_COLUMNS)
-    first = Window.partitionBy("transaction_id").orderBy("file_name", "line_number")
-    fresh = good.withColumn("__rn", F.row_number().over(first)).where("__rn = 1").drop("__rn")
+    fresh = first_by(good, "transaction_id", ["file_name", "line_number"])
     seen = sinks.read_all_versions(spark, root, TRADES_TABLE)
     if seen is not None:
         fresh = fresh.join(seen.select("transaction_id"), "transaction_id", "left_anti")
