@@ -135,7 +135,8 @@ def gate_and_count(kept: DataFrame, rates: DataFrame, cols: list[str] = NUMERIC_
     the non-null and null counts of ``cols`` (input to the median step)."""
     r = sized_broadcast(rates.select("currency", F.lit(True).alias("__known")).distinct())
     row = kept.join(r, "currency", "left").agg(
-        count_if(F.col("__known").isNull()).alias("__unknown"), *count_aggs(cols)
+        count_if(F.col("__known").isNull()).alias("__unknown"), F.count(F.lit(1)).alias("__rows"),
+        *count_aggs(cols)
     ).first()
     if row["__unknown"]:
         require_known_currencies(kept, rates)
@@ -198,11 +199,17 @@ def add_enrichment(df: DataFrame) -> DataFrame:
 @dataclass
 class CleaningStats:
     medians: dict[str, tuple[int, float | None]]
+    rows_out: int | None = None
 
     @property
     def missing_numeric_cells(self) -> int:
         return sum(z for z, _ in self.medians.values())
 
+    def summary(self) -> str:
+        fills = ", ".join(f"{c} {z} with {m}" for c, (z, m) in self.medians.items() if z)
+        return (f"Cleaning: {self.rows_out} rows out; filled {self.missing_numeric_cells} missing "
+                f"numeric cells with exact medians ({fills or 'none'})")
+
 
 def kept_trades(trades: DataFrame, cal: DataFrame) -> DataFrame:
     """Calendar-dated trades, one row per id: the rows cleaning works on."""
@@ -219,7 +226,7 @@ def clean_trades(trades: DataFrame, cal: DataFrame, rates: DataFrame,
     kept = kept if kept is not None else kept_trades(trades, cal)
     counts = gate_and_count(kept, rates)
     medians = numeric_medians(kept, counts=counts)
-    stats = CleaningStats(medians)
+    stats = CleaningStats(medians, rows_out=counts["__rows"])
     log.info("Filling %d missing numeric cells with exact medians", stats.missing_numeric_cells)
     out = fill_failure_reason(kept)
     out = impute_medians(out, {c: m for c, (_, m) in medians.items()})

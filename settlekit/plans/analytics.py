@@ -76,21 +76,25 @@ def employee_productivity(spark, data_dir):
 
 # Constraint checks ------------------------------------------------------------
 
-def check_not_null(spark, data_dir):
-    return Q.check_not_null(_warehouse(spark, data_dir))
+def check_not_null(spark, data_dir, strict: bool = False):
+    out = Q.check_not_null(_warehouse(spark, data_dir))
+    return Q.strict(out, "NOT NULL check", "null_count") if strict else out
 
 
-def check_primary_key(spark, data_dir):
-    return Q.check_primary_key(_warehouse(spark, data_dir))
+def check_primary_key(spark, data_dir, strict: bool = False):
+    out = Q.check_primary_key(_warehouse(spark, data_dir))
+    return Q.strict(out, "primary key check") if strict else out
 
 
-def check_foreign_keys(spark, data_dir):
-    return Q.check_foreign_keys(_t(spark, data_dir, "trades"), _t(spark, data_dir, "trade_calendar"),
-                                _t(spark, data_dir, "counterparties"), _t(spark, data_dir, "employees"))
+def check_foreign_keys(spark, data_dir, strict: bool = False):
+    out = Q.check_foreign_keys(_t(spark, data_dir, "trades"), _t(spark, data_dir, "trade_calendar"),
+                               _t(spark, data_dir, "counterparties"), _t(spark, data_dir, "employees"))
+    return Q.strict(out, "foreign key check") if strict else out
 
 
-def check_domains(spark, data_dir):
-    return Q.check_domains(_warehouse(spark, data_dir))
+def check_domains(spark, data_dir, strict: bool = False):
+    out = Q.check_domains(_warehouse(spark, data_dir))
+    return Q.strict(out, "domain check", "violations") if strict else out
 
 
 # Data profile -----------------------------------------------------------------

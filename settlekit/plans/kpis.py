@@ -22,7 +22,8 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     cal = read_table(spark, data_dir, "trade_calendar")
     rates = read_table(spark, data_dir, "fx_rates")
     kept = C.kept_trades(trades, cal).persist(StorageLevel.MEMORY_AND_DISK)
-    out, _ = C.clean_trades(trades, cal, rates, kept=kept)
+    out, stats = C.clean_trades(trades, cal, rates, kept=kept)
+    print(stats.summary())
     return out
 
 
@@ -64,6 +65,8 @@ def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.impute_report(read_table(spark, data_dir, "trades"))
 
 
-def unknown_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.unknown_currencies(read_table(spark, data_dir, "trades"),
-                                read_table(spark, data_dir, "fx_rates"))
+def unknown_currencies(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    trades, rates = read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "fx_rates")
+    if strict:
+        C.require_known_currencies(trades, rates)
+    return C.unknown_currencies(trades, rates)

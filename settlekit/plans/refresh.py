@@ -73,8 +73,8 @@ def refresh_kpis_to(spark: SparkSession, trades: DataFrame, cal: DataFrame, rate
     meta = {"duplicates_removed": rows_in - rows_out, "missing_numeric_cells": stats.missing_numeric_cells}
     sinks.publish_tables(spark, tables, root, run_id, meta)
     counts = sinks.published_counts(spark, root, KPI_TABLES)
-    log.info("Removed %d duplicate rows; filled %d numeric cells",
-             meta["duplicates_removed"], meta["missing_numeric_cells"])
+    print(f"Refresh {run_id}: {rows_in} rows in, removed {meta['duplicates_removed']} duplicate rows, "
+          f"filled {meta['missing_numeric_cells']} numeric cells, {rows_out} rows out")
     for t in KPI_TABLES:
         print(f"{t}: {counts[t]} rows written")
     return RefreshResult(run_id, root, counts, meta["duplicates_removed"], meta["missing_numeric_cells"])

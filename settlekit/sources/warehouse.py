@@ -134,4 +134,7 @@ def load_warehouse(spark: SparkSession, lines: DataFrame, cal: DataFrame, counte
     report = spark.createDataFrame(
         rows, "table_name string, source_rows bigint, loaded_rows bigint, status string"
     )
-    return WarehouseLoad(target, report)
+    report.coalesce(1).write.mode("overwrite").parquet(f"{target}/reconciliation")
+    for name, src, got, status in rows:
+        print(f"{name}: {src} source rows, {got} loaded, {status}")
+    return WarehouseLoad(target, spark.read.parquet(f"{target}/reconciliation"))
