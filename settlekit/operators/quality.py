@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from settlekit.functions.joins import sized_broadcast
 from settlekit.functions.numeric import count_if
+from settlekit.operators.clean import DEDUPE_TRADES_SQL
 from settlekit.schemas import NULLABLE, PRIMARY_KEYS, TABLE_SCHEMAS, TEXT_LIMITS
 
 WAREHOUSE_TABLES = ["trades", "counterparties", "employees", "trade_calendar"]
@@ -119,6 +120,28 @@ def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
                                  F.col("violations").cast("long"))
 
 
+def late_arrival_report(trades: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per (trade month, region): first deliveries, how many landed more than
+    ``late_after_days`` UTC days after their trade date, their share, and the
+    longest lag. Late rows revise published daily KPIs of past days.
+
+    Days are counted on the UTC calendar from epoch seconds, so the result does
+    not depend on the session time zone.
+    """
+    loaded_day = F.floor(F.unix_seconds("loaded_at") / 86400).cast("int")
+    trade_day = F.datediff("trade_date", F.lit("1970-01-01").cast("date"))
+    lag = loaded_day - trade_day
+    agg = trades.withColumn("__lag", lag).groupBy(
+        F.date_format("trade_date", "yyyy-MM").alias("year_month"), "region"
+    ).agg(
+        F.count(F.lit(1)).alias("trade_count"),
+        count_if(F.col("__lag") > late_after_days).alias("late_count"),
+        F.max("__lag").alias("max_lag_days"),
+    )
+    return agg.select("year_month", "region", "trade_count", "late_count",
+                      (F.col("late_count") / F.col("trade_count")).alias("late_share"), "max_lag_days")
+
+
 def strict(check: DataFrame, what: str, count_col: str | None = None) -> DataFrame:
     """Raise ConstraintViolation when ``check`` reports a violation, else return it.
 
@@ -183,3 +206,12 @@ UNION ALL
 SELECT 'employee_id', transaction_id, employee_id FROM trades t
 WHERE NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = t.employee_id)
 """
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH d AS ({DEDUPE_TRADES_SQL}),
+l AS (SELECT *, (floor(epoch(loaded_at) / 86400) - (trade_date - DATE '1970-01-01'))::INTEGER AS lag FROM d)
+SELECT strftime(trade_date, '%Y-%m') AS year_month, region, count(*)::BIGINT AS trade_count,
+       count(*) FILTER (WHERE lag > 1)::BIGINT AS late_count,
+       count(*) FILTER (WHERE lag > 1) / count(*) AS late_share, max(lag) AS max_lag_days
+FROM l GROUP BY 1, 2
+"""

@@ -97,6 +97,10 @@ def check_domains(spark, data_dir, strict: bool = False):
     return Q.strict(out, "domain check", "violations") if strict else out
 
 
+def late_arrival_report(spark, data_dir):
+    return Q.late_arrival_report(_deduped(spark, data_dir))
+
+
 # Data profile -----------------------------------------------------------------
 
 def processing_time_by_status(spark, data_dir):

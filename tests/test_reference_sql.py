@@ -32,6 +32,7 @@ CASES = {
     "check_primary_key": (AN.check_primary_key, quality.CHECK_PRIMARY_KEY_SQL),
     "check_foreign_keys": (AN.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
     "check_domains": (AN.check_domains, quality.CHECK_DOMAINS_SQL),
+    "late_arrival_report": (AN.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL),
     "processing_time_by_status": (AN.processing_time_by_status, profile.PROCESSING_TIME_BY_STATUS_SQL),
     "value_time_correlation": (AN.value_time_correlation, profile.VALUE_TIME_CORRELATION_SQL),
     "overall_rates": (AN.overall_rates, profile.OVERALL_RATES_SQL),
