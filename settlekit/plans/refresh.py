@@ -59,12 +59,15 @@ def refresh_kpis_to(spark: SparkSession, trades: DataFrame, cal: DataFrame, rate
     try:
         clean, stats = C.clean_trades(trades, cal, rates, kept=kept)
         staged_path = f"{root}/_staging/clean/v={run_id}"
-        clean.write.mode("errorifexists").parquet(staged_path)
+        # The input count is independent of the staging write: run them together.
+        rows_in, _ = sinks.run_concurrently([
+            dated.count,
+            lambda: clean.write.mode("errorifexists").parquet(staged_path),
+        ])
     finally:
         kept.unpersist()
     staged = spark.read.parquet(staged_path)
-    rows_in = dated.count()
-    rows_out = staged.count()
+    rows_out = stats.rows_out
     tables = {
         "daily_kpi": K.daily_kpi(staged),
         "monthly_kpi": K.monthly_kpi(staged),
@@ -154,9 +157,14 @@ def dashboard_datasets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = sinks.read_published(spark, root, "daily_kpi")
     region = sinks.read_published(spark, root, "region_kpi")
     clean = spark.read.parquet(f"{root}/_staging/clean/v={result.run_id}")
-    datasets = dashboard_datasets(daily, region, clean, C.dedupe_trades(trades), cal, cps, emps)
-    droot = f"{root}/dashboards"
-    sinks.publish_tables(spark, datasets, droot, result.run_id)
+    deduped = C.dedupe_trades(trades).persist(StorageLevel.MEMORY_AND_DISK)
+    deduped.count()  # fill the cache once before the datasets are written concurrently
+    try:
+        datasets = dashboard_datasets(daily, region, clean, deduped, cal, cps, emps)
+        droot = f"{root}/dashboards"
+        sinks.publish_tables(spark, datasets, droot, result.run_id)
+    finally:
+        deduped.unpersist()
     counts = sinks.published_counts(spark, droot, list(datasets))
     return _report(spark, counts, "dataset")
 
