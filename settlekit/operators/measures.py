@@ -49,6 +49,16 @@ def weighted(col: str) -> Column:
     return safe_div(F.sum(F.col(N) * F.col(col)), F.sum(N).cast("double"))
 
 
+def weighted_processing_time() -> Column:
+    """Daily average processing minutes weighted by trade count."""
+    return weighted("avg_processing_time")
+
+
+def weighted_settlement_delay() -> Column:
+    """Daily average settlement delay weighted by trade count."""
+    return weighted("avg_settlement_delay_days")
+
+
 def profit_margin() -> Column:
     return safe_div(total_profit(), total_revenue())
 
@@ -78,8 +88,8 @@ def kpi_measures(daily: DataFrame, by: list[str] | None = None) -> DataFrame:
         profit_margin().alias("profit_margin"),
         settlement_success().alias("settlement_success"),
         sla_adherence().alias("sla_adherence"),
-        weighted("avg_processing_time").alias("weighted_processing_time"),
-        weighted("avg_settlement_delay_days").alias("weighted_settlement_delay"),
+        weighted_processing_time().alias("weighted_processing_time"),
+        weighted_settlement_delay().alias("weighted_settlement_delay"),
         failed_trades().alias("failed_trades"),
     )
 
