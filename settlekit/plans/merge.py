@@ -1,5 +1,11 @@
 """Upsert of newly loaded trades into the published daily KPI table.
 
+State under a root folder: ``kept`` holds the first delivery of every trade id
+loaded so far (calendar-dated, numeric gaps unfilled, partitioned by trade
+month), appended one committed version per load; ``daily_kpi`` is the
+published table, each version committed with the medians used and the
+latest ``loaded_at`` merged.
+
 A (trade_date, region) row of the daily KPI table can change only when
 
 * a newly loaded trade wins its id (earliest delivery) inside that group, or
@@ -14,7 +20,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,22 +35,11 @@ def _median_meta(medians: dict[str, tuple[int, float | None]]) -> dict[str, floa
     return {c: m for c, (_, m) in medians.items()}
 
 
-def _latest_load(trades: DataFrame) -> str | None:
+def latest_load(trades: DataFrame) -> str | None:
     v = trades.agg(F.max("loaded_at")).first()[0]
     return v.isoformat() if isinstance(v, dt.datetime) else None
 
 
-def publish_full(spark: SparkSession, trades: DataFrame, cal: DataFrame, rates: DataFrame, root: str,
-                 meta: dict | None = None) -> DataFrame:
-    """Compute the daily KPI table over ``trades`` and publish it as a new version."""
-    clean, stats = C.clean_trades(trades, cal, rates)
-    run = sinks.publish_tables(
-        spark, {TABLE: K.daily_kpi(clean)}, root,
-        meta={"medians": _median_meta(stats.medians), "cutoff": _latest_load(trades), **(meta or {})},
-    )
-    return spark.read.parquet(f"{root}/{TABLE}/v={run}")
-
-
 def publish_full_from_kept(spark: SparkSession, kept: DataFrame, rates: DataFrame, root: str,
                            cutoff: str | None, meta: dict | None = None) -> DataFrame:
     """Publish the daily KPI table over already-kept rows (first publication)."""
@@ -70,7 +64,6 @@ def upsert_touched_groups(spark: SparkSession, kept: DataFrame, is_new: Column,
     commit = sinks.latest_commit(spark, root, TABLE)
     published = sinks.read_published(spark, root, TABLE)
     before = (commit or {}).get("medians") or {}
-    C.require_known_currencies(kept.where(is_new), rates)
     medians = C.numeric_medians(kept)
     moved = [c for c, (_, m) in medians.items() if before.get(c) != m]
     touched = kept.where(is_new).select(*KEYS)
@@ -86,7 +79,7 @@ def upsert_touched_groups(spark: SparkSession, kept: DataFrame, is_new: Column,
         rows = kept.where(F.col("year_month").isin(months))
     out = C.fill_failure_reason(rows.join(touched, KEYS, "left_semi"))
     out = C.impute_medians(out, _median_meta(medians))
-    fresh = K.daily_kpi(C.add_enrichment(C.convert_to_usd(out.drop("year_month"), rates)))
+    fresh = K.daily_kpi(C.add_enrichment(C.convert_to_usd(out.drop("year_month", TAG), rates)))
     cols = [c for c in fresh.columns if c not in KEYS]
     differs = F.lit(False)
     for c in cols:
@@ -108,17 +101,58 @@ def upsert_touched_groups(spark: SparkSession, kept: DataFrame, is_new: Column,
     return changed
 
 
-def merge_daily_kpi(spark: SparkSession, trades: DataFrame, cal: DataFrame, rates: DataFrame, root: str,
-                    is_new: Column, meta: dict | None = None) -> DataFrame:
-    """Merge the rows of ``trades`` flagged ``is_new`` into the published table.
+KEPT = "kept_trades"
+TAG = "_load_tag"
+
+
+def _kept_root(root: str) -> str:
+    return f"{root}/kept"
 
-    ``trades`` holds every row loaded so far. Returns the rows that are new or
-    changed; the merged table becomes the current published version.
+
+def read_kept(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every committed kept row under ``root`` (with ``_load_tag`` and ``year_month``)."""
+    kroot = _kept_root(root)
+    paths = [f"{kroot}/{KEPT}/v={c['run_id']}" for c in sinks.commits(spark, kroot) if KEPT in c["tables"]]
+    if not paths:
+        return None
+    return spark.read.option("basePath", f"{kroot}/{KEPT}").parquet(*paths).drop("v")
+
+
+def kept_tag_committed(spark: SparkSession, root: str, tag: str) -> bool:
+    return any(c.get("load_tag") == tag for c in sinks.commits(spark, _kept_root(root)))
+
+
+def append_kept(spark: SparkSession, root: str, rows: DataFrame, cal: DataFrame, rates: DataFrame,
+                tag: str) -> None:
+    """Add the first deliveries among ``rows`` whose ids are not kept yet.
+
+    Work follows ``rows``: they are deduplicated among themselves and anti
+    joined with the kept id column only. Fails on a currency without a rate
+    before writing; the new rows are committed as one version tagged ``tag``.
+    """
+    first = C.first_deliveries(C.on_calendar(rows, cal))
+    seen = read_kept(spark, root)
+    new = first if seen is None else first.join(seen.select("transaction_id"), "transaction_id", "left_anti")
+    C.require_known_currencies(new, rates)
+    new = new.withColumn(TAG, F.lit(tag)).withColumn("year_month", F.date_format("trade_date", "yyyy-MM"))
+    kroot = _kept_root(root)
+    run = f"{sinks.new_run_id()}-{tag}"
+    new.write.partitionBy("year_month").parquet(f"{kroot}/{KEPT}/v={run}")
+    sinks.publish_tables(spark, {}, kroot, run_id=run, meta={"load_tag": tag, "tables": [KEPT]})
+
+
+def merge_new_rows(spark: SparkSession, rows: DataFrame, cal: DataFrame, rates: DataFrame, root: str,
+                   tag: str, cutoff: str | None, meta: dict | None = None) -> DataFrame:
+    """Append the new first deliveries of ``rows`` to the kept state and upsert
+    the daily KPI groups they touch; returns the new or changed daily rows.
+
+    Re-running with the same ``tag`` after an interruption does not add the
+    rows twice. The first merge under ``root`` publishes the whole table.
     """
+    if not kept_tag_committed(spark, root, tag):
+        append_kept(spark, root, rows, cal, rates, tag)
+    kept = read_kept(spark, root)
+    meta = {"load_tag": tag, **(meta or {})}
     if sinks.latest_commit(spark, root, TABLE) is None:
-        return publish_full(spark, trades, cal, rates, root, meta)
-    kept = C.kept_trades(trades, cal).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return upsert_touched_groups(spark, kept, is_new, rates, root, _latest_load(trades), meta)
-    finally:
-        kept.unpersist()
+        return publish_full_from_kept(spark, kept.drop(TAG, "year_month"), rates, root, cutoff, meta)
+    return upsert_touched_groups(spark, kept, F.col(TAG) == F.lit(tag), rates, root, cutoff, meta)

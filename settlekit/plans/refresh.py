@@ -171,21 +171,25 @@ def dashboard_datasets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_kpi_merge_to(spark: SparkSession, trades: DataFrame, cal: DataFrame, rates: DataFrame,
                              root: str, cutoff: dt.datetime) -> DataFrame:
-    """Merge trades loaded at or after the last recorded cutoff into the
-    published daily KPI table and return the rows that are new or changed.
-
-    When ``root`` has no published table yet, the state before is the daily
-    KPI table over trades loaded before ``cutoff``.
+    """Merge trades loaded since the last recorded cutoff into the published
+    daily KPI table and return the rows that are new or changed.
+
+    When ``root`` holds no state yet, the state before is built from trades
+    loaded before ``cutoff`` (kept rows and the daily table over them). A run
+    then reads only rows loaded after the recorded cutoff, adds their new first
+    deliveries to the kept state and recomputes just the groups they touch (or
+    whose filled cells moved with the medians). The new cutoff is recorded.
     """
     commit = sinks.latest_commit(spark, root, merge.TABLE)
     if commit is None:
         before = trades.where(F.col("loaded_at") < F.lit(cutoff))
-        merge.publish_full(spark, before, cal, rates, root, meta={"cutoff": cutoff.isoformat()})
-        since = cutoff
+        merge.merge_new_rows(spark, before, cal, rates, root, "before-cutoff", cutoff.isoformat())
+        new_rows = trades.where(F.col("loaded_at") >= F.lit(cutoff))
     else:
         since = dt.datetime.fromisoformat(commit["cutoff"]) if commit.get("cutoff") else cutoff
-    is_new = F.col("loaded_at") >= F.lit(since) if commit is None else F.col("loaded_at") > F.lit(since)
-    return merge.merge_daily_kpi(spark, trades, cal, rates, root, is_new)
+        new_rows = trades.where(F.col("loaded_at") > F.lit(since))
+    latest = merge.latest_load(new_rows)
+    return merge.merge_new_rows(spark, new_rows, cal, rates, root, sinks.new_run_id(), latest)
 
 
 DEFAULT_CUTOFF = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)

@@ -26,52 +26,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from settlekit.operators import clean as C
 from settlekit.plans import merge
 from settlekit.schemas import TRADES
 from settlekit.sources import sinks
 
-KEPT = "kept_trades"
-
-
-def _kept_root(root: str) -> str:
-    return f"{root}/kept"
-
-
-def read_kept(spark: SparkSession, root: str) -> DataFrame | None:
-    """Every committed kept row (with ``_batch_id`` and ``year_month``)."""
-    kroot = _kept_root(root)
-    paths = [f"{kroot}/{KEPT}/v={c['run_id']}" for c in sinks.commits(spark, kroot) if KEPT in c["tables"]]
-    if not paths:
-        return None
-    return spark.read.option("basePath", f"{kroot}/{KEPT}").parquet(*paths).drop("v")
-
-
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, cal: DataFrame, rates: DataFrame,
                   root: str) -> None:
-    if any(c.get("batch_id") == batch_id for c in sinks.commits(spark, root)):
+    """Merge one micro-batch; skipped when its KPI commit already exists."""
+    tag = f"batch-{batch_id:012d}"
+    if any(c.get("load_tag") == tag for c in sinks.commits(spark, root)):
         return
-    kroot = _kept_root(root)
-    if not any(c.get("batch_id") == batch_id for c in sinks.commits(spark, kroot)):
-        first = C.first_deliveries(C.on_calendar(batch, cal))
-        seen = read_kept(spark, root)
-        new = first if seen is None else first.join(seen.select("transaction_id"), "transaction_id", "left_anti")
-        C.require_known_currencies(new, rates)
-        new = new.withColumn("_batch_id", F.lit(batch_id).cast("long")).withColumn(
-            "year_month", F.date_format("trade_date", "yyyy-MM")
-        )
-        run = f"batch-{batch_id:012d}-{sinks.new_run_id()}"
-        new.write.partitionBy("year_month").parquet(f"{kroot}/{KEPT}/v={run}")
-        sinks.publish_tables(spark, {}, kroot, run_id=run, meta={"batch_id": batch_id, "tables": [KEPT]})
-    kept = read_kept(spark, root)
     cutoff = batch.agg(F.max("loaded_at")).first()[0]
-    meta = {"batch_id": batch_id}
-    if sinks.latest_commit(spark, root, merge.TABLE) is None:
-        merge.publish_full_from_kept(spark, kept.drop("_batch_id", "year_month"), rates, root,
-                                     cutoff.isoformat() if cutoff else None, meta)
-    else:
-        merge.upsert_touched_groups(spark, kept, F.col("_batch_id") == F.lit(batch_id), rates, root,
-                                    cutoff.isoformat() if cutoff else None, meta)
+    merge.merge_new_rows(spark, batch, cal, rates, root, tag, cutoff.isoformat() if cutoff else None,
+                         meta={"batch_id": batch_id})
 
 
 def start_daily_kpi_stream(spark: SparkSession, landing_dir: str, cal: DataFrame, rates: DataFrame, root: str,
