@@ -6,6 +6,8 @@ per table (``trades.parquet``, ``trade_calendar.parquet``, ...).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from settlekit.operators import clean as C
 from settlekit.operators import kpi as K
 from settlekit.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trades. The kept rows (calendar-dated first deliveries) are
@@ -23,7 +27,7 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = read_table(spark, data_dir, "fx_rates")
     kept = C.kept_trades(trades, cal).persist(StorageLevel.MEMORY_AND_DISK)
     out, stats = C.clean_trades(trades, cal, rates, kept=kept)
-    print(stats.summary())
+    log.info(stats.summary())
     return out
 
 
