@@ -221,7 +221,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export trades as CSV to a fresh folder and read the folder back."""
     path = new_run_dir(spark, "export") + "/trades_csv"
-    sinks.export_csv(read_table(spark, data_dir, "trades"), path)
+    sinks.export_csv(read_table(spark, data_dir, "trades"), path, mode="overwrite")
     return sinks.read_csv(spark, path, TRADES)
 
 

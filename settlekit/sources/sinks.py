@@ -34,9 +34,11 @@ def _csv_options() -> dict[str, str]:
     }
 
 
-def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a folder of CSV files, each with a header line.
 
+    An existing folder is refused unless the caller passes ``mode="overwrite"``.
+
     Fields with commas, quotes or line breaks are double-quoted with quotes
     doubled; NULL is an empty field; dates are yyyy-MM-dd; timestamps are ISO
     8601 with microseconds in UTC; decimals keep their scale; text is written

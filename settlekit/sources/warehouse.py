@@ -16,17 +16,16 @@ stays short.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.functions.joins import sized_broadcast
+from settlekit.sources import sinks
 from settlekit.sources.feed import LOADED_COLUMNS, file_verdicts, parse_feed
 from settlekit.sources.tables import ensure_checkpoint_dir
 
-log = logging.getLogger(__name__)
 
 WAREHOUSE_TABLE_NAMES = ["calendar", "employees", "counterparties", "trades"]
 
@@ -110,31 +109,35 @@ def accepted_trade_rows(lines: DataFrame, cal: DataFrame, counterparties: DataFr
 @dataclass
 class WarehouseLoad:
     target: str
+    run_id: str
     report: DataFrame
 
 
 def load_warehouse(spark: SparkSession, lines: DataFrame, cal: DataFrame, counterparties: DataFrame,
                    employees: DataFrame, target: str) -> WarehouseLoad:
-    """Overwrite the four warehouse tables under ``target`` (dimensions first),
-    then reconcile source and loaded row counts per table."""
-    sources = {"calendar": cal, "employees": employees, "counterparties": counterparties}
-    counts = {}
-    for name, df in sources.items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
-        counts[name] = (df.count(), spark.read.parquet(f"{target}/{name}").count())
-        log.info("Loaded %s: %d rows", name, counts[name][1])
+    """Replace the four warehouse tables under ``target`` and reconcile source
+    and loaded row counts per table.
+
+    The dimensions are published first, then the trades of accepted files with
+    the reconciliation report; each step is a new committed version, so
+    readers (``sinks.read_published``) switch only to complete tables and no
+    earlier version is deleted.
+    """
+    dims = {"calendar": cal, "employees": employees, "counterparties": counterparties}
+    sinks.publish_tables(spark, dims, target, meta={"step": "dimensions"})
     trades = accepted_trade_rows(lines, cal, counterparties, employees)
-    trades.write.mode("overwrite").parquet(f"{target}/trades")
-    source_trades = lines.where(F.col("line_number") > 1).count()
-    counts["trades"] = (source_trades, spark.read.parquet(f"{target}/trades").count())
-    rows = [
-        (name, src, got, "OK" if src == got else "MISMATCH")
-        for name, (src, got) in ((n, counts[n]) for n in WAREHOUSE_TABLE_NAMES)
-    ]
-    report = spark.createDataFrame(
-        rows, "table_name string, source_rows bigint, loaded_rows bigint, status string"
-    )
-    report.coalesce(1).write.mode("overwrite").parquet(f"{target}/reconciliation")
+    run = sinks.new_run_id()
+    trades.write.parquet(f"{target}/trades/v={run}")
+    loaded = sinks.published_counts(spark, target, list(dims))
+    loaded["trades"] = spark.read.parquet(f"{target}/trades/v={run}").count()
+    source = dict(zip(dims, sinks.run_concurrently([df.count for df in dims.values()])))
+    source["trades"] = lines.where(F.col("line_number") > 1).count()
+    rows = [(n, source[n], loaded[n], "OK" if source[n] == loaded[n] else "MISMATCH")
+            for n in WAREHOUSE_TABLE_NAMES]
+    report = spark.createDataFrame(rows, "table_name string, source_rows bigint, loaded_rows bigint, status string")
+    report.coalesce(1).write.parquet(f"{target}/reconciliation/v={run}")
+    sinks.publish_tables(spark, {}, target, run_id=run,
+                         meta={"step": "trades", "tables": ["trades", "reconciliation"]})
     for name, src, got, status in rows:
         print(f"{name}: {src} source rows, {got} loaded, {status}")
-    return WarehouseLoad(target, spark.read.parquet(f"{target}/reconciliation"))
+    return WarehouseLoad(target, run, sinks.read_published(spark, target, "reconciliation"))

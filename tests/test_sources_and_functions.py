@@ -85,7 +85,7 @@ def test_warehouse_file_order_rule(spark, work_dir):
         "f_06.csv": [line("U1", hour="24")],           # bad line
     }
     load = W.load_warehouse(spark, feed_df(spark, files), cal, cps, emps, work_dir + "/wh")
-    trades = spark.read.parquet(work_dir + "/wh/trades")
+    trades = sinks.read_published(spark, work_dir + "/wh", "trades")
     assert sorted(r["file_name"] for r in trades.select("file_name").distinct().collect()) == [
         "a_01.csv", "c_03.csv"]
     report = {r["table_name"]: (r["source_rows"], r["loaded_rows"], r["status"]) for r in load.report.collect()}
