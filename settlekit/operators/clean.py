@@ -11,10 +11,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.functions.joins import sized_broadcast
+from settlekit.functions.joins import MAX_BROADCAST_BYTES, estimated_bytes, sized_broadcast
 from settlekit.functions.numeric import count_if, rint_places
 from settlekit.functions.stats import count_aggs, exact_medians
 from settlekit.schemas import NUMERIC_COLUMNS, TRADES
@@ -65,16 +66,25 @@ def first_deliveries(df: DataFrame, arrival_col: str = "loaded_at") -> DataFrame
     return first_by(df, "transaction_id", cols)
 
 
-def dedupe_trades(df: DataFrame, arrival_col: str = "loaded_at") -> DataFrame:
+# Repeated ids broadcast to split unique rows from repeated ones; above this the
+# first-delivery pick runs over all rows instead.
+MAX_BROADCAST_IDS = 5_000_000
+
+
+def dedupe_trades(df: DataFrame, arrival_col: str = "loaded_at",
+                  max_broadcast_ids: int = MAX_BROADCAST_IDS, ids_bound: DataFrame | None = None) -> DataFrame:
     """One row per transaction_id: its first delivery by arrival, fixed tie-break.
 
-    Repeated ids are rare, so ids are first counted with a hash aggregate (only
-    the id column is shuffled, combined map-side). Rows of ids seen once pass
-    through an anti join against the repeated ids, which adaptive execution
-    broadcasts while that set is small, so the full rows need no shuffle; only
-    rows of repeated ids (and NULL ids, which form one group) go through the
-    map-side combined pick of ``first_by``, so even an id whose copies make up a
-    large share of the table never lands on one task.
+    Ids are first counted with a hash aggregate (only the id column is shuffled,
+    combined map-side). When the input's id column is small by the planner's
+    estimate, or a count shows at most ``max_broadcast_ids`` repeated ids, that
+    set is broadcast: rows of ids seen once pass through an anti join without any
+    shuffle of full rows, and only rows of repeated ids (and NULL ids, one
+    group) go through the map-side combined pick of ``first_by``. With more
+    repeated ids than that, ``first_by`` runs over all rows in one shuffle.
+    Either way the copies of a hot id are combined before they meet in a task.
+    ``ids_bound`` is a frame whose ids include all of ``df``'s (for example the
+    table before a filtering join), used for the size estimate.
     """
     tid = F.col("transaction_id")
     repeated = (
@@ -82,8 +92,19 @@ def dedupe_trades(df: DataFrame, arrival_col: str = "loaded_at") -> DataFrame:
         .where((F.col("__n") > 1) & tid.isNotNull())
         .select("transaction_id")
     )
-    once = df.where(tid.isNotNull()).join(repeated, "transaction_id", "left_anti")
-    many = df.join(repeated, "transaction_id", "left_semi").unionByName(df.where(tid.isNull()))
+    ids_size = estimated_bytes((ids_bound if ids_bound is not None else df).select("transaction_id"))
+    if ids_size is not None and ids_size <= MAX_BROADCAST_BYTES:
+        # The whole id column is small, so the planner broadcasts the repeated set itself.
+        rep = repeated
+    else:
+        # Too big to bound by estimate: count the repeated ids before broadcasting them.
+        repeated = repeated.persist(StorageLevel.MEMORY_AND_DISK)
+        if repeated.limit(max_broadcast_ids + 1).count() > max_broadcast_ids:
+            repeated.unpersist()
+            return first_deliveries(df, arrival_col)
+        rep = F.broadcast(repeated)
+    once = df.where(tid.isNotNull()).join(rep, "transaction_id", "left_anti")
+    many = df.join(rep, "transaction_id", "left_semi").unionByName(df.where(tid.isNull()))
     return once.unionByName(first_deliveries(many, arrival_col))
 
 
@@ -213,7 +234,7 @@ class CleaningStats:
 
 def kept_trades(trades: DataFrame, cal: DataFrame) -> DataFrame:
     """Calendar-dated trades, one row per id: the rows cleaning works on."""
-    return dedupe_trades(on_calendar(trades, cal))
+    return dedupe_trades(on_calendar(trades, cal), ids_bound=trades)
 
 
 def clean_trades(trades: DataFrame, cal: DataFrame, rates: DataFrame,
@@ -237,7 +258,7 @@ def clean_trades(trades: DataFrame, cal: DataFrame, rates: DataFrame,
 def cleaning_report(trades: DataFrame, cal: DataFrame) -> DataFrame:
     """One row: rows_in, duplicates_removed, missing_numeric_cells, rows_out."""
     dated = on_calendar(trades, cal)
-    kept = dedupe_trades(dated)
+    kept = dedupe_trades(dated, ids_bound=trades)
     none = F.lit(None).cast("long")
     rows_in = dated.agg(F.count(F.lit(1)).alias("rows_in"), none.alias("rows_out"), none.alias("missing"))
     after = kept.agg(

@@ -55,7 +55,7 @@ def refresh_kpis_to(spark: SparkSession, trades: DataFrame, cal: DataFrame, rate
     """
     run_id = sinks.new_run_id()
     dated = C.on_calendar(trades, cal)
-    kept = C.dedupe_trades(dated).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = C.dedupe_trades(dated, ids_bound=trades).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean, stats = C.clean_trades(trades, cal, rates, kept=kept)
         staged_path = f"{root}/_staging/clean/v={run_id}"

@@ -289,3 +289,13 @@ def test_load_csv_binds_by_position(spark, work_dir):
     row = load_csv(spark, path, "employees").first()
     assert (row["employee_id"], row["name"], row["region"], row["hire_date"]) == (
         "EMP0000001", "Doe, Jane", "NA", dt.date(2020, 2, 3))
+
+
+def test_dedupe_paths_agree(spark, sf0001):
+    from settlekit.sources.tables import read_table
+
+    trades = read_table(spark, sf0001, "trades")
+    broadcast_path = clean.dedupe_trades(trades)
+    full_path = clean.dedupe_trades(trades, max_broadcast_ids=0)
+    assert broadcast_path.count() == full_path.count() == trades.select("transaction_id").distinct().count()
+    assert broadcast_path.exceptAll(full_path).count() == 0
