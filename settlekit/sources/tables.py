@@ -30,7 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
     name storage every executor can reach.
     """
     for key in ("settlekit.work.dir", "spark.checkpoint.dir"):
-        value = spark.conf.get(key, None)
+        value = spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
         if value:
             return value.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
