@@ -1,0 +1,59 @@
+"""Intermediate tables on the cluster's shared storage.
+
+A staged table cuts the lineage, so that a lost executor costs one stage and not
+the whole job. Folders are made under the session's shared folder and removed
+when the Python process that made them ends.
+"""
+
+from __future__ import annotations
+
+import atexit
+
+from pyspark.sql import DataFrame, SparkSession
+
+from settlekit.sources.tables import ensure_checkpoint_dir, new_run_dir
+
+_made: list[str] = []
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh shared folder that lives as long as this process."""
+    if not _made:
+        atexit.register(_remove_made)
+    _made.append(new_run_dir(spark, name))
+    return _made[-1]
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh shared folder and read it back."""
+    path = new_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release(df: DataFrame) -> None:
+    """Remove a staged table that nothing reads any more."""
+    for path in {f.rsplit("/", 1)[0] for f in df.inputFiles()}:
+        for made in [m for m in _made if path.endswith(m.split("://")[-1])]:
+            _remove(df.sparkSession, made)
+            _made.remove(made)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint, for small tables inside iterations."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def _remove_made() -> None:
+    spark = SparkSession.getActiveSession()
+    if spark is None or spark.sparkContext._jsc is None:
+        return
+    for path in _made:
+        _remove(spark, path)
