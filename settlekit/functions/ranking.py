@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlekit.sources.staging import stage
+
 # Distinct values ranked by one task; above this the values are range-split.
 VALUES_PER_TASK = 1_000_000
 
@@ -41,10 +42,10 @@ def global_rank(
     """Add ``out`` (bigint): SQL RANK() of ``col`` over all rows of ``df``.
 
     ``df`` is read twice (to size the value ranges and to attach the ranks),
-    so it is persisted; pass aggregated rows, not raw facts.
+    so it is staged; pass aggregated rows, not raw facts.
     """
     v = F.col(col)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = stage(df, "ranking")
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
     value_order = v.desc() if descending else v.asc()
     n_values = counts.count()

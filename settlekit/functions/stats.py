@@ -1,70 +1,19 @@
 """Exact medians that stay exact and distributed at any size.
 
-Spark's exact ``median`` keeps every distinct value of a group in one buffer,
-which a single task must hold for a global median. Up to ``EXACT_BUFFER_LIMIT``
-non-null values that is fine and takes one pass. Beyond it the middle is
-bracketed with ``percentile_approx`` (rank error at most n / accuracy), rows
-below and inside the bracket are counted, and the bracket is narrowed with
-further approximate quantiles over its own rows until it holds at most
-``SELECT_LIMIT`` values; the two middle order statistics are then picked from
-the bracket with a sort limited to it. Every step is an aggregate or a bounded
-top-k, so no task or driver ever holds the whole column.
+A first pass brackets the middle of every column with approximate quantiles, a
+second counts the rows below each bracket and the rows of each distinct value
+inside it. The two middle values follow from the running counts, so neither ties
+nor the number of rows change the plan, and no task ever holds a whole column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-EXACT_BUFFER_LIMIT = 2_000_000
-SELECT_LIMIT = 1_000_000
 ACCURACY = 100_000
 
 
-def _pick(df: DataFrame, col: str, lo, hi, offset: int, count: int) -> list[float]:
-    """The ``count`` values from position ``offset`` of the sorted values in [lo, hi]."""
-    c = F.col(col)
-    rows = (
-        df.where(c.isNotNull() & (c >= F.lit(lo)) & (c <= F.lit(hi)))
-        .select(c.alias("v"))
-        .orderBy("v")
-        .offset(offset)
-        .limit(count)
-        .collect()
-    )
-    return [r["v"] for r in rows]
-
-
-def _bracketed_median(df: DataFrame, col: str, n: int, select_limit: int,
-                      accuracy: int) -> float | None:
-    if n == 0:
-        return None
-    c = F.col(col)
-    k1, k2 = (n - 1) // 2, n // 2  # 0-based ranks of the two middle values
-    values = df.where(c.isNotNull()).select(c.alias("v"))
-    stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    lo, hi, below, inside = stats["lo"], stats["hi"], 0, n
-    while inside > select_limit:
-        sub = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        margin = 3.0 / accuracy
-        f1 = max(0.0, (k1 - below) / inside - margin)
-        f2 = min(1.0, (k2 - below) / inside + margin)
-        b = sub.agg(F.percentile_approx("v", [f1, f2], accuracy).alias("b")).first()["b"]
-        new_lo, new_hi = b[0], b[1]
-        cnt = values.agg(
-            F.count_if(F.col("v") < F.lit(new_lo)).alias("below"),
-            F.count_if((F.col("v") >= F.lit(new_lo)) & (F.col("v") <= F.lit(new_hi))).alias("inside"),
-        ).first()
-        nb, ni = cnt["below"], cnt["inside"]
-        if nb <= k1 and nb + ni > k2 and ni < inside:
-            lo, hi, below, inside = new_lo, new_hi, nb, ni
-        else:
-            # The sketch missed or could not narrow (heavy ties): sort what remains.
-            break
-    picked = _pick(values.withColumnRenamed("v", col), col, lo, hi, k1 - below, k2 - k1 + 1)
-    return (float(picked[0]) + float(picked[-1])) / 2.0
-
-
 def count_aggs(cols: list[str]) -> list:
     """Aggregates giving non-null (n_) and null (z_) counts; pass their result
     row to ``exact_medians`` to save a pass when combined with other checks."""
@@ -74,14 +23,8 @@ def count_aggs(cols: list[str]) -> list:
     ]
 
 
-def exact_medians(
-    df: DataFrame,
-    cols: list[str],
-    exact_buffer_limit: int = EXACT_BUFFER_LIMIT,
-    select_limit: int = SELECT_LIMIT,
-    accuracy: int = ACCURACY,
-    counts=None,
-) -> dict[str, tuple[int, float | None]]:
+def exact_medians(df: DataFrame, cols: list[str], accuracy: int = ACCURACY,
+                  counts=None) -> dict[str, tuple[int, float | None]]:
     """For each column: (null count, exact median as double or None).
 
     The median of an even number of values is the mean of the two middle ones.
@@ -91,15 +34,33 @@ def exact_medians(
     doubles = df.select([F.col(c).cast("double").alias(c) for c in cols])
     if counts is None:
         counts = doubles.agg(*count_aggs(cols)).first()
-    result: dict[str, tuple[int, float | None]] = {}
-    small = [c for c in cols if counts[f"n_{c}"] <= exact_buffer_limit]
-    if small:
-        med = doubles.agg(*[F.median(c).alias(c) for c in small]).first()
-        for c in small:
-            result[c] = (counts[f"z_{c}"], med[c])
-    for c in cols:
-        if c in result:
-            continue
-        n = counts[f"n_{c}"]
-        result[c] = (counts[f"z_{c}"], _bracketed_median(doubles, c, n, select_limit, accuracy))
-    return {c: result[c] for c in cols}
+    result = {c: (counts[f"z_{c}"], None) for c in cols}
+    left = [c for c in cols if counts[f"n_{c}"]]
+    margin = 3.0 / accuracy
+    while left:
+        found = _middles(doubles, left, counts, margin, accuracy)
+        for c, value in found.items():
+            result[c] = (counts[f"z_{c}"], value)
+        left = [c for c in left if c not in found]
+        margin *= 10  # the sketch missed the middle: bracket it more widely
+    return result
+
+
+def _middles(df: DataFrame, cols: list[str], counts, margin: float, accuracy: int) -> dict[str, float]:
+    """The medians of those columns whose bracket holds both middle values."""
+    ends = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
+    bracket = df.agg(*[F.percentile_approx(c, ends, accuracy).alias(c) for c in cols]).first()
+    cells = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(c).alias("v"), F.lit(bracket[c][0]).alias("lo"), F.lit(bracket[c][1]).alias("hi"))
+        for i, c in enumerate(cols)])
+    values = df.select(F.inline(cells)).where(F.col("v").isNotNull() & (F.col("v") <= F.col("hi")))
+    per_value = values.groupBy("i", F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("v")).agg(F.count("*").alias("n"))
+    # Rows here are the distinct values of narrow brackets, not the column's rows.
+    up_to = F.sum("n").over(Window.partitionBy("i").orderBy(F.col("v").asc_nulls_first()))
+    ranks = F.array(*[F.array(F.lit((counts[f"n_{c}"] - 1) // 2), F.lit(counts[f"n_{c}"] // 2)) for c in cols])[F.col("i")]
+    placed = per_value.withColumn("end", up_to).withColumn("ranks", ranks)
+    hits = placed.select("i", "v", F.size(F.filter("ranks", lambda r: (r < F.col("end")) & (r >= F.col("end") - F.col("n")))).alias("times"))
+    middle: dict[int, list[float]] = {}
+    for row in hits.where((F.col("times") > 0) & F.col("v").isNotNull()).collect():
+        middle.setdefault(row["i"], []).extend([row["v"]] * row["times"])
+    return {cols[i]: sum(v) / 2.0 for i, v in middle.items() if len(v) == 2}

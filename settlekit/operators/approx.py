@@ -18,16 +18,25 @@ from settlekit.schemas import NUMERIC_COLUMNS
 # Relative standard deviation of the distinct-count sketch (0.5%: errors well
 # inside 5%, and linear counting keeps small counts exact in practice).
 DISTINCT_RSD = 0.005
+# Estimates below this are replaced by exact counts.
+EXACT_BELOW = 120
 # percentile_approx accuracy: rank error at most 1 / ACCURACY of the group.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_active_counterparties(clean: DataFrame) -> DataFrame:
-    """Estimated distinct counterparties per (region, year_month)."""
-    return clean.groupBy("region", "year_month").agg(
-        F.approx_count_distinct("counterparty_id", DISTINCT_RSD).cast("double")
-        .alias("approx_active_counterparties")
-    )
+    """Estimated distinct counterparties per (region, year_month), exact below 100.
+
+    Groups whose estimate is small are counted exactly; their distinct ids are few.
+    """
+    keys = ["region", "year_month"]
+    estimates = clean.groupBy(*keys).agg(F.approx_count_distinct("counterparty_id", DISTINCT_RSD).alias("estimate"))
+    few = estimates.where(F.col("estimate") < EXACT_BELOW).select(*[F.col(k).alias(f"of_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
+    exact = clean.join(few, same, "left_semi").groupBy(*[F.col(k).alias(f"of_{k}") for k in keys]).agg(
+        F.count_distinct("counterparty_id").alias("exact"))
+    return estimates.join(exact, same, "left").select(
+        *keys, F.coalesce("exact", "estimate").cast("double").alias("approx_active_counterparties"))
 
 
 def approx_processing_time_quantiles(trades: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from settlekit.functions.joins import MAX_BROADCAST_BYTES, estimated_bytes, size
 from settlekit.functions.numeric import count_if, rint_places
 from settlekit.functions.stats import count_aggs, exact_medians
 from settlekit.schemas import NUMERIC_COLUMNS, TRADES
+from settlekit.sources.staging import stage
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def first_deliveries(df: DataFrame, arrival_col: str = "loaded_at") -> DataFrame
 
 # Repeated ids broadcast to split unique rows from repeated ones; above this the
 # first-delivery pick runs over all rows instead.
-MAX_BROADCAST_IDS = 5_000_000
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def dedupe_trades(df: DataFrame, arrival_col: str = "loaded_at",
@@ -98,9 +98,8 @@ def dedupe_trades(df: DataFrame, arrival_col: str = "loaded_at",
         rep = repeated
     else:
         # Too big to bound by estimate: count the repeated ids before broadcasting them.
-        repeated = repeated.persist(StorageLevel.MEMORY_AND_DISK)
+        repeated = stage(repeated, "repeated-ids")
         if repeated.limit(max_broadcast_ids + 1).count() > max_broadcast_ids:
-            repeated.unpersist()
             return first_deliveries(df, arrival_col)
         rep = F.broadcast(repeated)
     once = df.where(tid.isNotNull()).join(rep, "transaction_id", "left_anti")
@@ -221,6 +220,7 @@ def add_enrichment(df: DataFrame) -> DataFrame:
 class CleaningStats:
     medians: dict[str, tuple[int, float | None]]
     rows_out: int | None = None
+    rows_in: int | None = None
 
     @property
     def missing_numeric_cells(self) -> int:
@@ -228,7 +228,9 @@ class CleaningStats:
 
     def summary(self) -> str:
         fills = ", ".join(f"{c} {z} with {m}" for c, (z, m) in self.medians.items() if z)
-        return (f"Cleaning: {self.rows_out} rows out; filled {self.missing_numeric_cells} missing "
+        came = "" if self.rows_in is None else (
+            f"{self.rows_in} rows in, removed {self.rows_in - self.rows_out} duplicate rows, ")
+        return (f"Cleaning: {came}{self.rows_out} rows out; filled {self.missing_numeric_cells} missing "
                 f"numeric cells with exact medians ({fills or 'none'})")
 
 
@@ -242,7 +244,7 @@ def clean_trades(trades: DataFrame, cal: DataFrame, rates: DataFrame,
     """Cleaned trades (26 columns) and the fill statistics.
 
     Runs the currency gate and the median jobs eagerly; the returned DataFrame
-    is lazy. Pass ``kept`` (e.g. a persisted ``kept_trades``) to reuse it.
+    is lazy. Pass ``kept`` (e.g. a staged ``kept_trades``) to reuse it.
     """
     kept = kept if kept is not None else kept_trades(trades, cal)
     counts = gate_and_count(kept, rates)

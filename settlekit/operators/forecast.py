@@ -91,14 +91,15 @@ def _forecast_group(horizon: int, season: int, level: float):
         last = pdf.iloc[-1]
         month_end = pd.Period(last["year_month"], "M").end_time.normalize()
         last_weekday = month_end - pd.Timedelta(days=max(0, month_end.weekday() - 4))
-        if len(pdf) > 1 and pd.Timestamp(last["last_day"]) < last_weekday:
-            pdf = pdf.iloc[:-1]
+        partial = len(pdf) > 1 and pd.Timestamp(last["last_day"]) < last_weekday
         months = _month_range(pdf["year_month"].iloc[0], pdf["year_month"].iloc[-1])
         series = pdf.set_index("year_month")["value"].reindex(months)
         series = series.ffill() if metric == "failure_rate" else series.fillna(0.0)
         y = series.to_numpy(dtype=float)
         lo_b, hi_b = METRIC_BOUNDS.get(metric, (None, None))
         rows = [(metric, m, float(v), None, None, False) for m, v in zip(months, y)]
+        if partial:  # an actual like the others, but no basis for the fit
+            months, y = months[:-1], y[:-1]
         if len(y) >= 2:
             future = pd.period_range(months[-1], periods=horizon + 1, freq="M")[1:]
             for p, (point, width) in zip(future, fit_forecast(y, horizon, season, level)):

@@ -90,6 +90,14 @@ def latest_months(monthly: DataFrame, n: int = 3) -> DataFrame:
 DIGEST_COLUMNS = ["grain", "region", "year_month"] + TOTAL_COLUMNS + ["active_counterparties"] + RATE_COLUMNS
 
 
+DIGEST_SCHEMA = (
+    "grain string, region string, year_month string, transaction_count bigint, total_trade_value_usd "
+    "double, total_revenue_usd double, total_operational_cost_usd double, profit_usd double, "
+    "avg_processing_time double, avg_settlement_delay_days double, active_counterparties bigint, "
+    "failure_rate_pct double, sla_adherence_pct double"
+)
+
+
 def performance_digest(region: DataFrame, monthly: DataFrame, n_months: int = 3) -> DataFrame:
     """Regional rows tagged 'region_total', then the latest months tagged
     'last_3_months'; a union by name with missing columns NULL."""

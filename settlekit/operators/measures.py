@@ -94,29 +94,33 @@ def kpi_measures(daily: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
-def _monthly_revenue(daily: DataFrame) -> DataFrame:
-    return daily.groupBy(month_of().alias("year_month")).agg(total_revenue().alias("total_revenue"))
+def _monthly_revenue(daily: DataFrame, by: list[str]) -> DataFrame:
+    return daily.groupBy(*by, month_of().alias("year_month")).agg(total_revenue().alias("total_revenue"))
 
 
-def revenue_mom(daily: DataFrame) -> DataFrame:
-    """Month-over-month revenue change against the preceding calendar month.
+def revenue_mom(daily: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Month-over-month revenue change against the preceding calendar month, per ``by``.
 
     A self-join on the month start, so a missing month gives NULL instead of
     comparing with an older one; computed before any date filter.
     """
-    m = _monthly_revenue(daily).withColumn("__start", F.to_date(F.concat("year_month", F.lit("-01"))))
-    prev = m.select(F.add_months("__start", 1).alias("__start"), F.col("total_revenue").alias("__prev"))
-    return m.join(prev, "__start", "left").select(
-        "year_month", "total_revenue",
+    by = by or []
+    m = _monthly_revenue(daily, by).withColumn("__start", F.to_date(F.concat("year_month", F.lit("-01"))))
+    prev = m.select(*by, F.add_months("__start", 1).alias("__start"), F.col("total_revenue").alias("__prev"))
+    return m.join(prev, [*by, "__start"], "left").select(
+        *by, "year_month", "total_revenue",
         safe_div(F.col("total_revenue") - F.col("__prev"), F.col("__prev")).alias("revenue_mom"),
     )
 
 
-def revenue_ytd(daily: DataFrame) -> DataFrame:
-    """Running revenue by month, restarting each January (one row per month)."""
-    m = _monthly_revenue(daily).withColumn("__year", F.substring("year_month", 1, 4))
-    w = Window.partitionBy("__year").orderBy("year_month").rowsBetween(Window.unboundedPreceding, 0)
-    return m.select("year_month", "total_revenue", F.sum("total_revenue").over(w).alias("revenue_ytd"))
+def revenue_ytd(daily: DataFrame, by: list[str] | None = None, grain: str = "year_month") -> DataFrame:
+    """Running revenue per ``by``, restarting each January: one row per month, or
+    per day with ``grain="trade_date"``."""
+    by = by or []
+    m = _monthly_revenue(daily, by) if grain == "year_month" else daily.groupBy(*by, grain).agg(total_revenue().alias("total_revenue"))
+    m = m.withColumn("__year", F.substring(F.col(grain).cast("string"), 1, 4))
+    w = Window.partitionBy(*by, "__year").orderBy(grain).rowsBetween(Window.unboundedPreceding, 0)
+    return m.select(*by, grain, "total_revenue", F.sum("total_revenue").over(w).alias("revenue_ytd"))
 
 
 def counterparty_revenue_share(ranking: DataFrame, regions: list[str] | None = None,

@@ -1,13 +1,14 @@
 """Named, read-only access to warehouse tables, KPI tables and analytic views.
 
 Names are session temporary views over DataFrames: ad-hoc ``SELECT``s plan
-through Catalyst like any query, and a view over a DataFrame cannot be the
-target of an INSERT, so nothing can be written through these names.
+through Catalyst like any query. Each view is a projection, which Spark refuses as
+the target of an INSERT, so nothing can be written through these names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlekit.operators import clean as C
 from settlekit.operators import kpi as K
@@ -55,7 +56,7 @@ def analytics_relations(tables: dict[str, DataFrame], clean: DataFrame) -> dict[
 def register_views(spark: SparkSession, relations: dict[str, tuple[str, DataFrame]]) -> DataFrame:
     """Register each relation as a temporary view; return (name, kind) rows."""
     for name, (_, df) in relations.items():
-        df.createOrReplaceTempView(name)
+        df.select(*[F.col(c).alias(c) for c in df.columns]).createOrReplaceTempView(name)
     return spark.createDataFrame([(n, k) for n, (k, _) in relations.items()], "name string, kind string")
 
 

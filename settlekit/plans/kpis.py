@@ -6,28 +6,26 @@ per table (``trades.parquet``, ``trade_calendar.parquet``, ...).
 
 from __future__ import annotations
 
-import logging
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.operators import clean as C
 from settlekit.operators import kpi as K
+from settlekit.sources.staging import stage
 from settlekit.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned trades. The kept rows (calendar-dated first deliveries) are
-    persisted so the currency gate, the median passes and the final plan share
-    one dedupe; lost blocks are recomputed from the scan."""
+    """Cleaned trades; prints rows in, duplicates removed, cells filled and rows out.
+
+    The kept rows (calendar-dated first deliveries) are staged, so that the currency
+    gate, the median passes and the final plan share one dedupe."""
     trades = read_table(spark, data_dir, "trades")
     cal = read_table(spark, data_dir, "trade_calendar")
     rates = read_table(spark, data_dir, "fx_rates")
-    kept = C.kept_trades(trades, cal).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = stage(C.kept_trades(trades, cal), "kept-trades")
     out, stats = C.clean_trades(trades, cal, rates, kept=kept)
-    log.info(stats.summary())
+    stats.rows_in = C.on_calendar(trades, cal).count()
+    print(stats.summary())
     return out
 
 

@@ -147,7 +147,8 @@ def merge_new_rows(spark: SparkSession, rows: DataFrame, cal: DataFrame, rates:
     the daily KPI groups they touch; returns the new or changed daily rows.
 
     Re-running with the same ``tag`` after an interruption does not add the
-    rows twice. The first merge under ``root`` publishes the whole table.
+    rows twice. Groups of rows that an interrupted run kept but did not publish
+    are recomputed as well. The first merge under ``root`` publishes the whole table.
     """
     if not kept_tag_committed(spark, root, tag):
         append_kept(spark, root, rows, cal, rates, tag)
@@ -155,4 +156,6 @@ def merge_new_rows(spark: SparkSession, rows: DataFrame, cal: DataFrame, rates:
     meta = {"load_tag": tag, **(meta or {})}
     if sinks.latest_commit(spark, root, TABLE) is None:
         return publish_full_from_kept(spark, kept.drop(TAG, "year_month"), rates, root, cutoff, meta)
-    return upsert_touched_groups(spark, kept, F.col(TAG) == F.lit(tag), rates, root, cutoff, meta)
+    published = [c["load_tag"] for c in sinks.commits(spark, root) if TABLE in c["tables"] and "load_tag" in c]
+    waiting = (F.col(TAG) == F.lit(tag)) | ~F.col(TAG).isin(published)
+    return upsert_touched_groups(spark, kept, waiting, rates, root, cutoff, meta)

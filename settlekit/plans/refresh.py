@@ -14,7 +14,6 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from settlekit.operators import views as V
 from settlekit.plans import merge
 from settlekit.sources import feed
 from settlekit.sources import sinks
+from settlekit.sources.staging import stage
 from settlekit.sources import warehouse as W
 from settlekit.sources.tables import new_run_dir, read_table, shared_dir
 from settlekit.schemas import TRADES
@@ -44,6 +44,7 @@ class RefreshResult:
     row_counts: dict[str, int]
     duplicates_removed: int
     missing_numeric_cells: int
+    clean: DataFrame
 
 
 def refresh_kpis_to(spark: SparkSession, trades: DataFrame, cal: DataFrame, rates: DataFrame,
@@ -55,18 +56,10 @@ def refresh_kpis_to(spark: SparkSession, trades: DataFrame, cal: DataFrame, rate
     """
     run_id = sinks.new_run_id()
     dated = C.on_calendar(trades, cal)
-    kept = C.dedupe_trades(dated, ids_bound=trades).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean, stats = C.clean_trades(trades, cal, rates, kept=kept)
-        staged_path = f"{root}/_staging/clean/v={run_id}"
-        # The input count is independent of the staging write: run them together.
-        rows_in, _ = sinks.run_concurrently([
-            dated.count,
-            lambda: clean.write.mode("errorifexists").parquet(staged_path),
-        ])
-    finally:
-        kept.unpersist()
-    staged = spark.read.parquet(staged_path)
+    kept = stage(C.dedupe_trades(dated, ids_bound=trades), "kept-trades")
+    clean, stats = C.clean_trades(trades, cal, rates, kept=kept)
+    # The input count is independent of the staging write: run them together.
+    rows_in, staged = sinks.run_concurrently([dated.count, lambda: stage(clean, "clean-trades")])
     rows_out = stats.rows_out
     tables = {
         "daily_kpi": K.daily_kpi(staged),
@@ -80,13 +73,19 @@ def refresh_kpis_to(spark: SparkSession, trades: DataFrame, cal: DataFrame, rate
           f"filled {meta['missing_numeric_cells']} numeric cells, {rows_out} rows out")
     for t in KPI_TABLES:
         print(f"{t}: {counts[t]} rows written")
-    return RefreshResult(run_id, root, counts, meta["duplicates_removed"], meta["missing_numeric_cells"])
+    return RefreshResult(run_id, root, counts, meta["duplicates_removed"],
+                         meta["missing_numeric_cells"], staged)
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
+def _root(spark: SparkSession, setting: str, job: str) -> str:
+    """The folder a job keeps its tables in from run to run, or a fresh one if ``setting`` is unset."""
+    return spark.conf.get(setting, None) or new_run_dir(spark, job)
+
+
 def _report(spark: SparkSession, counts: dict[str, int], key: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), f"{key} string, row_count bigint")
 
@@ -116,11 +115,7 @@ def daily_refresh_with_digest(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame(rows, digest.schema)
     except Exception:
         log.exception("Performance digest failed; the refresh itself succeeded")
-        empty_schema = K.performance_digest(
-            sinks.read_published(spark, root, "region_kpi").limit(0),
-            sinks.read_published(spark, root, "monthly_kpi").limit(0),
-        ).schema
-        return spark.createDataFrame([], empty_schema)
+        return spark.createDataFrame([], K.DIGEST_SCHEMA)
 
 
 def dashboard_datasets(daily: DataFrame, region: DataFrame, clean: DataFrame, deduped: DataFrame,
@@ -154,17 +149,12 @@ def dashboard_datasets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                                             "counterparties", "employees")
     root = kpi_root(spark)
     result = refresh_kpis_to(spark, trades, cal, rates, root)
-    daily = sinks.read_published(spark, root, "daily_kpi")
-    region = sinks.read_published(spark, root, "region_kpi")
-    clean = spark.read.parquet(f"{root}/_staging/clean/v={result.run_id}")
-    deduped = C.dedupe_trades(trades).persist(StorageLevel.MEMORY_AND_DISK)
-    deduped.count()  # fill the cache once before the datasets are written concurrently
-    try:
-        datasets = dashboard_datasets(daily, region, clean, deduped, cal, cps, emps)
-        droot = f"{root}/dashboards"
-        sinks.publish_tables(spark, datasets, droot, result.run_id)
-    finally:
-        deduped.unpersist()
+    # This run's own tables, whatever another run publishes meanwhile.
+    daily, region = (spark.read.parquet(f"{root}/{t}/v={result.run_id}") for t in ("daily_kpi", "region_kpi"))
+    deduped = stage(C.dedupe_trades(trades), "deduped-trades")
+    datasets = dashboard_datasets(daily, region, result.clean, deduped, cal, cps, emps)
+    droot = f"{root}/dashboards"
+    sinks.publish_tables(spark, datasets, droot, result.run_id)
     counts = sinks.published_counts(spark, droot, list(datasets))
     return _report(spark, counts, "dataset")
 
@@ -176,7 +166,7 @@ def incremental_kpi_merge_to(spark: SparkSession, trades: DataFrame, cal: DataFr
 
     When ``root`` holds no state yet, the state before is built from trades
     loaded before ``cutoff`` (kept rows and the daily table over them). A run
-    then reads only rows loaded after the recorded cutoff, adds their new first
+    then reads only rows loaded at or after the recorded cutoff, adds their new first
     deliveries to the kept state and recomputes just the groups they touch (or
     whose filled cells moved with the medians). The new cutoff is recorded.
     """
@@ -187,7 +177,7 @@ def incremental_kpi_merge_to(spark: SparkSession, trades: DataFrame, cal: DataFr
         new_rows = trades.where(F.col("loaded_at") >= F.lit(cutoff))
     else:
         since = dt.datetime.fromisoformat(commit["cutoff"]) if commit.get("cutoff") else cutoff
-        new_rows = trades.where(F.col("loaded_at") > F.lit(since))
+        new_rows = trades.where(F.col("loaded_at") >= F.lit(since))
     latest = merge.latest_load(new_rows)
     return merge.merge_new_rows(spark, new_rows, cal, rates, root, sinks.new_run_id(), latest)
 
@@ -197,7 +187,7 @@ DEFAULT_CUTOFF = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
 def incremental_kpi_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     trades, cal, rates = _tables(spark, data_dir, "trades", "trade_calendar", "fx_rates")
-    return incremental_kpi_merge_to(spark, trades, cal, rates, new_run_dir(spark, "incremental"), cutoff)
+    return incremental_kpi_merge_to(spark, trades, cal, rates, _root(spark, "settlekit.merge.root", "incremental"), cutoff)
 
 
 def load_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +205,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, cal, cps, emps = _tables(spark, data_dir, "trade_feed_lines", "trade_calendar",
                                     "counterparties", "employees")
-    return W.load_warehouse(spark, lines, cal, cps, emps, new_run_dir(spark, "warehouse")).report
+    return W.load_warehouse(spark, lines, cal, cps, emps, _root(spark, "settlekit.warehouse.root", "warehouse")).report
 
 
 def export_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:

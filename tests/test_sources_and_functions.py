@@ -132,7 +132,7 @@ def test_bracketed_median_matches_brute_force(spark, n):
     values = [round(rnd.lognormvariate(3, 1), 2) if rnd.random() > 0.1 else None for _ in range(n)]
     values += [50.0] * (n // 3)  # a heavy tie near the middle
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = exact_medians(df, ["x"], exact_buffer_limit=0, select_limit=10, accuracy=50)["x"]
+    got = exact_medians(df, ["x"], accuracy=50)["x"]
     present = [v for v in values if v is not None]
     assert got[0] == len(values) - len(present)
     assert got[1] == pytest.approx(statistics.median(present))
