@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.llm.staging import checkpoint
+from settlekit.sources.staging import stage
+
+
+def _kept(df: DataFrame) -> DataFrame:
+    return stage(df, "components")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -15,20 +19,20 @@ def connected(links: DataFrame) -> DataFrame:
     first in a random order drawn anew for the round, and keeps the links between the
     nodes mapped to. Links shrink by a constant share a round whatever their shape.
     """
-    edges = checkpoint(links.where("a is not null and b is not null and a <> b").select("a", "b").distinct())
-    labels = checkpoint(edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node")))
+    edges = _kept(links.where("a is not null and b is not null and a <> b").select("a", "b").distinct())
+    labels = _kept(edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node")))
     seed = 0
     while not edges.isEmpty():
         order = lambda c: F.struct(F.xxhash64(c, F.lit(seed)).alias("h"), F.col(c).alias("to"))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         step = both.groupBy(F.col("a").alias("at")).agg(F.min(order("b")).alias("other"))
-        step = checkpoint(step.select("at", F.least("other", order("at"))["to"].alias("to")))
-        labels = checkpoint(labels.join(step, F.col("label") == F.col("at"), "left").select(
+        step = _kept(step.select("at", F.least("other", order("at"))["to"].alias("to")))
+        labels = _kept(labels.join(step, F.col("label") == F.col("at"), "left").select(
             "node", F.coalesce("to", "label").alias("label")))
         left = step.select(F.col("at").alias("a"), F.col("to").alias("c"))
         right = step.select(F.col("at").alias("b"), F.col("to").alias("d"))
-        edges = checkpoint(edges.join(left, "a").join(right, "b").where("c <> d").select(
+        edges = _kept(edges.join(left, "a").join(right, "b").where("c <> d").select(
             F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b")).distinct())
         seed += 1
     first = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return checkpoint(labels.join(first, "label").select("node", "component"))
+    return _kept(labels.join(first, "label").select("node", "component"))

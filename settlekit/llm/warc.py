@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.llm.staging import new_folder, stage
+from settlekit.sources.staging import new_folder, stage
 
 MIN_REVISIT_BYTES = 1000
 RANGE_ROWS = 2_000
