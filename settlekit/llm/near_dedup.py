@@ -48,6 +48,11 @@ def _sets(docs: DataFrame, size: int, kept: int | None, kind: str) -> DataFrame:
     return docs.mapInArrow(run, f"id {kind}, n long, f1 long, f2 long, hashes array<long>")
 
 
+def _few(ids: DataFrame) -> DataFrame:
+    """``ids`` to join with wide rows: broadcast while they are few enough to be small."""
+    return F.broadcast(ids) if ids.count() <= SMALL_ROWS else ids
+
+
 def _families(nodes: DataFrame) -> DataFrame:
     """(node, component): documents that may be linked, directly or through others."""
     # Neighbouring retained values; a set with one value is its own key.
@@ -61,8 +66,11 @@ def _families(nodes: DataFrame) -> DataFrame:
     hubs = stage(weighed.groupBy("key").agg(
         F.max(F.struct("weight", "node"))["node"].alias("hub"),
         F.min(F.struct(F.xxhash64("node", "key").alias("h"), "node"))["node"].alias("other")), "near-dedup")
-    proposed = members.join(hubs, "key").select("node", F.explode(F.array("hub", "other")).alias("to")).where("node <> to").select(
-        F.least("node", "to").alias("a"), F.greatest("node", "to").alias("b")).distinct()
+    proposed = stage(members.join(hubs, "key").select("node", F.explode(F.array("hub", "other")).alias("to")).where("node <> to").select(
+        F.least("node", "to").alias("a"), F.greatest("node", "to").alias("b")).distinct(), "near-dedup")
+    # Only the sketches of documents in a proposal are shuffled.
+    ends = stage(proposed.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-dedup")
+    nodes = nodes.join(_few(ends), "node", "left_semi")
     left = nodes.select(F.col("node").alias("a"), F.col("hashes").alias("sa"))
     right = nodes.select(F.col("node").alias("b"), F.col("hashes").alias("sb"))
     near = f"""size(array_intersect(slice(array_sort(array_union(sa, sb)), 1, {SKETCH}), array_intersect(sa, sb)))
@@ -94,8 +102,7 @@ def linked_pairs(sets: list[np.ndarray], first: np.ndarray, percent: int) -> np.
 
 def _links(docs: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) on full sets that connect the same documents as all true links do."""
-    if families.count() <= SMALL_ROWS:
-        families = F.broadcast(families)
+    families = _few(families)
     texts = docs.join(families, docs["id"] == F.col("node")).select("node", "text")
     full = _sets(texts, size, None, "long").select(F.col("id").alias("node"), "hashes")
     grown = families.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
@@ -135,9 +142,10 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     with_words = sketched.where("n > 0 and id is not null")
     repeated = stage(with_words.groupBy("f1", "f2", "n").agg(F.min("id").alias("node"), F.count("*").alias("rows"))
                      .where("rows > 1").drop("rows"), "near-dedup")
-    classes = stage(with_words.join(repeated, ["f1", "f2", "n"], "left").select(
-        "id", F.coalesce("node", "id").alias("node"), "hashes"), "near-dedup")
-    nodes = classes.where("id = node").select("node", "hashes")
+    classes = stage(with_words.select("id", "f1", "f2", "n").join(repeated, ["f1", "f2", "n"], "left").select(
+        "id", F.coalesce("node", "id").alias("node")), "near-dedup")
+    copies = _few(classes.where("id <> node").select("id"))
+    nodes = with_words.join(copies, "id", "left_anti").select(F.col("id").alias("node"), "hashes")
     links = _links(rows, _families(nodes), shingle_words, percent)
     groups = connected(links)
     # Copies follow their node; only nodes take part in the search for components.
@@ -155,6 +163,5 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Only ids that go are joined; rows without an id stay.
     """
     gone = stage(group_near_copies(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("_gone")).distinct(), "near-dedup")
-    if gone.count() <= SMALL_ROWS:
-        gone = F.broadcast(gone)
+    gone = _few(gone)
     return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti")
