@@ -35,35 +35,57 @@ class UnknownCurrencyError(ValueError):
     """Raised when trades carry a currency that has no USD rate."""
 
 
-def first_delivery_order(df: DataFrame, arrival_col: str = "loaded_at") -> list[Column]:
-    """Sort keys of the winning delivery: earliest arrival, then the other trade
-    columns in table order, ascending with nulls last."""
-    rest = [f.name for f in TRADES.fields if f.name not in ("transaction_id", arrival_col)]
-    keys = [F.col(arrival_col).asc_nulls_last()] if arrival_col in df.columns else []
-    return keys + [F.col(c).asc_nulls_last() for c in rest if c in df.columns]
-
-
 def first_by(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
     """Per ``key``, the row that is smallest by ``order_cols`` (ascending, nulls
     last), all columns kept.
 
-    A ``min`` over a struct of the ordering keys and the row: the aggregate is
-    combined map-side, so any number of copies of one key shrink to one row per
-    input partition before the shuffle and no task receives a hot key's rows.
+    A ``min`` over a struct of the ordering keys followed by the other columns: the
+    aggregate is combined map-side, so any number of copies of one key shrink to one row
+    per input partition before the shuffle and no task receives a hot key's rows.
     """
-    order = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"k{i}")
-                       for i, c in enumerate(order_cols)])
-    row = F.struct(*[F.col(c) for c in df.columns])
-    picked = df.groupBy(key).agg(F.min(F.struct(order.alias("o"), row.alias("r"))).alias("__m"))
-    return picked.select(*[F.col("__m.r").getField(c).alias(c) for c in df.columns])
+    picked = df.groupBy(key).agg(F.min(ordered_row(df, key, order_cols)).alias("__row"))
+    return picked.select(*[F.col(c) if c == key else F.col("__row").getField(c)["v"].alias(c) for c in df.columns])
+
+
+def ordered_row(df: DataFrame, key: str, order_cols: list[str]) -> Column:
+    """The row without ``key`` as a struct that sorts by ``order_cols``, nulls last; each
+    column is a field of its own name that holds its value as ``v``."""
+    rest = [c for c in df.columns if c != key and c not in order_cols]
+    return F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c) for c in order_cols + rest])
+
+
+def delivery_order(df: DataFrame, arrival_col: str = "loaded_at") -> list[str]:
+    """Columns that order the deliveries of one trade: arrival, then the others in table order."""
+    rest = [f.name for f in TRADES.fields if f.name not in ("transaction_id", arrival_col)]
+    return [c for c in [arrival_col, *rest] if c in df.columns]
 
 
 def first_deliveries(df: DataFrame, arrival_col: str = "loaded_at") -> DataFrame:
     """Per transaction_id, the first delivery: earliest arrival, then the other
     trade columns in table order, ascending with nulls last."""
-    rest = [f.name for f in TRADES.fields if f.name not in ("transaction_id", arrival_col)]
-    cols = ([arrival_col] if arrival_col in df.columns else []) + [c for c in rest if c in df.columns]
-    return first_by(df, "transaction_id", cols)
+    return first_by(df, "transaction_id", delivery_order(df, arrival_col))
+
+
+def trade_restatements(trades: DataFrame) -> DataFrame:
+    """Trades whose last delivery differs from the first, the one the KPIs use, in more
+    than its arrival time: what changed, and by how much in revenue."""
+    row = ordered_row(trades, "transaction_id", delivery_order(trades))
+    ends = trades.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.min(row).alias("first"), F.max(row).alias("last")).where("deliveries > 1")
+
+    def of(end: str, column: str) -> Column:
+        return F.col(end).getField(column)["v"]
+
+    names = [f.name for f in TRADES.fields if f.name not in ("transaction_id", "loaded_at")]
+    changed = F.concat_ws(",", *[F.when(~of("first", c).eqNullSafe(of("last", c)), F.lit(c)) for c in names])
+    return ends.select(
+        "transaction_id", "deliveries", changed.alias("changed_columns"),
+        of("first", "status").alias("first_status"), of("last", "status").alias("last_status"),
+        of("first", "revenue").alias("first_revenue"), of("last", "revenue").alias("last_revenue"),
+        F.when(of("first", "currency") == of("last", "currency"), of("last", "revenue") - of("first", "revenue"))
+        .cast("decimal(19,2)").alias("revenue_change"),
+        of("last", "loaded_at").alias("restated_at"),
+    ).where("changed_columns != ''")
 
 
 # Repeated ids broadcast to split unique rows from repeated ones; above this the
@@ -368,3 +390,18 @@ SELECT currency, count(*)::BIGINT AS trade_count FROM trades
 WHERE currency IS NULL OR currency NOT IN (SELECT currency FROM fx_rates)
 GROUP BY currency
 """
+
+_DELIVERED = [f.name for f in TRADES.fields if f.name not in ("transaction_id", "loaded_at")]
+TRADE_RESTATEMENTS_SQL = f"""
+WITH o AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_ORDER}) AS rn,
+         count(*) OVER (PARTITION BY transaction_id) AS n FROM trades
+)
+SELECT * FROM (
+  SELECT a.transaction_id, a.n AS deliveries,
+         concat_ws(',', {", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _DELIVERED)}) AS changed_columns,
+         a.status AS first_status, b.status AS last_status, a.revenue AS first_revenue, b.revenue AS last_revenue,
+         CASE WHEN a.currency = b.currency THEN b.revenue - a.revenue END AS revenue_change, b.loaded_at AS restated_at
+  FROM o a JOIN o b ON a.transaction_id = b.transaction_id AND a.rn = 1 AND b.rn = b.n
+) WHERE changed_columns != ''
+"""

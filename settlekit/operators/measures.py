@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit.functions.joins import scalar
-from settlekit.functions.numeric import safe_div, sql_money_sum, sum_money
+from settlekit.functions.numeric import cents, safe_div, sql_money_sum, sum_money
 from settlekit.operators.kpi import DAILY_KPI_SQL
 
 N = "transaction_count"
@@ -123,6 +123,30 @@ def revenue_ytd(daily: DataFrame, by: list[str] | None = None, grain: str = "yea
     return m.select(*by, grain, "total_revenue", F.sum("total_revenue").over(w).alias("revenue_ytd"))
 
 
+def revenue_growth_by_region(daily: DataFrame) -> DataFrame:
+    """Per region, by day and by month: revenue, year to date, and for months the change on
+    the calendar month before and on the same month a year earlier.
+
+    A change is NULL where that month has no rows or a zero total. Totals are kept in whole
+    cents, so a month's year to date equals that of its last day.
+    """
+    days = daily.groupBy("region", F.col("trade_date").alias("period_start")).agg(F.sum(cents("total_revenue_usd")).alias("total"))
+    months = days.groupBy("region", F.trunc("period_start", "month").alias("period_start")).agg(F.sum("total").alias("total"))
+    rows = days.withColumn("grain", F.lit("day")).unionByName(months.withColumn("grain", F.lit("month")))
+    rows = rows.withColumn("year", F.year("period_start")).withColumn("month", F.col("year") * 12 + F.month("period_start"))
+    to_date = Window.partitionBy("grain", "region", "year").orderBy("period_start").rowsBetween(Window.unboundedPreceding, 0)
+
+    def change(months_back: int) -> Column:
+        then = Window.partitionBy("grain", "region").orderBy("month").rangeBetween(-months_back, -months_back)
+        before = F.first("total").over(then).cast("double")
+        return F.when(F.col("grain") == "month", safe_div(F.col("total").cast("double") - before, before))
+
+    return rows.select(
+        "grain", "region", "period_start", (F.col("total").cast("double") / 100.0).alias("total_revenue"),
+        (F.sum("total").over(to_date).cast("double") / 100.0).alias("revenue_ytd"),
+        change(1).alias("revenue_mom"), change(12).alias("revenue_yoy"))
+
+
 def counterparty_revenue_share(ranking: DataFrame, regions: list[str] | None = None,
                                risk_ratings: list[str] | None = None) -> DataFrame:
     """Each counterparty's share of all counterparties' revenue.
@@ -198,3 +222,17 @@ SELECT year_month, total_revenue,
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS revenue_ytd
 FROM m
 """
+
+REVENUE_GROWTH_BY_REGION_SQL = f"""
+WITH d AS (SELECT region, trade_date AS day, round_even(total_revenue_usd * 100, 0)::BIGINT AS c FROM ({DAILY_KPI_SQL})),
+p AS (
+  SELECT 'day' AS grain, region, day AS period_start, sum(c) AS c FROM d GROUP BY ALL
+  UNION ALL SELECT 'month', region, date_trunc('month', day)::DATE, sum(c) FROM d GROUP BY ALL
+)
+SELECT p.grain, p.region, p.period_start, p.c::DOUBLE / 100 AS total_revenue,
+       (sum(p.c) OVER (PARTITION BY p.grain, p.region, year(p.period_start) ORDER BY p.period_start))::DOUBLE / 100 AS revenue_ytd,
+       (p.c - m.c)::DOUBLE / NULLIF(m.c, 0) AS revenue_mom, (p.c - y.c)::DOUBLE / NULLIF(y.c, 0) AS revenue_yoy
+FROM p
+LEFT JOIN p m ON p.grain = 'month' AND m.grain = 'month' AND m.region = p.region AND m.period_start = p.period_start - INTERVAL 1 MONTH
+LEFT JOIN p y ON p.grain = 'month' AND y.grain = 'month' AND y.region = p.region AND y.period_start = p.period_start - INTERVAL 1 YEAR
+"""

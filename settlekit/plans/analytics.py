@@ -7,6 +7,8 @@ small aggregate first to fix a default date or rank bound).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.operators import approx as A
@@ -15,13 +17,15 @@ from settlekit.operators import dashboards as D
 from settlekit.operators import forecast as FC
 from settlekit.operators import kpi as K
 from settlekit.operators import measures as M
+from settlekit.operators import prediction as PR
 from settlekit.operators import profile as P
 from settlekit.operators import quality as Q
 from settlekit.operators import questions as N
+from settlekit.operators import risk as RK
 from settlekit.operators import rules as R
 from settlekit.operators import views as V
 from settlekit.plans.kpis import cleaned
-from settlekit.sources.tables import read_table
+from settlekit.sources.tables import ensure_checkpoint_dir, read_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -298,3 +302,27 @@ def approx_processing_time_quantiles(spark, data_dir):
 
 def approx_impute_medians(spark, data_dir):
     return A.approx_impute_medians(_deduped(spark, data_dir))
+
+
+# Risk -------------------------------------------------------------------------
+
+def revenue_growth_by_region(spark, data_dir):
+    return M.revenue_growth_by_region(_daily(spark, data_dir))
+
+
+def flag_kpi_risks(spark, data_dir):
+    return RK.flag_kpi_risks(cleaned(spark, data_dir))
+
+
+def counterparty_peak_exposure(spark, data_dir):
+    return RK.counterparty_peak_exposure(cleaned(spark, data_dir), _t(spark, data_dir, "counterparties"))
+
+
+def trade_restatements(spark, data_dir):
+    return C.trade_restatements(_t(spark, data_dir, "trades"))
+
+
+def predict_settlement_failures(spark, data_dir, cutoff=dt.date(2026, 4, 1)):
+    ensure_checkpoint_dir(spark)
+    return PR.predict_settlement_failures(_deduped(spark, data_dir), _t(spark, data_dir, "counterparties"),
+                                          _t(spark, data_dir, "trade_calendar"), cutoff)

@@ -208,6 +208,27 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.load_warehouse(spark, lines, cal, cps, emps, _root(spark, "settlekit.warehouse.root", "warehouse")).report
 
 
+def _landed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return _tables(spark, data_dir, "trade_landing_lines", "trade_calendar", "counterparties", "employees")
+
+
+def load_warehouse_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file, whether the warehouse load takes it and, if not, why."""
+    lines, *dims = _landed(spark, data_dir)
+    return W.file_decisions(lines, W.checked_lines(lines, *dims))
+
+
+def refresh_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse from landed files, then rebuild the KPI tables from the
+    trades it accepted; returns the daily KPI table of this run."""
+    lines, cal, cps, emps = _landed(spark, data_dir)
+    load = W.load_warehouse(spark, lines, cal, cps, emps, _root(spark, "settlekit.warehouse.root", "warehouse"))
+    root = kpi_root(spark)
+    result = refresh_kpis_to(spark, load.trades.drop("file_name", "line_number"), cal,
+                             read_table(spark, data_dir, "fx_rates"), root)
+    return spark.read.parquet(f"{root}/daily_kpi/v={result.run_id}")
+
+
 def export_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export trades as CSV to a fresh folder and read the folder back."""
     path = new_run_dir(spark, "export") + "/trades_csv"

@@ -87,6 +87,7 @@ TABLE_SCHEMAS = {
     "trade_calendar": CALENDAR,
     "fx_rates": FX_RATES,
     "trade_feed_lines": FEED_LINES,
+    "trade_landing_lines": FEED_LINES,
 }
 
 # Primary key of each warehouse table.

@@ -64,7 +64,9 @@ def _typed() -> dict[str, Column]:
         elif name == "trade_hour":
             out[name] = F.when(f.rlike(INT_PATTERN), f.try_cast("int")).try_cast("smallint")
         elif name in DECIMAL_TYPES:
-            out[name] = F.when(f.rlike(DECIMAL_PATTERN), f.try_cast(DECIMAL_TYPES[name]))
+            value = f.try_cast(DECIMAL_TYPES[name])
+            # A cast rounds surplus decimals; such an amount does not fit.
+            out[name] = F.when(f.rlike(DECIMAL_PATTERN) & (value == f.try_cast("decimal(38,10)")), value)
         elif name == "sla_met":
             out[name] = F.when(f == "True", F.lit(True)).when(f == "False", F.lit(False))
         elif name == "failure_reason":

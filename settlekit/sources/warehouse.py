@@ -5,112 +5,127 @@ when it parses cleanly, none of its ids repeats inside it or in an earlier
 accepted file, and every date, counterparty and employee it references exists.
 
 The order only matters for files that share ids with other candidate files
-(typically a re-sent copy). Files sharing no id are decided at once; the
-shared ones are settled in rounds over the (small) set of shared-id
-occurrences: a file whose every shared id has no undecided earlier file is
-decided, rejected if an accepted earlier file holds one of its ids, else
-accepted. Each round decides at least the earliest undecided file, no pair of
-files is ever materialised, and each round is checkpointed so the lineage
-stays short.
+(typically a re-sent copy). Ids held by the same files say the same thing, so
+they are reduced to one row per file and group of files before the shared files
+are settled in rounds: a file that no undecided earlier file precedes in any of
+its groups is decided. Each round works on that small table and is checkpointed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.functions.joins import sized_broadcast
+from settlekit.functions.numeric import count_if
 from settlekit.sources import sinks
-from settlekit.sources.feed import LOADED_COLUMNS, file_verdicts, parse_feed
+from settlekit.sources.feed import LOADED_COLUMNS, parse_feed
+from settlekit.sources.staging import stage
 from settlekit.sources.tables import ensure_checkpoint_dir
 
 
 WAREHOUSE_TABLE_NAMES = ["calendar", "employees", "counterparties", "trades"]
 
 
-def _intrinsic_rejects(rows: DataFrame, cal: DataFrame, counterparties: DataFrame,
-                       employees: DataFrame) -> DataFrame:
-    """Files with a bad line, a repeated id inside the file, or a dangling reference."""
-    bad_parse = file_verdicts(rows).where(F.col("rejected")).select("file_name")
-    dup_inside = (
-        rows.groupBy("file_name", "transaction_id").agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > 1).select("file_name")
-    )
-    days = sized_broadcast(cal.select(F.col("cal_date").alias("__d")))
-    bad_dates = rows.join(days, rows["trade_date"] == days["__d"], "left_anti").select("file_name").unionByName(
-        rows.join(days, rows["settlement_date"] == days["__d"], "left_anti").select("file_name")
-    )
-    cps = counterparties.select(F.col("counterparty_id").alias("__c"))
-    emps = employees.select(F.col("employee_id").alias("__e"))
-    bad_cp = rows.join(cps, rows["counterparty_id"] == cps["__c"], "left_anti").select("file_name")
-    bad_emp = rows.join(emps, rows["employee_id"] == emps["__e"], "left_anti").select("file_name")
-    return bad_parse.unionByName(dup_inside).unionByName(bad_dates).unionByName(bad_cp).unionByName(
-        bad_emp
-    ).distinct()
-
-
-def _settle_shared(occ: DataFrame) -> DataFrame:
-    """Accept/reject files that share ids, in file-name order.
-
-    ``occ`` holds distinct (transaction_id, file_name) for ids found in two or
-    more candidate files. Returns (file_name, accepted).
+def _flag_unknown(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: the value of ``column`` is not in the one-column table ``known``."""
+    keys = sized_broadcast(known.toDF(column).distinct().withColumn("__known", F.lit(True)))
+    return rows.join(keys, column, "left").withColumn(flag, F.col("__known").isNull()).drop("__known")
+
+
+def checked_lines(lines: DataFrame, cal: DataFrame, counterparties: DataFrame, employees: DataFrame) -> DataFrame:
+    """Every data line, typed, with its faults as flags: is_bad, unknown_date,
+    unknown_counterparty and unknown_employee. Written once, as several steps read it."""
+    rows = parse_feed(lines).select(*LOADED_COLUMNS, "is_bad")
+    days = cal.select("cal_date")
+    rows = _flag_unknown(rows, "trade_date", days, "__trade_date")
+    rows = _flag_unknown(rows, "settlement_date", days, "__settlement_date")
+    rows = _flag_unknown(rows, "counterparty_id", counterparties.select("counterparty_id"), "unknown_counterparty")
+    rows = _flag_unknown(rows, "employee_id", employees.select("employee_id"), "unknown_employee")
+    return stage(rows.select(*LOADED_COLUMNS, "is_bad", (F.col("__trade_date") | F.col("__settlement_date")).alias("unknown_date"),
+                             "unknown_counterparty", "unknown_employee"), "checked-lines")
+
+
+def _settle_shared(occurrences: DataFrame) -> DataFrame:
+    """Accept or refuse files that share ids, in file-name order.
+
+    ``occurrences`` holds distinct (transaction_id, file_name) of candidate files.
+    Returns (file_name, accepted) of the files that share an id with another.
+    """
+    ensure_checkpoint_dir(occurrences.sparkSession)
+    holders = occurrences.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        # Equal for ids that lie in the same files.
+        F.struct(F.bit_xor(F.xxhash64("file_name")).alias("a"), F.bit_xor(F.xxhash64("file_name", F.lit(1))).alias("b")).alias("held_by"),
+    ).where(F.col("files") > 1)
+    shared = stage(occurrences.join(holders, "transaction_id").select("held_by", "file_name").distinct(), "shared-files")
+    state = shared.select("file_name").distinct().withColumn("accepted", F.lit(None).cast("boolean")).checkpoint()
+    while not state.where(F.col("accepted").isNull()).isEmpty():
+        first = shared.join(state, "file_name").groupBy("held_by").agg(
+            F.min(F.when(F.col("accepted").isNull(), F.col("file_name"))).alias("open"),
+            F.min(F.when(F.col("accepted"), F.col("file_name"))).alias("taken"))
+        verdict = shared.join(first, "held_by").groupBy("file_name").agg(
+            F.bool_or(F.coalesce(F.col("taken") < F.col("file_name"), F.lit(False))).alias("late"),
+            F.bool_and(F.coalesce(F.col("open") >= F.col("file_name"), F.lit(True))).alias("next"))
+        decided = F.when(F.col("late"), False).when(F.col("next"), True)
+        state = state.join(verdict, "file_name").select(
+            "file_name", F.coalesce("accepted", decided).alias("accepted")).checkpoint()
+    return state
+
+
+def file_decisions(lines: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per landed file of ``lines``: data_lines, accepted, loaded_rows and, if it was
+    refused, the reason, the first line it applies to and, for an id that is already
+    loaded, the file it came from. ``rows`` are the ``checked_lines`` of ``lines``.
+
+    Of several reasons the first counts: bad_line, repeated_id (in the file),
+    loaded_id (by an earlier accepted file), unknown_date, unknown_counterparty,
+    unknown_employee. A file with only a header is accepted.
     """
-    spark = occ.sparkSession
-    ensure_checkpoint_dir(spark)
-    status = occ.select("file_name").distinct().withColumn("__s", F.lit("U")).checkpoint()
-    while status.where(F.col("__s") == "U").limit(1).count() > 0:
-        j = occ.join(status, "file_name")
-        per_id = j.groupBy("transaction_id").agg(
-            F.min(F.when(F.col("__s") == "U", F.col("file_name"))).alias("__min_u"),
-            F.min(F.when(F.col("__s") == "A", F.col("file_name"))).alias("__min_a"),
-        )
-        per_file = (
-            occ.join(per_id, "transaction_id")
-            .groupBy("file_name")
-            .agg(
-                F.bool_and(F.coalesce(F.col("__min_u") >= F.col("file_name"), F.lit(True))).alias("__ready"),
-                F.bool_or(F.coalesce(F.col("__min_a") < F.col("file_name"), F.lit(False))).alias("__blocked"),
-            )
-        )
-        status = (
-            status.join(per_file, "file_name", "left")
-            .select(
-                "file_name",
-                F.when(F.col("__s") != "U", F.col("__s"))
-                .when(F.col("__blocked"), F.lit("R"))
-                .when(F.col("__ready"), F.lit("A"))
-                .otherwise(F.lit("U"))
-                .alias("__s"),
-            )
-            .checkpoint()
-        )
-    return status.select("file_name", (F.col("__s") == "A").alias("accepted"))
-
-
-def accepted_trade_rows(lines: DataFrame, cal: DataFrame, counterparties: DataFrame,
-                        employees: DataFrame) -> DataFrame:
-    """Rows of the accepted trade files (typed, with file_name and line_number)."""
-    rows = parse_feed(lines)
-    rejects = _intrinsic_rejects(rows, cal, counterparties, employees)
-    candidates = rows.join(rejects, "file_name", "left_anti").select(*LOADED_COLUMNS)
-    occ = candidates.select("transaction_id", "file_name").distinct()
-    shared_ids = (
-        occ.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("__k")).where(F.col("__k") > 1)
-        .select("transaction_id")
-    )
-    shared_occ = occ.join(shared_ids, "transaction_id", "left_semi")
-    settled = _settle_shared(shared_occ)
-    refused = settled.where(~F.col("accepted")).select("file_name")
-    return candidates.join(refused, "file_name", "left_anti")
+    def first_line(flag: Column) -> Column:
+        return F.min(F.when(flag, F.col("line_number")))
+
+    unknown = ["unknown_date", "unknown_counterparty", "unknown_employee"]
+    own = rows.groupBy("file_name").agg(first_line(F.col("is_bad")).alias("bad_line"),
+                                        *(first_line(F.col(c)).alias(c) for c in unknown))
+    again = rows.groupBy("file_name", "transaction_id").agg(F.min("line_number").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    repeated = (rows.select("file_name", "transaction_id", "line_number")
+                .join(again.where(F.col("__n") > 1), ["file_name", "transaction_id"])
+                .where(F.col("line_number") > F.col("__first"))
+                .groupBy("file_name").agg(F.min("line_number").alias("repeated_id")))
+    files = stage(
+        lines.groupBy("file_name").agg(count_if(F.col("line_number") > 1).alias("data_lines"))
+        .join(own, "file_name", "left").join(repeated, "file_name", "left"), "landed-files")
+    sound = F.coalesce("bad_line", "repeated_id", *unknown).isNull()
+    ids = rows.select("transaction_id", "file_name", "line_number")
+    settled = _settle_shared(ids.join(files.where(sound).select("file_name"), "file_name", "left_semi").drop("line_number"))
+    files = files.join(settled, "file_name", "left").withColumn("accepted", sound & F.coalesce("accepted", F.lit(True)))
+
+    # An id lies in one accepted file at most.
+    loaded = ids.join(files.where("accepted").select("file_name"), "file_name", "left_semi").select(
+        "transaction_id", F.col("file_name").alias("loaded_by"))
+    maybe = files.where(~F.col("accepted") & F.col("bad_line").isNull() & F.col("repeated_id").isNull()).select("file_name")
+    blocked = (ids.join(maybe, "file_name", "left_semi").join(loaded, "transaction_id")
+               .where(F.col("loaded_by") < F.col("file_name"))
+               .groupBy("file_name").agg(F.min(F.struct("line_number", "loaded_by")).alias("blocked")))
+    files = files.join(blocked, "file_name", "left").withColumn("loaded_id", F.col("blocked.line_number"))
+    reasons = ["bad_line", "repeated_id", "loaded_id", *unknown]
+    why = F.coalesce(*(F.when(F.col(c).isNotNull(), F.lit(c)) for c in reasons))
+    return files.select(
+        "file_name", "data_lines", "accepted", F.when(F.col("accepted"), F.col("data_lines")).otherwise(0).alias("loaded_rows"),
+        why.alias("reason"), F.coalesce(*reasons).alias("first_line"),
+        F.when(why == "loaded_id", F.col("blocked.loaded_by")).alias("loaded_by"))
 
 
 @dataclass
 class WarehouseLoad:
     target: str
     run_id: str
+    trades: DataFrame
     report: DataFrame
+    decisions: DataFrame
 
 
 def load_warehouse(spark: SparkSession, lines: DataFrame, cal: DataFrame, counterparties: DataFrame,
@@ -119,25 +134,29 @@ def load_warehouse(spark: SparkSession, lines: DataFrame, cal: DataFrame, counte
     and loaded row counts per table.
 
     The dimensions are published first, then the trades of accepted files with
-    the reconciliation report; each step is a new committed version, so
+    the reconciliation report and the decision on each file; each step is a new committed version, so
     readers (``sinks.read_published``) switch only to complete tables and no
     earlier version is deleted.
     """
     dims = {"calendar": cal, "employees": employees, "counterparties": counterparties}
     sinks.publish_tables(spark, dims, target, meta={"step": "dimensions"})
-    trades = accepted_trade_rows(lines, cal, counterparties, employees)
+    rows = checked_lines(lines, cal, counterparties, employees)
+    decisions = stage(file_decisions(lines, rows), "file-decisions")
+    accepted = decisions.where("accepted").select("file_name")
     run = sinks.new_run_id()
-    trades.write.parquet(f"{target}/trades/v={run}")
+    rows.join(accepted, "file_name", "left_semi").select(*LOADED_COLUMNS).write.parquet(f"{target}/trades/v={run}")
     loaded = sinks.published_counts(spark, target, list(dims))
     loaded["trades"] = spark.read.parquet(f"{target}/trades/v={run}").count()
     source = dict(zip(dims, sinks.run_concurrently([df.count for df in dims.values()])))
-    source["trades"] = lines.where(F.col("line_number") > 1).count()
-    rows = [(n, source[n], loaded[n], "OK" if source[n] == loaded[n] else "MISMATCH")
-            for n in WAREHOUSE_TABLE_NAMES]
-    report = spark.createDataFrame(rows, "table_name string, source_rows bigint, loaded_rows bigint, status string")
+    source["trades"] = decisions.agg(F.coalesce(F.sum("data_lines"), F.lit(0))).first()[0]
+    counts = [(n, source[n], loaded[n], "OK" if source[n] == loaded[n] else "MISMATCH")
+              for n in WAREHOUSE_TABLE_NAMES]
+    report = spark.createDataFrame(counts, "table_name string, source_rows bigint, loaded_rows bigint, status string")
     report.coalesce(1).write.parquet(f"{target}/reconciliation/v={run}")
+    decisions.write.parquet(f"{target}/file_decisions/v={run}")
     sinks.publish_tables(spark, {}, target, run_id=run,
-                         meta={"step": "trades", "tables": ["trades", "reconciliation"]})
-    for name, src, got, status in rows:
+                         meta={"step": "trades", "tables": ["trades", "reconciliation", "file_decisions"]})
+    for name, src, got, status in counts:
         print(f"{name}: {src} source rows, {got} loaded, {status}")
-    return WarehouseLoad(target, run, sinks.read_published(spark, target, "reconciliation"))
+    published = (spark.read.parquet(f"{target}/{t}/v={run}") for t in ("trades", "reconciliation", "file_decisions"))
+    return WarehouseLoad(target, run, *published)

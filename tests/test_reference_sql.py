@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from settlekit.operators import clean, dashboards, kpi, measures, profile, quality, questions, rules, views
+from settlekit.operators import clean, dashboards, kpi, measures, profile, quality, questions, risk, rules, views
 from settlekit.plans import analytics as AN
 from settlekit.plans import kpis as KP
 from tests.compare import assert_matches_sql
@@ -74,6 +74,10 @@ CASES = {
     "day_over_day": (AN.day_over_day, questions.DAY_OVER_DAY_SQL),
     "sla_drivers": (AN.sla_drivers, questions.SLA_DRIVERS_SQL),
     "rank_regions": (AN.rank_regions, questions.RANK_REGIONS_SQL),
+    "revenue_growth_by_region": (AN.revenue_growth_by_region, measures.REVENUE_GROWTH_BY_REGION_SQL),
+    "flag_kpi_risks": (AN.flag_kpi_risks, risk.FLAG_KPI_RISKS_SQL),
+    "counterparty_peak_exposure": (AN.counterparty_peak_exposure, risk.COUNTERPARTY_PEAK_EXPOSURE_SQL),
+    "trade_restatements": (AN.trade_restatements, clean.TRADE_RESTATEMENTS_SQL),
 }
 
 
