@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 BLANKS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SEGMENT_BYTES = 1 << 20
+SLICE_BYTES = 1 << 22
 _BASE = 0x9E3779B97F4A7C15
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -33,6 +34,20 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
+def small_batches(batches, text: int, most: int = SLICE_BYTES):
+    """The batches cut between rows, so that the texts of column ``text`` in each fill at
+    most ``most`` bytes; a longer text is a batch of its own."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        at = 0
+        while at < len(ends):
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values."""
     x = x ^ (x >> np.uint64(32))

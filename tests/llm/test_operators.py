@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from settlekit.llm import (components, exact_dedup, language_id, language_model, mixing, near_dedup, packing, quality,
                            token_counts, vector_search, warc)
+from settlekit.llm.words import small_batches
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, id string"
@@ -232,3 +233,11 @@ def test_pipeline_stages_keep_the_columns(spark, docs, work_dir):
         step = run(spark, step, work_dir)
         assert step.columns == docs.columns
     assert corpus_pipeline.run(spark, work_dir).count() > 0
+
+
+def test_small_batches_keep_every_row_in_order():
+    texts = ["ab", None, "", "x" * 50, "cd", "ef", "g"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7)), pa.array(texts, pa.string())], ["id", "text"])
+    cut = list(small_batches([batch, batch.slice(0, 0)], 1, most=4))
+    assert [r for b in cut for r in b.column(1).to_pylist()] == texts
+    assert [b.num_rows for b in cut] == [3, 1, 2, 1]
