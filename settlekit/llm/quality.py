@@ -11,12 +11,11 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.llm.words import owners, pieces, text_bytes
+from settlekit.llm.words import owners, pieces, small_batches, text_bytes
 
 FEATURES = ["words", "word_bytes", "upper", "digits", "punctuation", "symbols", "beyond_ascii",
             "distinct_words", "top_word", "repeated_next", "word_ends_in_symbol", "lone_symbols",
@@ -172,7 +171,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         F.broadcast(chosen), F.col("id") == F.col("label_id")).select("text", "y")
 
     def measured(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             x = measures(batch.column(0))
             yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in x.T), batch.column(1)], [*FEATURES, "y"])
 
@@ -188,8 +187,9 @@ def score(docs: DataFrame, model: AdditiveModel, text_col: str = "text") -> Data
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def scored(text: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.score(measures(pa.array(text, pa.string()))))
+    @F.arrow_udf("double")
+    def scored(text: pa.Array) -> pa.Array:
+        slices = small_batches([pa.record_batch([text], ["text"])], 0)
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(measures(s.column(0))) for s in slices)]))
 
     return docs.withColumn("quality_score", scored(F.coalesce(text_col, F.lit(""))))
