@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from settlekit.llm.components import connected
 from settlekit.sources.staging import stage
-from settlekit.llm.words import hashed_words, shingles
+from settlekit.llm.words import hashed_words, shingles, small_batches
 
 SKETCH = 64
 KEYS_FROM = 24
@@ -34,7 +34,7 @@ SMALL_ROWS = 2_000_000
 def _sets(docs: DataFrame, size: int, kept: int | None, kind: str) -> DataFrame:
     """Per document: its number of shingles, a fingerprint of the set, and its smallest hashes."""
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             words, starts = hashed_words(batch.column(1))
             sets = [shingles(words[a:b], size) for a, b in zip(starts, starts[1:])]
             prints = np.array([[s.sum(), np.bitwise_xor.reduce(s * (s | 1))] for s in sets], np.int64).reshape(-1, 2)
