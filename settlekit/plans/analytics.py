@@ -25,6 +25,7 @@ from settlekit.operators import risk as RK
 from settlekit.operators import rules as R
 from settlekit.operators import views as V
 from settlekit.plans.kpis import cleaned
+from settlekit.sources.staging import stage
 from settlekit.sources.tables import ensure_checkpoint_dir, read_table
 
 
@@ -271,7 +272,9 @@ def audit_region_rules(spark, data_dir):
 # Questions --------------------------------------------------------------------
 
 def failure_drivers(spark, data_dir):
-    return N.failure_drivers(_deduped(spark, data_dir))
+    # Staged, as the latest date is read before the rows are counted.
+    needed = _deduped(spark, data_dir).select("trade_date", "region", "status", "failure_reason")
+    return N.failure_drivers(stage(needed, "failure-drivers"))
 
 
 def recent_revenue_trend(spark, data_dir):
@@ -283,7 +286,7 @@ def day_over_day(spark, data_dir):
 
 
 def sla_drivers(spark, data_dir):
-    return N.sla_drivers(sla_adherence(spark, data_dir))
+    return N.sla_drivers(stage(sla_adherence(spark, data_dir), "sla-drivers"))
 
 
 def rank_regions(spark, data_dir):
