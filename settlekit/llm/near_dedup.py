@@ -6,13 +6,20 @@
    Each list proposes links from its members to its two hubs only, so that proposals grow
    with the members and not with their pairs.
 3. The sketch of two documents' union estimates their similarity; links far below the
-   threshold go. What stays connected forms families, in which every true link lies.
-4. Inside each family all pairs are compared on their full sets, in blocks of bounded
-   size, and each block reports only which of its documents are linked.
+   threshold go. A document that is not close to a hub may still be a near copy of another
+   member of the list, as where both hold passages that many others carry too. Such
+   documents meet again in lists of many retained values at once, which few unrelated ones
+   share, and there new hubs are taken until every member is close to one or was one.
+4. What stays connected forms families, in which the true links lie. Inside each family
+   all pairs are compared on their full sets, in blocks of bounded size, and each block
+   reports only which of its documents are linked.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,11 +28,16 @@ from pyspark.sql import functions as F
 
 from settlekit.llm.components import connected
 from settlekit.sources.staging import stage
-from settlekit.llm.words import hashed_words, shingles, small_batches
+from settlekit.llm.words import hashed_words, mix, shingles, small_batches
 
 SKETCH = 64
 KEYS_FROM = 24
 FAMILY_AT = 0.5
+# Near copies of a document this close to a hub are themselves similar enough to the hub
+# for its family, as one minus the similarity of sets keeps the triangle inequality.
+CLOSE_AT = 0.75
+SHORT_WIDTH, SHORT_SETS, LONG_SETS = 4, 40, 32
+LIST_BLOCK = 4_096
 BLOCK = 128
 COLUMNS = 1 << 12
 SMALL_ROWS = 2_000_000
@@ -66,16 +78,104 @@ def _families(nodes: DataFrame) -> DataFrame:
     hubs = stage(weighed.groupBy("key").agg(
         F.max(F.struct("weight", "node"))["node"].alias("hub"),
         F.min(F.struct(F.xxhash64("node", "key").alias("h"), "node"))["node"].alias("other")), "near-dedup")
-    proposed = stage(members.join(hubs, "key").select("node", F.explode(F.array("hub", "other")).alias("to")).where("node <> to").select(
-        F.least("node", "to").alias("a"), F.greatest("node", "to").alias("b")).distinct(), "near-dedup")
+    # In a list of up to three, the hubs meet everyone.
+    asks = lambda end: F.max((F.col("members") > 3) & (F.col("node") == F.col(end))).alias(f"{end}_asks")
+    proposed = stage(members.join(hubs, "key").select("node", "members", F.explode(F.array("hub", "other")).alias("to")).where("node <> to").select(
+        "node", "members", F.least("node", "to").alias("a"), F.greatest("node", "to").alias("b")).groupBy("a", "b").agg(asks("a"), asks("b")), "near-dedup")
     # Only the sketches of documents in a proposal are shuffled.
     ends = stage(proposed.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-dedup")
-    nodes = nodes.join(_few(ends), "node", "left_semi")
-    left = nodes.select(F.col("node").alias("a"), F.col("hashes").alias("sa"))
-    right = nodes.select(F.col("node").alias("b"), F.col("hashes").alias("sb"))
-    near = f"""size(array_intersect(slice(array_sort(array_union(sa, sb)), 1, {SKETCH}), array_intersect(sa, sb)))
-               >= {FAMILY_AT} * least({SKETCH}, size(array_union(sa, sb)))"""
-    return connected(proposed.join(left, "a").join(right, "b").where(near).select("a", "b"))
+    met = nodes.join(_few(ends), "node", "left_semi")
+    left = met.select(F.col("node").alias("a"), F.col("hashes").alias("sa"))
+    right = met.select(F.col("node").alias("b"), F.col("hashes").alias("sb"))
+    share = f"""size(array_intersect(slice(array_sort(array_union(sa, sb)), 1, {SKETCH}), array_intersect(sa, sb)))
+                / least({SKETCH}, size(array_union(sa, sb)))"""
+    judged = stage(proposed.join(left, "a").join(right, "b").select("a", "b", "a_asks", "b_asks", F.expr(share).alias("share")), "near-dedup")
+    apart = judged.where(F.col("share") < CLOSE_AT).select(
+        F.explode(F.array(F.when(F.col("a_asks"), F.col("a")), F.when(F.col("b_asks"), F.col("b")))).alias("node"))
+    apart = stage(apart.where("node is not null").distinct(), "near-dedup")
+    links = judged.where(F.col("share") >= FAMILY_AT).select("a", "b")
+    return connected(links.unionByName(_links_in_narrow_lists(nodes.join(_few(apart), "node", "left_semi"), apart.count())))
+
+
+def narrow_keys(hashes: np.ndarray, width: int, tries: int) -> np.ndarray:
+    """``tries`` keys of a sketch, each of the ``width`` values that come first in an order of its own."""
+    turns = mix(np.arange(1, tries + 1, dtype=np.uint64)) | np.uint64(1)
+    ranks = mix(hashes.astype(np.uint64))[None, :] * turns[:, None]
+    if width < len(hashes):
+        ranks = np.partition(ranks, width - 1, axis=1)[:, :width]
+    return mix(ranks.sum(axis=1, dtype=np.uint64) + turns * np.uint64(width)).view(np.int64)
+
+
+def links_to_hubs(nodes: np.ndarray, sketches: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect the similar members of a list, fewer than it has members.
+
+    Each hub comes from the smallest group so far, is compared with all that are left, and
+    leaves with those close to it; the search ends when one group is left.
+    """
+    sizes = np.array([len(s) for s in sketches])
+    flat, left, group, found = np.concatenate(sketches), np.arange(len(nodes)), np.arange(len(nodes)), []
+    owner = np.repeat(np.arange(len(nodes)), sizes)
+    while True:
+        names, members = np.unique(group[left], return_counts=True)
+        if len(names) < 2:
+            return found
+        hub = left[group[left] == names[members.argmin()]][0]
+        both = np.bincount(owner[np.isin(flat, sketches[hub])], minlength=len(nodes))[left]
+        share = both / (sizes[left] + sizes[hub] - both)
+        near = left[(share >= FAMILY_AT) & (group[left] != group[hub])]
+        joined, first = np.unique(group[near], return_index=True)
+        found += [(int(nodes[hub]), int(n)) for n in nodes[near[first]]]
+        group[np.isin(group, joined)] = group[hub]
+        left = left[(share < CLOSE_AT) & (left != hub)]
+
+
+def _links_in_narrow_lists(nodes: DataFrame, count: int) -> DataFrame:
+    """Links (a, b) of similar sketches among ``count`` documents.
+
+    Keys get wider with the number of documents, so that lists of unrelated ones stay
+    short, and more numerous, so that two near copies share one all but surely.
+    """
+    width = max(SHORT_WIDTH, math.ceil(math.log2(count + 1) / 2))
+    tries = math.ceil(7 / 0.8**width)
+
+    def place(batches):
+        for batch in batches:
+            ids, keys = [], []
+            for node, hashes in zip(batch.column(0).to_numpy(), batch.column(1)):
+                values = hashes.values.to_numpy()
+                # Sets of a size between the two bounds are in both kinds of lists.
+                kinds = [width] * (len(values) >= LONG_SETS) + [SHORT_WIDTH] * (len(values) <= SHORT_SETS)
+                own = np.unique(np.concatenate([narrow_keys(values, w, max(tries, 40)) for w in kinds]))
+                ids.append(np.full(len(own), node))
+                keys.append(own)
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(keys))], ["node", "key"])
+
+    def compare(batches):
+        held = None
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches([b for b in (held, batch) if b is not None]).combine_chunks() if held or batch else None
+            if rows is None or not rows.num_rows:
+                continue
+            part = np.stack([rows[c].to_numpy() for c in ("key", "i", "j")])
+            cuts = np.concatenate([[0], np.flatnonzero((part[:, 1:] != part[:, :-1]).any(axis=0)) + 1, [rows.num_rows]])
+            if batch is not None:  # the last list may go on in the next batch
+                held = rows.slice(cuts[-2]).combine_chunks().to_batches()[0]
+                cuts = cuts[:-1]
+            ids, lists = rows["node"].to_numpy(), rows["hashes"].combine_chunks()
+            values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+            found = [link for a, b in zip(cuts, cuts[1:]) for link in links_to_hubs(ids[a:b], [values[ends[k] : ends[k + 1]] for k in range(a, b)])]
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    placed = stage(nodes.select("node", "hashes").mapInArrow(place, "node long, key long"), "near-dedup")
+    lists = placed.groupBy("key").agg(F.ceil(F.count("*") / F.lit(LIST_BLOCK)).alias("blocks"), F.count("*").alias("members")).where("members > 1")
+    dealt = placed.join(lists, "key").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).select(
+        "node", "key", "block", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("with")).select(
+        "node", "key", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"))
+    # Half of each value is enough to tell the values of two sketches apart.
+    halves = nodes.select("node", F.expr("transform(hashes, h -> cast(h & 2147483647 as int))").alias("hashes"))
+    return dealt.join(halves, "node").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", F.xxhash64("node")).select(
+        "key", "i", "j", "node", "hashes").mapInArrow(compare, "a long, b long").distinct()
 
 
 def linked_pairs(sets: list[np.ndarray], first: np.ndarray, percent: int) -> np.ndarray:

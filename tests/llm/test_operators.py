@@ -81,6 +81,25 @@ def test_near_copies(docs, texts, size):
     assert group[1] == group[0]
 
 
+def test_near_copies_made_of_common_passages(spark):
+    # Made-up texts: each joins ten passages that many unrelated texts carry in other combinations.
+    rng = random.Random(5)
+    passages = [" ".join(f"p{p}w{i}" for i in range(40)) for p in range(50)]
+    texts = [" ".join(passages[p] for p in rng.sample(range(50), 10)) for _ in range(4_000)]
+    texts += [t.replace("w30 ", "changed ", 1) for t in texts[:100]]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.group_near_copies(frame).collect()}
+    assert [i for i in range(100) if found[i] != found[4_000 + i]] == []
+
+
+def test_hubs_connect_all_similar_members():
+    rng = np.random.default_rng(3)
+    bases = [rng.choice(10_000, 64, replace=False) for _ in range(5)]
+    sketches = [np.concatenate([b[:60], rng.choice(10_000, 4) + 10_000]) for b in bases for _ in range(40)]
+    links = near_dedup.links_to_hubs(np.arange(200), sketches)
+    assert len(links) == 5 * 39 and all(a // 40 == b // 40 for a, b in links)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = components.connected(chain.unionByName(spark.createDataFrame([(900, 901), (5, 5)], "a long, b long"))).collect()
