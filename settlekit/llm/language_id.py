@@ -22,6 +22,7 @@ BUCKETS = 1 << 16
 WIDTH = 16
 EPOCHS = 4
 MAX_DOCUMENTS = 6_000
+LEAST_DOCUMENTS = 50
 CHUNK = 1 << 20
 UNKNOWN = "und"
 
@@ -125,13 +126,18 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
           max_documents: int = MAX_DOCUMENTS) -> LanguageModel | None:
     """Fit on the whole texts of about ``max_documents`` documents picked by a hash of the id.
 
-    Rows without a language or a letter are left out; None if none is left.
+    Of a rare language about ``LEAST_DOCUMENTS`` are picked, or all if it has fewer, so that
+    each language can be predicted. Rows without a language or a letter are left out; None
+    if none is left.
     """
-    usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    total = docs.where(F.col(lang_col).isNotNull()).count()
-    share = int(min(1.0, max_documents / max(1, total)) * 1_000_000)
-    rows = usable.where(F.pmod(F.xxhash64(id_col, F.lit(3)), F.lit(1_000_000)) < share).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).toPandas()
+    usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    even = max_documents / max(1, sum(counts.values()))
+    shares = docs.sparkSession.createDataFrame(
+        [(lang, int(min(1.0, max(even, LEAST_DOCUMENTS / n)) * 1_000_000_000)) for lang, n in counts.items()], "lang string, share long")
+    rows = usable.join(F.broadcast(shares), "lang").where(
+        F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1_000_000_000)) < F.col("share")).select("id", "text", "lang").toPandas()
     rows = rows.sort_values(["id", "text", "lang"])
     return fit(rows["text"], rows["lang"]) if len(rows) else None
 

@@ -221,6 +221,13 @@ def test_language_id(spark, docs):
     assert language_id.train(table.limit(0)) is None
 
 
+def test_rare_language_is_learnt(spark):
+    # Made-up texts in two made-up languages.
+    rows = [(i, f"common words number {i}", "aa") for i in range(4_000)] + [(i, f"zeldzaam woord {i}", "bb") for i in range(4_000, 4_010)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.train(frame, max_documents=50).languages == ["aa", "bb"]
+
+
 def test_quality(spark, docs):
     rng = random.Random(5)
     rows = [(i, words_of(rng, 30) if i % 2 else " ".join(w + "###" for w in words_of(rng, 30).split())) for i in range(400)]
