@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.llm import (exact_dedup, language_id, language_model, mixing, near_dedup, packing, quality,
+from settlekit.llm import (exact_dedup, language_id, language_model, main_text, mixing, near_dedup, packing, quality,
                            token_counts, vector_search, warc)
 from settlekit.sources.tables import read_table
 
@@ -82,3 +82,8 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources by weight takes of every document."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts and the like."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -57,9 +57,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    return mix(LOWER.astype(np.uint64) + np.uint64(0x51ED27))
+@lru_cache(maxsize=2)
+def _byte_values(fold: bool) -> np.ndarray:
+    return mix((LOWER if fold else np.arange(256)).astype(np.uint64) + np.uint64(0x51ED27))
 
 
 @lru_cache(maxsize=2)
@@ -68,10 +68,10 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(n, b, np.uint64)) for b in (_BASE, inverse))
 
 
-def pieces(data: np.ndarray, offsets: np.ndarray, separators: tuple[int, ...] = BLANKS):
+def pieces(data: np.ndarray, offsets: np.ndarray, separators: tuple[int, ...] = BLANKS, fold: bool = True):
     """(begin, end, hash) of every run of bytes between separators, in order.
 
-    Runs never cross from one text into the next.
+    Runs never cross from one text into the next. With ``fold``, A-Z hash as a-z.
     """
     apart = np.zeros(256, bool)
     apart[list(separators)] = True
@@ -102,7 +102,7 @@ def pieces(data: np.ndarray, offsets: np.ndarray, separators: tuple[int, ...] =
         b, e = np.flatnonzero(first), np.flatnonzero(final) + 1
         up, down = (p[: len(gap)] for p in _powers(max(SEGMENT_BYTES, 1 << (len(gap) - 1).bit_length())))
         sums = np.zeros(len(gap) + 1, np.uint64)
-        np.cumsum(_byte_values()[data[at:end]] * up, out=sums[1:])
+        np.cumsum(_byte_values(fold)[data[at:end]] * up, out=sums[1:])
         found.append((b + at, e + at, mix((sums[e] - sums[b]) * down[b] + (e - b).astype(np.uint64))))
         at = end
     if not found:
