@@ -8,6 +8,8 @@ shuffled and grouped by their hash.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -85,6 +87,25 @@ def filter_bits(rows: int) -> int:
     return min(MAX_FILTER_BITS, max(BLOCK_BITS, 1 << (rows * BITS_PER_ROW - 1).bit_length() if rows else 0))
 
 
+def _may_repeat(digests: DataFrame) -> Callable[[Column], Column]:
+    """A test on a text's hash: false only if no two rows of ``digests`` have it."""
+    bits = filter_bits(digests.count())
+    filters = digests.sparkSession.sparkContext.broadcast(repeated_positions(digests, bits))
+
+    @F.pandas_udf("boolean")
+    def hit(a: pd.Series, b: pd.Series) -> pd.Series:
+        found = np.ones(len(a), bool)
+        for at, marks in zip((a.to_numpy(), b.to_numpy()), filters.value):
+            found &= (marks[at // 8] >> (7 - at % 8).astype(np.uint8)) & 1 == 1
+        return pd.Series(found)
+
+    return lambda digest: hit(*_probes(digest, bits))
+
+
+def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return stage(docs.select(F.col(id_col).alias("id"), text_hash(F.col(text_col)).alias("digest")), "exact-dedup")
+
+
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: keep_id, group_size, kept and text_sha256.
 
@@ -92,18 +113,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Rows that repeat both id and text are one document, counted by their number of
     rows. Null ids lose against any other id.
     """
-    digests = stage(docs.select(F.col(id_col).alias("id"), text_hash(F.col(text_col)).alias("digest")), "exact-dedup")
-    bits = filter_bits(digests.count())
-    filters = digests.sparkSession.sparkContext.broadcast(repeated_positions(digests, bits))
-
-    @F.pandas_udf("boolean")
-    def maybe_repeated(a: pd.Series, b: pd.Series) -> pd.Series:
-        hit = np.ones(len(a), bool)
-        for at, marks in zip((a.to_numpy(), b.to_numpy()), filters.value):
-            hit &= (marks[at // 8] >> (7 - at % 8).astype(np.uint8)) & 1 == 1
-        return pd.Series(hit)
-
-    tested = stage(digests.withColumn("maybe", maybe_repeated(*_probes(F.col("digest"), bits))), "exact-dedup")
+    digests = _digests(docs, id_col, text_col)
+    tested = stage(digests.withColumn("maybe", _may_repeat(digests)(F.col("digest"))), "exact-dedup")
     single = tested.where(~F.col("maybe")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
     again = tested.where("maybe").groupBy("digest", "id").agg(F.count("*").alias("n"))
@@ -117,13 +128,16 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text: that with the largest id.
 
-    Rows that repeat both id and text leave one row, the smallest by its other columns.
+    Documents whose text can't be repeated go straight through; only the others are
+    shuffled with their columns. Rows that repeat both id and text leave one row, the
+    smallest by its other columns.
     """
-    marks = stage(mark_copies(docs, id_col, text_col).where("group_size > 1")
-                  .select(F.col(id_col).alias("id"), F.col("text_sha256").alias("digest"), "kept"), "exact-dedup")
+    digests = _digests(docs, id_col, text_col)
+    may_repeat = _may_repeat(digests)
+    kept = digests.where(may_repeat(F.col("digest"))).groupBy("digest").agg(F.max("id").alias("id"))
     held = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("key"),
-                       text_hash(F.col(text_col)).alias("hash"))
-    joined = held.join(marks, F.col("key").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("digest")), "left")
+                       text_hash(F.col(text_col)).alias("hash")).withColumn("maybe", may_repeat(F.col("hash")))
+    again = held.where("maybe").join(kept, F.col("key").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("digest")), "left_semi")
     comparable = [f"doc.{c}" for c, t in docs.dtypes if "map" not in t and "variant" not in t]
-    kept = joined.where("kept").groupBy("hash", "key").agg(F.min_by("doc", F.struct(*comparable)).alias("doc"))
-    return joined.where("kept is null").select("doc.*").unionByName(kept.select("doc.*"))
+    once = again.groupBy("hash", "key").agg(F.min_by("doc", F.struct(*comparable)).alias("doc"))
+    return held.where(~F.col("maybe")).select("doc.*").unionByName(once.select("doc.*"))
