@@ -77,7 +77,7 @@ def _families(nodes: DataFrame) -> DataFrame:
     weighed = members.join(shared, "node")
     hubs = stage(weighed.groupBy("key").agg(
         F.max(F.struct("weight", "node"))["node"].alias("hub"),
-        F.min(F.struct(F.xxhash64("node", "key").alias("h"), "node"))["node"].alias("other")), "near-dedup")
+        F.min(F.struct("weight", "node"))["node"].alias("other")), "near-dedup")
     # In a list of up to three, the hubs meet everyone.
     asks = lambda end: F.max((F.col("members") > 3) & (F.col("node") == F.col(end))).alias(f"{end}_asks")
     proposed = stage(members.join(hubs, "key").select("node", "members", F.explode(F.array("hub", "other")).alias("to")).where("node <> to").select(
@@ -262,6 +262,5 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Only ids that go are joined; rows without an id stay.
     """
-    gone = stage(group_near_copies(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("_gone")).distinct(), "near-dedup")
-    gone = _few(gone)
-    return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti")
+    gone = stage(group_near_copies(docs, id_col, text_col).where("not kept").select(id_col).distinct(), "near-dedup")
+    return docs.join(_few(gone), id_col, "left_anti").select(*docs.columns)
