@@ -8,6 +8,8 @@ the order of that bound and stops when no bound can beat its k-th best.
 
 from __future__ import annotations
 
+from heapq import nsmallest
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -57,13 +59,49 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     """(query_id, rank, <id_col>, score): each query's k highest inner products.
 
     Both tables hold whole-number vectors; a query's own id is no candidate. Shorter
-    vectors count as ending in zeros. Rows with a null id, a null vector, or a null,
-    non-finite or over-large (beyond +-2^22) component take no part. Equal rows are one candidate.
+    vectors count as ending in zeros. Rows with a null id, a null vector, or a null or
+    non-finite component take no part. Equal rows are one candidate. Vectors with a component
+    beyond +-2^22 are compared without bounds, in whole numbers of any size; a score beyond
+    a long's range is given as the end of that range.
     """
-    good = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.transform(vector_col, lambda x: x.cast("double")).alias("v")).where(
-        F.col("id").isNotNull() & F.col("v").isNotNull()
-        & F.forall("v", lambda x: F.coalesce(F.abs(x) <= MAX_COMPONENT, F.lit(False)))).distinct()
-    pool, asked = stage(good(vectors), "vector-search"), stage(good(queries), "vector-search")
+    finite = lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))
+    good = lambda df: stage(df.select(F.col(id_col).cast("long").alias("id"), F.transform(vector_col, lambda x: x.cast("double")).alias("v")).where(
+        F.col("id").isNotNull() & F.col("v").isNotNull() & F.forall("v", finite)).distinct().withColumn(
+        "large", F.exists("v", lambda x: F.abs(x) > MAX_COMPONENT)), "vector-search")
+    everyone, askers = good(vectors), good(queries)
+    pool, asked = (df.where("not large").drop("large") for df in (everyone, askers))
+    hits = _bounded_search(pool, asked, k)
+    for some, others in ((askers.where("large"), everyone), (askers.where("not large"), everyone.where("large"))):
+        if not some.isEmpty() and not others.isEmpty():
+            hits = hits.unionByName(_search_all(others, some, k))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", F.col("id").alias(id_col), "score")
+
+
+def _deal(pool: DataFrame, asked: DataFrame, blocks: int, groups: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with (q, c), so that each query group meets each candidate block once."""
+    place = lambda n: F.pmod(F.xxhash64("id", F.lit(5)), F.lit(n)).cast("int")
+    span = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    return pool.select("*", place(blocks).alias("c"), span(groups).alias("q")), asked.select("*", place(groups).alias("q"), span(blocks).alias("c"))
+
+
+def _search_all(pool: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """(query_id, id, score): each query's k best of every block, by exact arithmetic."""
+    def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found, others = [], [(i, [int(x) for x in v]) for i, v in zip(right["id"], right["v"])]
+        for own, v in zip(left["id"], left["v"]):
+            query = [int(x) for x in v]
+            scores = ((sum(a * b for a, b in zip(query, other)), i) for i, other in others if i != own)
+            found += [(own, i, min(max(s, -(2**63)), 2**63 - 1)) for s, i in nsmallest(k, scores, key=lambda x: (-x[0], x[1]))]
+        return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype("int64")
+
+    candidates, wanted = _deal(pool, asked, -(-pool.count() // CANDIDATE_BLOCK) or 1, -(-asked.count() // QUERY_BLOCK) or 1)
+    return wanted.groupBy("q", "c").cogroup(candidates.groupBy("q", "c")).applyInPandas(search, "query_id long, id long, score long")
+
+
+def _bounded_search(pool: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """(query_id, id, score): each query's k best of every block, in the order of the bounds."""
     norm = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
     facts = pool.agg(F.count("*").alias("n"), F.max(norm).alias("r"), F.max(F.size("v")).alias("d")).first()
     rows = asked.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("d")).first()
@@ -95,12 +133,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
 
     shape = "id long, v array<double>, far array<double>"
     blocks, groups = -(-facts["n"] // CANDIDATE_BLOCK) or 1, -(-rows["n"] // QUERY_BLOCK) or 1
-    deal = lambda n: F.pmod(F.xxhash64("id", F.lit(5)), F.lit(n))
-    span = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    candidates = stage(pool.mapInPandas(with_table(True), shape), "vector-search").select(
-        "*", deal(blocks).cast("int").alias("c"), span(groups).alias("q"))
-    wanted = stage(asked.mapInPandas(with_table(False), shape), "vector-search").select(
-        "*", deal(groups).cast("int").alias("q"), span(blocks).alias("c"))
+    candidates, wanted = _deal(stage(pool.mapInPandas(with_table(True), shape), "vector-search"),
+                               stage(asked.mapInPandas(with_table(False), shape), "vector-search"), blocks, groups)
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -110,7 +144,4 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
                 found += [(own, i, s) for s, i in best_of_block(q, far, x, table, ids, own, radius2, k)]
         return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype("int64")
 
-    hits = wanted.groupBy("q", "c").cogroup(candidates.groupBy("q", "c")).applyInPandas(search, "query_id long, id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", F.col("id").alias(id_col), "score")
+    return wanted.groupBy("q", "c").cogroup(candidates.groupBy("q", "c")).applyInPandas(search, "query_id long, id long, score long")
