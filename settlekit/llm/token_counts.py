@@ -11,14 +11,19 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from settlekit.llm.words import small_batches
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
+# White space (as in the pattern) so long that the pattern's search would run out of stack.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 
 
 @lru_cache(maxsize=1)
@@ -33,6 +38,21 @@ def load_encoding(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={}), sizes
 
 
+def encode(encoding, text: str) -> list[int]:
+    """The tokens of a text, however long its runs of white space are.
+
+    The pattern makes one piece of such a run, but for its last character if a word follows;
+    long runs are cut out there and encoded as that piece.
+    """
+    tokens, at = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        stop = blank.end() - (blank.end() < len(text))
+        tokens += encoding.encode_ordinary(text[at : blank.start()])
+        tokens += encoding._encode_single_piece(text[blank.start() : stop])
+        at = stop
+    return tokens + encoding.encode_ordinary(text[at:])
+
+
 def count_by_section(sizes: np.ndarray, ends: np.ndarray, rule: str) -> np.ndarray:
     """Tokens of each section; ``sizes`` are the tokens' bytes, ``ends`` the sections' last bytes plus one."""
     stop = np.cumsum(sizes)
@@ -66,7 +86,7 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def count(batches):
         encoding, lengths = load_encoding(ranks.value)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 rows, sections, sizes, tokens, totals = [], [], [], [], []
@@ -75,7 +95,7 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 0x0A) + 1
                     if not len(ends) or ends[-1] < len(data):
                         ends = np.append(ends, len(data))
-                    ids = np.asarray(encoding.encode_ordinary(text or ""), np.int64)
+                    ids = np.asarray(encode(encoding, text or ""), np.int64)
                     found = count_by_section(lengths[ids], ends, rule)
                     rows.append(np.full(len(ends), i))
                     sections.append(np.arange(len(ends), dtype=np.int32))
