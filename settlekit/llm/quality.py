@@ -7,12 +7,13 @@ table entries a document's bins point at.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.llm.words import owners, pieces, small_batches, text_bytes
@@ -180,16 +181,21 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return fit(table[FEATURES].to_numpy(float), table["y"].to_numpy(float))
 
 
-def score(docs: DataFrame, model: AdditiveModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with quality_score: how likely the whole text is of good quality, 0 to 1.
-
-    Null and empty texts get the score of a text without words.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def quality_of(model: AdditiveModel, spark: SparkSession) -> Callable[[Column], Column]:
+    """The score of a text column: how likely each whole text is of good quality, 0 to 1."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def scored(text: pa.Array) -> pa.Array:
         slices = small_batches([pa.record_batch([text], ["text"])], 0)
         return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(measures(s.column(0))) for s in slices)]))
 
-    return docs.withColumn("quality_score", scored(F.coalesce(text_col, F.lit(""))))
+    return lambda text: scored(F.coalesce(text, F.lit("")))
+
+
+def score(docs: DataFrame, model: AdditiveModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with quality_score, in place of a column of that name.
+
+    Null and empty texts get the score of a text without words; repeated rows score alike.
+    """
+    return docs.withColumn("quality_score", quality_of(model, docs.sparkSession)(F.col(text_col)))
