@@ -6,6 +6,7 @@ All texts, pages and vectors here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 
@@ -92,6 +93,28 @@ def test_near_copies_made_of_common_passages(spark):
     assert [i for i in range(100) if found[i] != found[4_000 + i]] == []
 
 
+def test_no_link_is_lost_to_a_third_document(spark):
+    # Made-up texts: two share exactly four fifths of their word runs, and a longer third holds both.
+    texts = []
+    for n in range(400):
+        common, own, other = ([f"{kind}{n}w{i}" for i in range(size)] for kind, size in (("c", 43), ("a", 5), ("b", 5)))
+        texts += [common + own, common + other, common + own + ["x"] * 3 + common + other + [f"z{n}w{i}" for i in range(200)]]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.group_near_copies(frame, shingle_words=4).collect()}
+    assert [i for i in range(0, len(texts), 3) if found[i + 1] != i] == []
+
+
+def test_unique_texts_are_not_shuffled(spark):
+    frame = spark.range(3_000).selectExpr("id as doc_id", "concat('text ', id % 2500) as text", "'v' as digest")
+    kept = exact_dedup.drop_copies(frame)
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(500, 3_000))
+    plan = kept._jdf.queryExecution().sparkPlan().toString()  # the first branch of the union
+    lines = plan[plan.index("Union") :].splitlines()[1:]
+    second = next(i for i, line in enumerate(lines) if line.lstrip(" :").startswith("+-") and line.index("+-") == lines[0].index(":-"))
+    assert not any("Join" in line or "Aggregate" in line or "Exchange" in line for line in lines[:second])
+    assert any("Join" in line for line in lines[second:])
+
+
 def test_hubs_connect_all_similar_members():
     rng = np.random.default_rng(3)
     bases = [rng.choice(10_000, 64, replace=False) for _ in range(5)]
@@ -121,6 +144,18 @@ def test_vector_search(spark):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_large_vectors_are_found_and_answered(spark):
+    rows = [(i, [float(i % 7), float(i)]) for i in range(1, 60)] + [(60, [1e6 * 256, 3.0]), (61, [-(2.0**80), 1.0]), (62, [2.0**23, 2.0**23])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.top_products(table, table.where("vec_id in (5, 50, 60, 61)"), k=3).collect()
+    clip = lambda s: min(max(s, -(2**63)), 2**63 - 1)
+    expected = set()
+    for q in (5, 50, 60, 61):
+        exact = [(clip(sum(int(a) * int(b) for a, b in zip(v, rows[q - 1][1]))), i) for i, v in rows if i != q]
+        expected |= {(q, r + 1, i, s) for r, (s, i) in enumerate(sorted(exact, key=lambda x: (-x[0], x[1]))[:3])}
+    assert {tuple(r) for r in found} == expected
+
+
 def test_archives_round_trip(spark):
     long = "<p>é\r\n\r\nWARC/1.1\r\n" * 100
     rows = [(i, f"http://www.Example.com/{i % 3}?q={i}", h) for i, h in enumerate([long, "short", long, None, "", "short", "\n", "end\r\n\r\n"])]
@@ -166,6 +201,19 @@ def test_section_tokens_add_up(docs, rule):
     assert (rows.groupby("doc_id")["n_tokens"].sum() == rows.groupby("doc_id")["doc_tokens"].first() * rows.groupby("doc_id")["section"].apply(lambda s: (s == 0).sum())).all()
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", " \t"])
+def test_long_runs_of_white_space(monkeypatch, blank):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANKS), "rb") as file:
+        encoding, sizes = token_counts.load_encoding(file.read())
+    texts = [f"a{blank * n}{end}" for n in (3, 50, 3_000) for end in ("", "word", ", x")]
+    expected = [encoding.encode_ordinary(t) for t in texts]
+    monkeypatch.setattr(token_counts, "LONG_BLANK", re.compile(r"\s{2,}"))
+    assert [token_counts.encode(encoding, t) for t in texts] == expected
+    monkeypatch.undo()
+    text = "start" + blank * 1_000_000 + "end"
+    assert sizes[token_counts.encode(encoding, text)].sum() == len(text)
+
+
 def test_tokens_across_a_boundary():
     sizes, ends = np.array([2, 3, 1, 4]), np.array([3, 10])
     assert token_counts.count_by_section(sizes, ends, "start").tolist() == [2, 2]
