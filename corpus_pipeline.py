@@ -13,7 +13,7 @@ from settlekit.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score(docs, model).where(f"quality_score >= {GOOD_FROM}").select(*docs.columns)
+    return docs.where(quality.quality_of(model, spark)(docs["text"]) >= GOOD_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
