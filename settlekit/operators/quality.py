@@ -76,26 +76,22 @@ def check_foreign_keys(trades: DataFrame, cal: DataFrame, counterparties: DataFr
                        employees: DataFrame) -> DataFrame:
     """One row per trade row and broken reference: fk_name, transaction_id, bad_value.
 
-    Anti joins keep NULL references as broken and need no distinct build side
-    (a repeated dimension key matches the same rows). The calendar has a fixed size and
-    is broadcast; the growing dimensions are left to the planner, and adaptive
-    execution splits the partition of a hot counterparty.
+    One pass over the trades looks up all four references; a NULL one counts as broken, and
+    a repeated dimension key matches the same rows. The calendar has a fixed size and is
+    broadcast; the growing dimensions are left to the planner, and adaptive execution splits
+    the partition of a hot counterparty.
     """
-    days = sized_broadcast(cal.select(F.col("cal_date").alias("__k")))
-    refs = [
-        ("trade_date", days, F.date_format("trade_date", "yyyy-MM-dd")),
-        ("settlement_date", days, F.date_format("settlement_date", "yyyy-MM-dd")),
-        ("counterparty_id", counterparties.select(F.col("counterparty_id").alias("__k")),
-         F.col("counterparty_id")),
-        ("employee_id", employees.select(F.col("employee_id").alias("__k")),
-         F.col("employee_id")),
-    ]
-    frames = []
-    for name, dim, text in refs:
-        orphans = trades.join(dim, trades[name] == dim["__k"], "left_anti")
-        frames.append(orphans.select(F.lit(name).alias("fk_name"), "transaction_id",
-                                     text.alias("bad_value")))
-    return _union(frames)
+    day = cal.select("cal_date")
+    refs = {"trade_date": day, "settlement_date": day, "counterparty_id": counterparties.select("counterparty_id"),
+            "employee_id": employees.select("employee_id")}
+    rows = trades.select("transaction_id", *refs)
+    for name, known in refs.items():
+        keys = known.toDF("__key").distinct().withColumn(f"__known_{name}", F.lit(True))
+        rows = rows.join(sized_broadcast(keys) if known is day else keys, rows[name] == F.col("__key"), "left").drop("__key")
+    # String casts write dates as yyyy-MM-dd.
+    broken = F.array(*(F.when(F.col(f"__known_{name}").isNull(), F.struct(
+        F.lit(name).alias("fk_name"), F.col(name).cast("string").alias("bad_value"))) for name in refs))
+    return rows.select("transaction_id", F.explode(F.array_compact(broken)).alias("b")).select("b.fk_name", "transaction_id", "b.bad_value")
 
 
 def check_domains(tables: dict[str, DataFrame]) -> DataFrame:

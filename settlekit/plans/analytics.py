@@ -24,7 +24,7 @@ from settlekit.operators import questions as N
 from settlekit.operators import risk as RK
 from settlekit.operators import rules as R
 from settlekit.operators import views as V
-from settlekit.plans.kpis import cleaned
+from settlekit.plans.kpis import cleaned, first_deliveries
 from settlekit.sources.staging import stage
 from settlekit.sources.tables import ensure_checkpoint_dir, read_table
 
@@ -34,7 +34,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _deduped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.dedupe_trades(_t(spark, data_dir, "trades"))
+    return first_deliveries(spark, data_dir)
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from settlekit.operators import clean as C
 from settlekit.operators import kpi as K
 from settlekit.operators import views as V
-from settlekit.sources.tables import read_table
+from settlekit.sources.sinks import run_concurrently
+from settlekit.sources.staging import shared, stage
+from settlekit.sources.tables import read_table, table_paths
 
 VIEW_NAMES = {
     "vw_daily_transaction_volume": "daily_transaction_volume",
@@ -27,11 +29,10 @@ VIEW_NAMES = {
 }
 
 
-def analytics_relations(tables: dict[str, DataFrame], clean: DataFrame) -> dict[str, tuple[str, DataFrame]]:
-    """name -> (kind, DataFrame) for the 15 exposed names."""
-    trades = tables["trades"]
+def analytics_relations(tables: dict[str, DataFrame], clean: DataFrame, deduped: DataFrame) -> dict[str, tuple[str, DataFrame]]:
+    """name -> (kind, DataFrame) for the 15 exposed names. ``deduped`` holds the first
+    delivery of each of the trades, ``clean`` the cleaned ones."""
     cal = tables["trade_calendar"]
-    deduped = C.dedupe_trades(trades)
     views = {
         "vw_daily_transaction_volume": V.daily_transaction_volume(deduped, cal),
         "vw_settlement_success_rate": V.settlement_success_rate(deduped),
@@ -61,10 +62,21 @@ def register_views(spark: SparkSession, relations: dict[str, tuple[str, DataFram
 
 
 def register_analytics_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the 15 names over one state of the tables.
+
+    That state is copied once, so that the names go on agreeing with each other when a table
+    is replaced. Registering again takes up the new state.
+    """
+    def build() -> dict[str, tuple[str, DataFrame]]:
+        tables = dict(zip(names, run_concurrently([lambda n=n: stage(read_table(spark, data_dir, n), f"state-{n}") for n in names])))
+        cal = tables["trade_calendar"]
+        kept, deduped = run_concurrently([lambda: stage(C.kept_trades(tables["trades"], cal), "state-kept"),
+                                          lambda: stage(C.dedupe_trades(tables["trades"]), "state-first")])
+        clean, _ = C.clean_trades(tables["trades"], cal, tables["fx_rates"], kept=kept)
+        return analytics_relations(tables, clean, deduped)
+
     names = ["trades", "counterparties", "employees", "trade_calendar", "fx_rates"]
-    tables = {n: read_table(spark, data_dir, n) for n in names}
-    clean, _ = C.clean_trades(tables["trades"], tables["trade_calendar"], tables["fx_rates"])
-    return register_views(spark, analytics_relations(tables, clean))
+    return register_views(spark, shared(spark, "analytic-names", table_paths(data_dir, *names), build))
 
 
 # Reference SQL (DuckDB): the names exposed and their kinds.

@@ -10,21 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.operators import clean as C
 from settlekit.operators import kpi as K
-from settlekit.sources.staging import stage
-from settlekit.sources.tables import read_table
+from settlekit.sources.sinks import run_concurrently
+from settlekit.sources.staging import shared, stage
+from settlekit.sources.tables import read_table, table_paths
+
+
+def first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades reduced to the first delivery of each id, deduplicated once for all queries
+    over the same trades file."""
+    return shared(spark, "first-deliveries", table_paths(data_dir, "trades"),
+                  lambda: stage(C.dedupe_trades(read_table(spark, data_dir, "trades")), "first-deliveries"))
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trades; prints rows in, duplicates removed, cells filled and rows out.
 
-    The kept rows (calendar-dated first deliveries) are staged, so that the currency
-    gate, the median passes and the final plan share one dedupe."""
-    trades = read_table(spark, data_dir, "trades")
-    cal = read_table(spark, data_dir, "trade_calendar")
-    rates = read_table(spark, data_dir, "fx_rates")
-    kept = stage(C.kept_trades(trades, cal), "kept-trades")
-    out, stats = C.clean_trades(trades, cal, rates, kept=kept)
-    stats.rows_in = C.on_calendar(trades, cal).count()
+    The kept rows (calendar-dated first deliveries), their medians and counts are worked out
+    once for all queries over the same files."""
+    def build():
+        trades, cal, rates = (read_table(spark, data_dir, t) for t in ("trades", "trade_calendar", "fx_rates"))
+        kept, rows_in = run_concurrently([lambda: stage(C.kept_trades(trades, cal), "kept-trades"), C.on_calendar(trades, cal).count])
+        out, stats = C.clean_trades(trades, cal, rates, kept=kept)
+        stats.rows_in = rows_in
+        return out, stats
+
+    out, stats = shared(spark, "cleaned-trades", table_paths(data_dir, "trades", "trade_calendar", "fx_rates"), build)
     print(stats.summary())
     return out
 
@@ -55,7 +65,7 @@ def performance_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.dedupe_trades(read_table(spark, data_dir, "trades"))
+    return first_deliveries(spark, data_dir)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

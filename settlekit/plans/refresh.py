@@ -23,9 +23,10 @@ from settlekit.operators import kpi as K
 from settlekit.operators import measures as M
 from settlekit.operators import views as V
 from settlekit.plans import merge
+from settlekit.plans.kpis import first_deliveries
 from settlekit.sources import feed
 from settlekit.sources import sinks
-from settlekit.sources.staging import stage
+from settlekit.sources.staging import removes_staged, stage
 from settlekit.sources import warehouse as W
 from settlekit.sources.tables import new_run_dir, read_table, shared_dir
 from settlekit.schemas import TRADES
@@ -35,6 +36,7 @@ from settlekit.operators.kpi import DAILY_KPI_SQL, MONTHLY_KPI_SQL, PERFORMANCE_
 log = logging.getLogger(__name__)
 
 KPI_TABLES = ["daily_kpi", "monthly_kpi", "region_kpi"]
+VERSIONS_KEPT = 3
 
 
 @dataclass
@@ -67,7 +69,7 @@ def refresh_kpis_to(spark: SparkSession, trades: DataFrame, cal: DataFrame, rate
         "region_kpi": K.region_kpi(staged),
     }
     meta = {"duplicates_removed": rows_in - rows_out, "missing_numeric_cells": stats.missing_numeric_cells}
-    sinks.publish_tables(spark, tables, root, run_id, meta)
+    sinks.publish_tables(spark, tables, root, run_id, meta, keep=VERSIONS_KEPT)
     counts = sinks.published_counts(spark, root, KPI_TABLES)
     print(f"Refresh {run_id}: {rows_in} rows in, removed {meta['duplicates_removed']} duplicate rows, "
           f"filled {meta['missing_numeric_cells']} numeric cells, {rows_out} rows out")
@@ -81,9 +83,9 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def _root(spark: SparkSession, setting: str, job: str) -> str:
-    """The folder a job keeps its tables in from run to run, or a fresh one if ``setting`` is unset."""
-    return spark.conf.get(setting, None) or new_run_dir(spark, job)
+def warehouse_root(spark: SparkSession) -> str:
+    """Where the warehouse lies: ``settlekit.warehouse.root`` or the shared folder."""
+    return spark.conf.get("settlekit.warehouse.root", None) or f"{shared_dir(spark)}/settlekit/warehouse"
 
 
 def _report(spark: SparkSession, counts: dict[str, int], key: str) -> DataFrame:
@@ -95,12 +97,14 @@ def kpi_root(spark: SparkSession) -> str:
     return spark.conf.get("settlekit.kpi.root", None) or f"{shared_dir(spark)}/settlekit/published"
 
 
+@removes_staged
 def refresh_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     trades, cal, rates = _tables(spark, data_dir, "trades", "trade_calendar", "fx_rates")
     result = refresh_kpis_to(spark, trades, cal, rates, kpi_root(spark))
     return _report(spark, result.row_counts, "table_name")
 
 
+@removes_staged
 def daily_refresh_with_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh (failures propagate), then the digest from the published tables;
     a digest failure is logged and yields an empty result."""
@@ -142,6 +146,7 @@ def dashboard_datasets(daily: DataFrame, region: DataFrame, clean: DataFrame, de
     }
 
 
+@removes_staged
 def dashboard_datasets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI refresh, then every dashboard dataset rebuilt from the published KPI
     state and the staged cleaned trades, published together as one set."""
@@ -151,10 +156,10 @@ def dashboard_datasets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     result = refresh_kpis_to(spark, trades, cal, rates, root)
     # This run's own tables, whatever another run publishes meanwhile.
     daily, region = (spark.read.parquet(f"{root}/{t}/v={result.run_id}") for t in ("daily_kpi", "region_kpi"))
-    deduped = stage(C.dedupe_trades(trades), "deduped-trades")
+    deduped = first_deliveries(spark, data_dir)
     datasets = dashboard_datasets(daily, region, result.clean, deduped, cal, cps, emps)
     droot = f"{root}/dashboards"
-    sinks.publish_tables(spark, datasets, droot, result.run_id)
+    sinks.publish_tables(spark, datasets, droot, result.run_id, keep=VERSIONS_KEPT)
     counts = sinks.published_counts(spark, droot, list(datasets))
     return _report(spark, counts, "dataset")
 
@@ -185,9 +190,11 @@ def incremental_kpi_merge_to(spark: SparkSession, trades: DataFrame, cal: DataFr
 DEFAULT_CUTOFF = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
 
+@removes_staged
 def incremental_kpi_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     trades, cal, rates = _tables(spark, data_dir, "trades", "trade_calendar", "fx_rates")
-    return incremental_kpi_merge_to(spark, trades, cal, rates, _root(spark, "settlekit.merge.root", "incremental"), cutoff)
+    root = spark.conf.get("settlekit.merge.root", None) or new_run_dir(spark, "incremental")
+    return incremental_kpi_merge_to(spark, trades, cal, rates, root, cutoff)
 
 
 def load_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,10 +209,11 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.reconcile_counts(read_table(spark, data_dir, "trade_feed_lines"))
 
 
+@removes_staged
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, cal, cps, emps = _tables(spark, data_dir, "trade_feed_lines", "trade_calendar",
                                     "counterparties", "employees")
-    return W.load_warehouse(spark, lines, cal, cps, emps, _root(spark, "settlekit.warehouse.root", "warehouse")).report
+    return W.load_warehouse(spark, lines, cal, cps, emps, warehouse_root(spark)).report
 
 
 def _landed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -218,11 +226,12 @@ def load_warehouse_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.file_decisions(lines, W.checked_lines(lines, *dims))
 
 
+@removes_staged
 def refresh_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse from landed files, then rebuild the KPI tables from the
     trades it accepted; returns the daily KPI table of this run."""
     lines, cal, cps, emps = _landed(spark, data_dir)
-    load = W.load_warehouse(spark, lines, cal, cps, emps, _root(spark, "settlekit.warehouse.root", "warehouse"))
+    load = W.load_warehouse(spark, lines, cal, cps, emps, warehouse_root(spark))
     root = kpi_root(spark)
     result = refresh_kpis_to(spark, load.trades.drop("file_name", "line_number"), cal,
                              read_table(spark, data_dir, "fx_rates"), root)

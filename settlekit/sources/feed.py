@@ -18,12 +18,14 @@ from settlekit.functions.joins import spread
 from settlekit.schemas import TRADE_FILE_COLUMNS
 
 # A field is either a double-quoted string (quotes inside doubled) or a run of
-# non-comma characters; each match starts at the line start or after a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+# non-comma characters; each match starts at the line start or after a comma. Possessive
+# repeats never go back, so a field of any length needs no stack.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD_PATTERN = rf"(?:^|,)({QUOTED}(?=,|\z)|[^,]*+)"
+QUOTED_PATTERN = rf"^{QUOTED}\z"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 INT_PATTERN = r"^[+-]?\d+$"
-DECIMAL_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
+DECIMAL_PATTERN = r"^[+-]?(?:\d++(?:\.\d{{0,{scale}}}0*+)?|\.(?=\d)\d{{0,{scale}}}0*+)\z"
 
 # Column limits of the landed fields, in characters.
 FIELD_LIMITS = {
@@ -40,14 +42,14 @@ LOADED_COLUMNS = TRADE_FILE_COLUMNS + ["file_name", "line_number"]
 
 
 def _unquote(raw: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')
-    return F.when(raw.rlike(QUOTED_PATTERN), inner).otherwise(raw)
+    inner = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.startswith('"') & raw.rlike(QUOTED_PATTERN), inner).otherwise(raw)
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
-    """Add ``__raw`` (the raw fields) and ``__f`` (unquoted field texts)."""
-    raw = F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 1)
-    return lines.withColumn("__raw", raw).withColumn("__f", F.transform("__raw", _unquote))
+    """Add ``__f``: the texts of the fields. Quotes in a field that isn't quoted as a whole are text."""
+    quoted = F.transform(F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 1), _unquote)
+    return lines.withColumn("__f", F.when(F.col("line").contains('"'), quoted).otherwise(F.split("line", ",", -1)))
 
 
 def _field(i: int) -> Column:
@@ -64,9 +66,9 @@ def _typed() -> dict[str, Column]:
         elif name == "trade_hour":
             out[name] = F.when(f.rlike(INT_PATTERN), f.try_cast("int")).try_cast("smallint")
         elif name in DECIMAL_TYPES:
-            value = f.try_cast(DECIMAL_TYPES[name])
-            # A cast rounds surplus decimals; such an amount does not fit.
-            out[name] = F.when(f.rlike(DECIMAL_PATTERN) & (value == f.try_cast("decimal(38,10)")), value)
+            # A cast would round surplus decimals, so such an amount doesn't fit.
+            scale = DECIMAL_TYPES[name][:-1].split(",")[1]
+            out[name] = F.when(f.rlike(DECIMAL_PATTERN.format(scale=scale)), f.try_cast(DECIMAL_TYPES[name]))
         elif name == "sla_met":
             out[name] = F.when(f == "True", F.lit(True)).when(f == "False", F.lit(False))
         elif name == "failure_reason":
@@ -79,10 +81,7 @@ def _typed() -> dict[str, Column]:
 def _problems(typed: dict[str, Column]) -> Column:
     """Array of the reasons a data line is bad (empty when it is good)."""
     checks = [
-        (F.size("__raw") != N_FIELDS, F.lit("field count")),
-        (F.exists("__raw", lambda r: r.contains('"') & ~r.rlike(QUOTED_PATTERN)), F.lit("stray quote")),
-        # Characters the field pattern skipped (e.g. text after a closing quote).
-        (F.array_join("__raw", ",") != F.col("line"), F.lit("malformed quoting")),
+        (F.size("__f") != N_FIELDS, F.lit("field count")),
     ]
     for i, name in enumerate(TRADE_FILE_COLUMNS):
         f = _field(i)

@@ -4,11 +4,14 @@ Published tables are replaced as a set. Each run writes every table to a new
 version folder, then records one commit marker naming the run; readers follow
 the latest marker. A failed run leaves no marker, so readers keep seeing the
 previous complete set, and nothing a reader might be using is deleted in place.
+A process that publishes again and again removes its own versions once they are a
+few behind; those of other processes are left to whoever looks after the storage.
 The marker also carries run metadata such as an incremental cutoff.
 """
 
 from __future__ import annotations
 
+import contextvars
 import datetime as dt
 import json
 import uuid
@@ -70,7 +73,8 @@ def run_concurrently(tasks: list, max_workers: int = 8) -> list:
     if len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
+        # Each task knows which job it belongs to.
+        futures = [pool.submit(contextvars.copy_context().run, t) for t in tasks]
         return [f.result() for f in futures]
 
 
@@ -80,24 +84,38 @@ def published_counts(spark: SparkSession, root: str, names: list[str]) -> dict[s
     return dict(zip(names, counts))
 
 
+# Versions this process has committed, oldest first, by root and set of tables.
+_committed: dict[tuple[str, ...], list[str]] = {}
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-                   run_id: str | None = None, meta: dict | None = None) -> str:
+                   run_id: str | None = None, meta: dict | None = None, keep: int | None = None) -> str:
     """Write each table as a new version under ``root`` and commit them together.
 
-    Returns the run id. Tables are written first; the commit marker last.
+    Returns the run id. Tables are written first; the commit marker last. ``meta`` may name
+    further ``tables`` that the caller has written under this run id. With ``keep``, the
+    versions of the same tables that this process committed before go, except for the last
+    ``keep`` in all, so that readers of a recent version are not disturbed.
     """
     run_id = run_id or new_run_id()
     run_concurrently(
         [lambda n=name, d=df: d.write.mode("errorifexists").parquet(f"{root}/{n}/v={run_id}")
          for name, df in tables.items()]
     )
-    marker = json.dumps({"run_id": run_id, "tables": sorted(tables), **(meta or {})})
-    if meta and "tables" in meta:
-        # Tables written by the caller under this run id, committed here.
-        marker = json.dumps({"run_id": run_id, **meta})
+    names = sorted({*tables, *(meta or {}).get("tables", [])})
+    marker = json.dumps({"run_id": run_id, **(meta or {}), "tables": names})
     spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode("errorifexists").text(
         f"{root}/_commits/{run_id}"
     )
+    if keep:
+        own = _committed.setdefault((root, *names), [])
+        own.append(run_id)
+        while len(own) > keep:
+            old = own.pop(0)
+            # The marker goes first, so that no reader is sent to missing data.
+            for path in (f"{root}/_commits/{old}", *(f"{root}/{n}/v={old}" for n in names)):
+                target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
     return run_id
 
 

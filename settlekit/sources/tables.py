@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from settlekit.schemas import TABLE_SCHEMAS
 
 
+def table_paths(data_dir: str, *names: str) -> list[str]:
+    """Where the tables ``names`` of a data folder lie."""
+    return [f"{data_dir.rstrip('/')}/{n}.parquet" for n in names]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet`` with its declared schema."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return reader.parquet(*table_paths(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -5,16 +5,17 @@ when it parses cleanly, none of its ids repeats inside it or in an earlier
 accepted file, and every date, counterparty and employee it references exists.
 
 The order only matters for files that share ids with other candidate files
-(typically a re-sent copy). Ids held by the same files say the same thing, so
-they are reduced to one row per file and group of files before the shared files
-are settled in rounds: a file that no undecided earlier file precedes in any of
-its groups is decided. Each round works on that small table and is checkpointed.
+(typically a re-sent copy, or one that begins with the last trades of the file
+before). Ids held by the same files say the same thing, so they are reduced to one
+row per file and group of files. That small table is walked in name order, in as
+many steps as its size asks for, however long the chains of files are.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +24,10 @@ from settlekit.functions.numeric import count_if
 from settlekit.sources import sinks
 from settlekit.sources.feed import LOADED_COLUMNS, parse_feed
 from settlekit.sources.staging import stage
-from settlekit.sources.tables import ensure_checkpoint_dir
-
 
 WAREHOUSE_TABLE_NAMES = ["calendar", "employees", "counterparties", "trades"]
+SETTLED_AT_ONCE = 1_000_000
+VERSIONS_KEPT = 3
 
 
 def _flag_unknown(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
@@ -48,31 +49,43 @@ def checked_lines(lines: DataFrame, cal: DataFrame, counterparties: DataFrame, e
                              "unknown_counterparty", "unknown_employee"), "checked-lines")
 
 
-def _settle_shared(occurrences: DataFrame) -> DataFrame:
+def take_in_order(files: pd.DataFrame) -> pd.DataFrame:
+    """Accept or refuse each file, in name order: it is refused if a group of ids it holds was
+    taken before. ``files`` has a row per file and group: file_name, held_by, taken (by a file
+    settled earlier). Returns them with ``accepted``."""
+    files = files.sort_values("file_name", key=lambda names: names.str.encode("utf-8"), kind="stable")
+    taken = set(files["held_by"][files["taken"]])
+    verdicts = {}
+    for name, groups in files.groupby("file_name", sort=False)["held_by"]:
+        verdicts[name] = taken.isdisjoint(groups)
+        if verdicts[name]:
+            taken.update(groups)
+    return files.assign(accepted=files["file_name"].map(verdicts).astype(bool))[["file_name", "held_by", "accepted"]]
+
+
+def _settle_shared(occurrences: DataFrame, at_once: int = SETTLED_AT_ONCE) -> DataFrame:
     """Accept or refuse files that share ids, in file-name order.
 
     ``occurrences`` holds distinct (transaction_id, file_name) of candidate files.
-    Returns (file_name, accepted) of the files that share an id with another.
+    Returns (file_name, accepted) of the files that share an id with another. Files are
+    settled in steps of about ``at_once`` rows, each in the light of those before.
     """
-    ensure_checkpoint_dir(occurrences.sparkSession)
     holders = occurrences.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("files"),
         # Equal for ids that lie in the same files.
-        F.struct(F.bit_xor(F.xxhash64("file_name")).alias("a"), F.bit_xor(F.xxhash64("file_name", F.lit(1))).alias("b")).alias("held_by"),
+        F.concat(F.bit_xor(F.xxhash64("file_name")), F.lit("/"), F.bit_xor(F.xxhash64("file_name", F.lit(1)))).alias("held_by"),
     ).where(F.col("files") > 1)
-    shared = stage(occurrences.join(holders, "transaction_id").select("held_by", "file_name").distinct(), "shared-files")
-    state = shared.select("file_name").distinct().withColumn("accepted", F.lit(None).cast("boolean")).checkpoint()
-    while not state.where(F.col("accepted").isNull()).isEmpty():
-        first = shared.join(state, "file_name").groupBy("held_by").agg(
-            F.min(F.when(F.col("accepted").isNull(), F.col("file_name"))).alias("open"),
-            F.min(F.when(F.col("accepted"), F.col("file_name"))).alias("taken"))
-        verdict = shared.join(first, "held_by").groupBy("file_name").agg(
-            F.bool_or(F.coalesce(F.col("taken") < F.col("file_name"), F.lit(False))).alias("late"),
-            F.bool_and(F.coalesce(F.col("open") >= F.col("file_name"), F.lit(True))).alias("next"))
-        decided = F.when(F.col("late"), False).when(F.col("next"), True)
-        state = state.join(verdict, "file_name").select(
-            "file_name", F.coalesce("accepted", decided).alias("accepted")).checkpoint()
-    return state
+    held = stage(occurrences.join(holders, "transaction_id").select("held_by", "file_name").distinct(), "shared-files")
+    steps = -(-held.count() // at_once) or 1
+    ranges = stage(held.repartitionByRange(steps, "file_name").withColumn("step", F.spark_partition_id()), "shared-files")
+    settled = stage(ranges.select("file_name", "held_by", F.lit(False).alias("accepted")).limit(0), "settled-files")
+    for step in range(steps):
+        taken = settled.where("accepted").select("held_by", F.lit(True).alias("before"))
+        rows = ranges.where(F.col("step") == step).join(taken, "held_by", "left").select(
+            "step", "file_name", "held_by", F.coalesce("before", F.lit(False)).alias("taken"))
+        done = stage(rows.groupBy("step").applyInPandas(take_in_order, "file_name string, held_by string, accepted boolean"), "settled-files")
+        settled = settled.unionByName(done)
+    return settled.select("file_name", "accepted").distinct()
 
 
 def file_decisions(lines: DataFrame, rows: DataFrame) -> DataFrame:
@@ -133,29 +146,29 @@ def load_warehouse(spark: SparkSession, lines: DataFrame, cal: DataFrame, counte
     """Replace the four warehouse tables under ``target`` and reconcile source
     and loaded row counts per table.
 
-    The dimensions are published first, then the trades of accepted files with
-    the reconciliation report and the decision on each file; each step is a new committed version, so
-    readers (``sinks.read_published``) switch only to complete tables and no
-    earlier version is deleted.
+    Dimensions and the trades of accepted files are written first, with the reconciliation
+    report and the decision on each file, and then committed together: readers
+    (``sinks.read_published``) see the old warehouse or the new one, and a run that stops in
+    between leaves the old one whole.
     """
     dims = {"calendar": cal, "employees": employees, "counterparties": counterparties}
-    sinks.publish_tables(spark, dims, target, meta={"step": "dimensions"})
+    run = sinks.new_run_id()
     rows = checked_lines(lines, cal, counterparties, employees)
     decisions = stage(file_decisions(lines, rows), "file-decisions")
     accepted = decisions.where("accepted").select("file_name")
-    run = sinks.new_run_id()
-    rows.join(accepted, "file_name", "left_semi").select(*LOADED_COLUMNS).write.parquet(f"{target}/trades/v={run}")
-    loaded = sinks.published_counts(spark, target, list(dims))
-    loaded["trades"] = spark.read.parquet(f"{target}/trades/v={run}").count()
-    source = dict(zip(dims, sinks.run_concurrently([df.count for df in dims.values()])))
+    tables = {**dims, "trades": rows.join(accepted, "file_name", "left_semi").select(*LOADED_COLUMNS), "file_decisions": decisions}
+    # Dimensions come before the trades that refer to them.
+    for names in (list(dims), ["trades", "file_decisions"]):
+        sinks.run_concurrently([lambda n=n: tables[n].write.parquet(f"{target}/{n}/v={run}") for n in names])
+    counts = [df.count for df in dims.values()]
+    counts += [spark.read.parquet(f"{target}/{n}/v={run}").count for n in [*dims, "trades"]]
+    counts = sinks.run_concurrently(counts)
+    source, loaded = dict(zip(dims, counts)), dict(zip([*dims, "trades"], counts[len(dims):]))
     source["trades"] = decisions.agg(F.coalesce(F.sum("data_lines"), F.lit(0))).first()[0]
     counts = [(n, source[n], loaded[n], "OK" if source[n] == loaded[n] else "MISMATCH")
               for n in WAREHOUSE_TABLE_NAMES]
     report = spark.createDataFrame(counts, "table_name string, source_rows bigint, loaded_rows bigint, status string")
-    report.coalesce(1).write.parquet(f"{target}/reconciliation/v={run}")
-    decisions.write.parquet(f"{target}/file_decisions/v={run}")
-    sinks.publish_tables(spark, {}, target, run_id=run,
-                         meta={"step": "trades", "tables": ["trades", "reconciliation", "file_decisions"]})
+    sinks.publish_tables(spark, {"reconciliation": report.coalesce(1)}, target, run_id=run, meta={"tables": list(tables)}, keep=VERSIONS_KEPT)
     for name, src, got, status in counts:
         print(f"{name}: {src} source rows, {got} loaded, {status}")
     published = (spark.read.parquet(f"{target}/{t}/v={run}") for t in ("trades", "reconciliation", "file_decisions"))

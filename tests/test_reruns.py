@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 
 import pandas as pd
@@ -15,10 +16,14 @@ from settlekit.plans import analytics, catalog, kpis, merge, refresh
 from settlekit.sources import sinks
 from settlekit.sources.tables import read_table
 from tests.compare import assert_same_rows
+from tests.conftest import TABLES
 
 
 def test_a_replaced_table_is_seen_by_the_next_call(spark, sf0001, sf001, work_dir):
-    folder = shutil.copytree(sf0001, f"{work_dir}/data", ignore=shutil.ignore_patterns("documents*", "embeddings*"))
+    folder = f"{work_dir}/data"
+    os.mkdir(folder)
+    for table in TABLES:  # contents only: the tables may be read-only
+        shutil.copyfile(f"{sf0001}/{table}.parquet", f"{folder}/{table}.parquet")
     jobs = (kpis.daily_kpi, analytics.counterparty_ranking)
     before = [job(spark, folder).count() for job in jobs]
     for table in ("trades", "counterparties"):
