@@ -1,4 +1,5 @@
-"""Monthly KPI forecasts by additive Holt-Winters exponential smoothing.
+"""Monthly KPI forecasts by exponential smoothing: of yearly growth for volumes, and additive
+Holt-Winters for rates and short series.
 
 Monthly series are built with Spark aggregates from the daily KPI table; each
 (series key, metric) pair is then fitted in its own pandas task with
@@ -33,6 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ALPHAS = (0.1, 0.3, 0.5, 0.7, 0.9)
 BETAS = (0.05, 0.1, 0.2, 0.4)
 GAMMAS = (0.1, 0.3, 0.5)
+GROWTH_WEIGHT = 0.3
 
 
 def _holt_winters(y: np.ndarray, season: int, a: float, b: float, g: float):
@@ -79,6 +81,30 @@ def fit_forecast(y: np.ndarray, horizon: int, season: int, level: float):
     return out
 
 
+def grow_forecast(y: np.ndarray, horizon: int, season: int, level: float):
+    """Forecasts and interval half-widths for a volume: last year's months times the growth
+    over a year, which is smoothed exponentially over the months seen so far."""
+    rates = y[season:] / np.maximum(y[:-season], 1e-9)
+    growth, misses = 1.0, []
+    for i, rate in enumerate(rates):
+        if i:
+            misses.append(rate / max(growth, 1e-9) - 1)
+        growth = rate if not i else GROWTH_WEIGHT * rate + (1 - GROWTH_WEIGHT) * growth
+    if len(misses) < 3:  # too few to tell: how much months differ from their neighbours
+        misses = np.diff(y) / np.maximum(y[:-1], 1e-9)
+    spread = NormalDist().inv_cdf(0.5 + level / 2) * float(np.sqrt(np.mean(np.square(misses))))
+    points = list(y)
+    for _ in range(horizon):
+        points.append(points[-season] * growth)
+    return [(p, abs(p) * spread) for p in points[len(y):]]
+
+
+def _forecasts(metric: str, y: np.ndarray, horizon: int, season: int, level: float):
+    """Volumes grow from year to year; a rate, and a volume without a full year, is smoothed as it is."""
+    grows = metric != "failure_rate" and len(y) >= season and (y > 0).all()
+    return (grow_forecast if grows else fit_forecast)(y, horizon, season, level)
+
+
 def _month_range(first: str, last: str) -> list[str]:
     return [p.strftime("%Y-%m") for p in pd.period_range(first, last, freq="M")]
 
@@ -102,7 +128,7 @@ def _forecast_group(horizon: int, season: int, level: float):
             months, y = months[:-1], y[:-1]
         if len(y) >= 2:
             future = pd.period_range(months[-1], periods=horizon + 1, freq="M")[1:]
-            for p, (point, width) in zip(future, fit_forecast(y, horizon, season, level)):
+            for p, (point, width) in zip(future, _forecasts(metric, y, horizon, season, level)):
                 vals = np.clip([point, point - width, point + width], lo_b, hi_b)
                 rows.append((metric, p.strftime("%Y-%m"), float(vals[0]), float(vals[1]),
                              float(vals[2]), True))
@@ -150,3 +176,40 @@ def forecast_kpis(daily: DataFrame, by: list[str] | None = None, horizon: int =
                                "value", "last_day")
         return series.groupBy(*by, "metric").applyInPandas(keyed, f"{key_schema}, {OUTPUT_SCHEMA}")
     return series.groupBy("metric").applyInPandas(fn, OUTPUT_SCHEMA)
+
+
+BACKTEST_SCHEMA = ("metric string, origin_month string, target_month string, horizon int, actual double, naive_forecast double, "
+                   "forecast double, lower double, upper double")
+BACKTEST_NAMES = {"trade_count": "transactions"}
+
+
+def _backtest_group(horizon: int, first: int, season: int, level: float):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        metric = pdf["metric"].iloc[0]
+        known = pdf.set_index("year_month")["value"]
+        months = _month_range(known.index.min(), known.index.max())
+        series = known.reindex(months)
+        y = (series.ffill() if metric == "failure_rate" else series.fillna(0.0)).to_numpy(dtype=float)
+        rows = []
+        for origin in range(first - 1, len(y)):
+            if months[origin] not in known.index:
+                continue
+            for h, (point, width) in enumerate(_forecasts(metric, y[: origin + 1], horizon, season, level), 1):
+                target = origin + h
+                if target < len(y) and months[target] in known.index:
+                    point, low, high = np.clip([point, point - width, point + width], *METRIC_BOUNDS[metric])
+                    year_before = known.get(months[target - season]) if target >= season else None
+                    rows.append((BACKTEST_NAMES.get(metric, metric), months[origin], months[target], h, y[target], year_before, point, low, high))
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in BACKTEST_SCHEMA.split(", ")])
+
+    return run
+
+
+def backtest_kpi_forecasts(daily: DataFrame, horizon: int = 6, first: int = 12, season: int = 12, level: float = 0.95) -> DataFrame:
+    """Forecasts of past months beside what happened, to show how far they can be trusted.
+
+    Every month with trades from the ``first`` calendar month on is an origin: the model is
+    fitted on the months up to it and forecasts those of the next ``horizon`` that have
+    trades. ``naive_forecast`` is the value a year before the target, if there was one.
+    """
+    return monthly_series(daily).groupBy("metric").applyInPandas(_backtest_group(horizon, first, season, level), BACKTEST_SCHEMA)

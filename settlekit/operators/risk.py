@@ -72,6 +72,43 @@ def counterparty_peak_exposure(clean: DataFrame, counterparties: DataFrame) -> D
         (F.col("p.value").cast("double") / 100.0).alias("peak_exposure_usd"), F.col("p.trades").alias("open_trades"))
 
 
+def counterparty_default_exposure(clean: DataFrame, counterparties: DataFrame, reason: str = "Counterparty Default") -> DataFrame:
+    """Per counterparty and day it defaulted on a trade: the defaults, and what was open with
+    it that day, in all and of trades that failed as well.
+
+    A default is a failed trade whose reason begins with ``reason``, on its settlement date.
+    A trade is open from its trade date until the day before it settles: it adds to the
+    running totals on the one and takes off on the other. Changes are summed per day first,
+    so the window holds one row per day, however busy the counterparty.
+    """
+    value = F.coalesce(cents("trade_value_usd"), F.lit(0)).cast("decimal(20,0)")
+    none = F.lit(0).cast("decimal(20,0)")
+    failed = F.col("is_failed") == 1
+
+    def event(day: str, sign: int | None) -> Column:
+        amount = none if sign is None else (value * sign).cast("decimal(20,0)")
+        step, lost = F.lit(sign or 0), F.when(failed, sign or 0).otherwise(0)
+        default = sign is None
+        return F.struct(F.col(day).alias("day"), F.lit(int(default)).alias("defaults"), (value if default else none).alias("defaulted"),
+                        step.alias("open"), amount.alias("value"), lost.alias("failed"), F.when(failed, amount).otherwise(none).alias("failed_value"))
+
+    opened = F.col("settlement_date") > F.col("trade_date")
+    events = F.array_compact(F.array(
+        F.when(opened, event("trade_date", 1)), F.when(opened, event("settlement_date", -1)),
+        F.when(failed & F.col("failure_reason").startswith(reason), event("settlement_date", None))))
+    names = ["defaults", "defaulted", "open", "value", "failed", "failed_value"]
+    daily = clean.select("counterparty_id", F.explode(events).alias("e")).groupBy("counterparty_id", F.col("e.day").alias("day")).agg(
+        *(F.sum(f"e.{c}").alias(c) for c in names))
+    so_far = Window.partitionBy("counterparty_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    levels = daily.select("counterparty_id", "day", "defaults", "defaulted", *(F.sum(c).over(so_far).alias(c) for c in names[2:])).where("defaults > 0")
+    usd = lambda c: F.col(c).cast("double") / 100.0
+    return levels.join(counterparties.select("counterparty_id", "risk_rating"), "counterparty_id", "left").select(
+        "counterparty_id", F.col("day").alias("default_date"), "risk_rating",
+        F.col("defaults").alias("defaulted_trades"), usd("defaulted").alias("defaulted_value_usd"),
+        F.col("open").alias("open_trades"), usd("value").alias("open_value_usd"),
+        F.col("failed").alias("failed_open_trades"), usd("failed_value").alias("failed_open_value_usd"))
+
+
 # Reference SQL (DuckDB) for what the reports return.
 FLAG_KPI_RISKS_SQL = f"""
 WITH clean AS ({CLEAN_TRADES_SQL}),
@@ -100,3 +137,16 @@ peaks AS (SELECT *, row_number() OVER (PARTITION BY counterparty_id ORDER BY val
 SELECT p.counterparty_id, c.risk_rating, p.day AS peak_date, p.value::DOUBLE / 100 AS peak_exposure_usd, p.trades AS open_trades
 FROM peaks p LEFT JOIN counterparties c USING (counterparty_id) WHERE rn = 1
 """
+
+_VALUE = "coalesce(sum(round_even({0}.trade_value_usd * 100, 0)::BIGINT){1}, 0)::DOUBLE / 100"
+COUNTERPARTY_DEFAULT_EXPOSURE_SQL = f"""
+WITH clean AS ({CLEAN_TRADES_SQL}),
+defaults AS (SELECT c.counterparty_id, c.settlement_date AS day, count(*) AS n, {_VALUE.format('c', '')} AS v
+             FROM clean c WHERE is_failed = 1 AND starts_with(failure_reason, 'Counterparty Default') GROUP BY ALL)
+SELECT d.counterparty_id, d.day AS default_date, p.risk_rating, d.n AS defaulted_trades, d.v AS defaulted_value_usd,
+       count(o.transaction_id) AS open_trades, {_VALUE.format('o', '')} AS open_value_usd,
+       count(o.transaction_id) FILTER (o.is_failed = 1) AS failed_open_trades, {_VALUE.format('o', ' FILTER (o.is_failed = 1)')} AS failed_open_value_usd
+FROM defaults d LEFT JOIN clean o ON o.counterparty_id = d.counterparty_id AND o.trade_date <= d.day AND o.settlement_date > d.day
+LEFT JOIN counterparties p ON p.counterparty_id = d.counterparty_id
+GROUP BY ALL
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from settlekit.operators import approx as A
 from settlekit.operators import clean as C
 from settlekit.operators import dashboards as D
+from settlekit.operators import development as DV
 from settlekit.operators import forecast as FC
 from settlekit.operators import kpi as K
 from settlekit.operators import measures as M
@@ -329,3 +330,21 @@ def predict_settlement_failures(spark, data_dir, cutoff=dt.date(2026, 4, 1)):
     ensure_checkpoint_dir(spark)
     return PR.predict_settlement_failures(_deduped(spark, data_dir), _t(spark, data_dir, "counterparties"),
                                           _t(spark, data_dir, "trade_calendar"), cutoff)
+
+
+def counterparty_default_exposure(spark, data_dir):
+    return RK.counterparty_default_exposure(cleaned(spark, data_dir), _t(spark, data_dir, "counterparties"))
+
+
+# Development ------------------------------------------------------------------
+
+def explain_profit_change(spark, data_dir):
+    return DV.explain_profit_change(cleaned(spark, data_dir))
+
+
+def onboarding_cohorts(spark, data_dir):
+    return DV.onboarding_cohorts(cleaned(spark, data_dir), _t(spark, data_dir, "counterparties"))
+
+
+def backtest_kpi_forecasts(spark, data_dir):
+    return FC.backtest_kpi_forecasts(_daily(spark, data_dir))

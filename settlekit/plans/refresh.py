@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from settlekit.operators import clean as C
 from settlekit.operators import dashboards as D
 from settlekit.operators import kpi as K
+from settlekit.operators import labels
 from settlekit.operators import measures as M
 from settlekit.operators import views as V
 from settlekit.plans import merge
@@ -226,6 +227,26 @@ def load_warehouse_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.file_decisions(lines, W.checked_lines(lines, *dims))
 
 
+def repair_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse from landed files, then add the sound trades of refused ones to it
+    and set their faulty lines aside; returns the trades recovered."""
+    lines, *dims = _landed(spark, data_dir)
+    root = warehouse_root(spark)
+    load = W.load_warehouse(spark, lines, *dims, root)
+    recovered, faulty = W.recover_trades(W.checked_lines(lines, *dims), load.decisions)
+    recovered = stage(recovered, "recovered")
+    print(f"{W.add_recovered(spark, recovered, faulty, lines, root)} trades of refused files added to the warehouse")
+    return recovered
+
+
+def correct_trade_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the trades, one row per id, with corrected labels; returns the labels that were
+    not exactly known, with their corrections."""
+    trades, known = first_deliveries(spark, data_dir), labels.known_labels(read_table(spark, data_dir, "fx_rates"))
+    sinks.publish_tables(spark, {"trades": labels.corrected_trades(trades, known)}, f"{shared_dir(spark)}/settlekit/corrected", keep=VERSIONS_KEPT)
+    return labels.label_corrections(trades, known)
+
+
 @removes_staged
 def refresh_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse from landed files, then rebuild the KPI tables from the

@@ -47,9 +47,11 @@ def _unquote(raw: Column) -> Column:
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
-    """Add ``__f``: the texts of the fields. Quotes in a field that isn't quoted as a whole are text."""
-    quoted = F.transform(F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 1), _unquote)
-    return lines.withColumn("__f", F.when(F.col("line").contains('"'), quoted).otherwise(F.split("line", ",", -1)))
+    """Add ``__raw`` (the raw fields) and ``__f`` (unquoted field texts). A quote inside a
+    field that doesn't begin with one is text."""
+    quoted = F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 1)
+    raw = F.when(F.col("line").contains('"'), quoted).otherwise(F.split("line", ",", -1))
+    return lines.withColumn("__raw", raw).withColumn("__f", F.transform("__raw", _unquote))
 
 
 def _field(i: int) -> Column:
@@ -81,7 +83,9 @@ def _typed() -> dict[str, Column]:
 def _problems(typed: dict[str, Column]) -> Column:
     """Array of the reasons a data line is bad (empty when it is good)."""
     checks = [
-        (F.size("__f") != N_FIELDS, F.lit("field count")),
+        (F.size("__raw") != N_FIELDS, F.lit("field count")),
+        # A quoted field that is never closed, or has text after its closing quote.
+        (F.exists("__raw", lambda r: r.startswith('"') & ~r.rlike(QUOTED_PATTERN)), F.lit("malformed quoting")),
     ]
     for i, name in enumerate(TRADE_FILE_COLUMNS):
         f = _field(i)

@@ -37,15 +37,15 @@ def _flag_unknown(rows: DataFrame, column: str, known: DataFrame, flag: str) ->
 
 
 def checked_lines(lines: DataFrame, cal: DataFrame, counterparties: DataFrame, employees: DataFrame) -> DataFrame:
-    """Every data line, typed, with its faults as flags: is_bad, unknown_date,
+    """Every data line, typed, with its ``problems`` and its faults as flags: is_bad, unknown_date,
     unknown_counterparty and unknown_employee. Written once, as several steps read it."""
-    rows = parse_feed(lines).select(*LOADED_COLUMNS, "is_bad")
+    rows = parse_feed(lines).select(*LOADED_COLUMNS, "is_bad", "problems")
     days = cal.select("cal_date")
     rows = _flag_unknown(rows, "trade_date", days, "__trade_date")
     rows = _flag_unknown(rows, "settlement_date", days, "__settlement_date")
     rows = _flag_unknown(rows, "counterparty_id", counterparties.select("counterparty_id"), "unknown_counterparty")
     rows = _flag_unknown(rows, "employee_id", employees.select("employee_id"), "unknown_employee")
-    return stage(rows.select(*LOADED_COLUMNS, "is_bad", (F.col("__trade_date") | F.col("__settlement_date")).alias("unknown_date"),
+    return stage(rows.select(*LOADED_COLUMNS, "is_bad", "problems", (F.col("__trade_date") | F.col("__settlement_date")).alias("unknown_date"),
                              "unknown_counterparty", "unknown_employee"), "checked-lines")
 
 
@@ -173,3 +173,37 @@ def load_warehouse(spark: SparkSession, lines: DataFrame, cal: DataFrame, counte
         print(f"{name}: {src} source rows, {got} loaded, {status}")
     published = (spark.read.parquet(f"{target}/{t}/v={run}") for t in ("trades", "reconciliation", "file_decisions"))
     return WarehouseLoad(target, run, *published)
+
+
+UNKNOWN = ["unknown_date", "unknown_counterparty", "unknown_employee"]
+
+
+def recover_trades(rows: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Trades that refused files hold on sound lines, and the lines of all files that aren't sound.
+
+    ``rows`` are the ``checked_lines`` of the files and ``decisions`` what became of them. A
+    trade that stands in an accepted file is not recovered; of several sound lines with one id
+    the first by file name and line counts. Faulty lines come with their ``reason``.
+    """
+    faulty = F.col("is_bad") | F.greatest(*UNKNOWN)
+    accepted = decisions.where("accepted").select("file_name")
+    loaded = rows.join(accepted, "file_name", "left_semi").select("transaction_id")
+    sound = rows.where(~faulty).join(accepted, "file_name", "left_anti").join(loaded, "transaction_id", "left_anti")
+    place = ["file_name", "line_number"]
+    first = sound.groupBy("transaction_id").agg(F.min(F.struct(*place, *(c for c in LOADED_COLUMNS if c not in place))).alias("t"))
+    reasons = F.concat_ws("; ", "problems", *(F.when(F.col(c) & ~F.col("is_bad"), F.lit(c.replace("_", " "))) for c in UNKNOWN))
+    return first.select(*(f"t.{c}" for c in LOADED_COLUMNS)), rows.where(faulty).select(*place, reasons.alias("reason"))
+
+
+def add_recovered(spark: SparkSession, recovered: DataFrame, faulty: DataFrame, lines: DataFrame, target: str) -> int:
+    """Add recovered trades to the warehouse under ``target`` and set the faulty lines aside.
+
+    Trades already there are not added again, so a second run adds none. Returns how many were.
+    """
+    held = sinks.read_published(spark, target, "trades")
+    new = stage(recovered.join(held.select("transaction_id"), "transaction_id", "left_anti").select(*LOADED_COLUMNS), "recovered")
+    quarantine = lines.join(faulty, ["file_name", "line_number"]).select("file_name", "line_number", "line", "reason")
+    added = new.count()
+    tables = {"quarantine": quarantine} | ({"trades": held.select(*LOADED_COLUMNS).unionByName(new)} if added else {})
+    sinks.publish_tables(spark, tables, target, keep=VERSIONS_KEPT)
+    return added

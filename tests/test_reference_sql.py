@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from settlekit.operators import clean, dashboards, kpi, measures, profile, quality, questions, risk, rules, views
+from settlekit.operators import (clean, dashboards, development, kpi, labels, measures, profile, quality, questions, risk,
+                                 rules, views)
 from settlekit.plans import analytics as AN
 from settlekit.plans import kpis as KP
+from settlekit.plans import refresh as RF
 from tests.compare import assert_matches_sql
 
 CASES = {
@@ -77,6 +79,10 @@ CASES = {
     "revenue_growth_by_region": (AN.revenue_growth_by_region, measures.REVENUE_GROWTH_BY_REGION_SQL),
     "flag_kpi_risks": (AN.flag_kpi_risks, risk.FLAG_KPI_RISKS_SQL),
     "counterparty_peak_exposure": (AN.counterparty_peak_exposure, risk.COUNTERPARTY_PEAK_EXPOSURE_SQL),
+    "counterparty_default_exposure": (AN.counterparty_default_exposure, risk.COUNTERPARTY_DEFAULT_EXPOSURE_SQL),
+    "explain_profit_change": (AN.explain_profit_change, development.EXPLAIN_PROFIT_CHANGE_SQL),
+    "onboarding_cohorts": (AN.onboarding_cohorts, development.ONBOARDING_COHORTS_SQL),
+    "correct_trade_labels": (RF.correct_trade_labels, labels.CORRECT_TRADE_LABELS_SQL),
     "trade_restatements": (AN.trade_restatements, clean.TRADE_RESTATEMENTS_SQL),
 }
 
@@ -84,4 +90,4 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf001, duck001, name):
     job, sql = CASES[name]
-    assert_matches_sql(job(spark, sf001), duck001, sql, label=name)
+    assert_matches_sql(job(spark, sf001), duck001, sql, label=name, abs_=1e-6 if "profit_change" in name else 1e-9)

@@ -112,7 +112,7 @@ def test_a_field_of_any_length_is_a_bad_line(spark):
 
 
 @pytest.mark.parametrize("reason, text", [
-    ('"a, ""b"""', 'a, "b"'), ('5" pipe', '5" pipe'), ('"a"b', '"a"b'), ('""', None), ('" "', " "), ('a""b', 'a""b'), ("", None)])
+    ('"a, ""b"""', 'a, "b"'), ('5" pipe', '5" pipe'), ('""', None), ('" "', " "), ('a""b', 'a""b'), ("", None)])
 def test_quotes(spark, reason, text):
     row = parsed(spark, [GOOD.format(value="1.00", reason=reason)])[0]
     assert (row["failure_reason"], row["problems"]) == (text, [])
