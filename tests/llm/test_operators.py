@@ -252,6 +252,13 @@ def test_language_model_is_normalised(spark, docs):
     known = found >= 0
     mass = (odds[classes[known]] * model.table.counts[found[known]] / model.table.class_tokens[classes[known]]).sum()
     assert mass + odds[language_model.RARE] == pytest.approx(1, abs=1e-4)
+    # After any word, the words of each class share all of its probability.
+    rows, every = np.arange(len(model.table.words)), model.table.classes
+    plain = model.table.counts / model.table.class_tokens[every]
+    for last in (-1, *rows):
+        shares = model.pairs.weigh(np.full(len(rows), last), rows, every, plain, len(rows))
+        assert np.bincount(every, shares)[np.unique(every)] == pytest.approx(1)
+    assert len(model.pairs.pairs) > len(rows)
     held = language_model.score(train, model, ["doc_id"]).toPandas()
     assert held["score"].sum() > held["base_score"].sum()
     assert language_model.score(docs, model, ["doc_id", "lang"]).count() == docs.count()
