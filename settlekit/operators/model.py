@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions.joins import sized_broadcast
-from settlekit.operators.clean import on_calendar
+from settlekit.functions.numeric import count_if, scaled_half_away, sql_half_away
+from settlekit.operators.clean import DEDUPE_TRADES_SQL, on_calendar
 
 EXTRACT_COLUMNS = [
     "transaction_id", "trade_date", "settlement_date", "asset_class", "counterparty_id", "region",
@@ -64,3 +65,35 @@ def with_date_hierarchy(df: DataFrame, cal: DataFrame, date_col: str = "trade_da
         .withColumn("month", F.month(date_col))
         .withColumn("day", F.dayofmonth(date_col))
     )
+
+
+def service_matrix(trades: DataFrame, cal: DataFrame, counterparties: DataFrame, employees: DataFrame) -> DataFrame:
+    """Which department serves which counterparty region, by month of the trade date.
+
+    Per fiscal year, fiscal quarter, month, counterparty region and department: trades,
+    those handled from another region than the counterparty's, failed ones and their share.
+    Trades are reduced to days first, and only the days meet the date hierarchy.
+    """
+    facts = with_employee(with_counterparty(extract_trades(trades, cal), counterparties), employees)
+    counts = ["trades", "cross_region_trades", "failed_trades"]
+    daily = facts.groupBy("trade_date", "counterparty_region", "department").agg(
+        F.count("*").alias(counts[0]),
+        count_if(F.col("employee_region") != F.col("counterparty_region")).alias(counts[1]),
+        count_if(F.col("status") == "Failed").alias(counts[2]))
+    return with_date_hierarchy(daily, cal).groupBy(
+        "fiscal_year", "fiscal_quarter", "month", "counterparty_region", "department").agg(
+        *[F.sum(c).alias(c) for c in counts]).withColumn(
+        "failed_pct", scaled_half_away(F.col("failed_trades") * 100, F.col("trades"), 2))
+
+
+SERVICE_MATRIX_SQL = f"""
+WITH d AS ({DEDUPE_TRADES_SQL})
+SELECT k.fiscal_year, k.fiscal_quarter, month(d.trade_date)::INT AS month, c.region AS counterparty_region, e.department,
+       count(*)::BIGINT AS trades, count(*) FILTER (WHERE e.region <> c.region)::BIGINT AS cross_region_trades,
+       count(*) FILTER (WHERE d.status = 'Failed')::BIGINT AS failed_trades,
+       ({sql_half_away("10000 * count(*) FILTER (WHERE d.status = 'Failed')", "count(*)")}::DOUBLE / 100)::DECIMAL(38,2) AS failed_pct
+FROM d JOIN trade_calendar k ON k.cal_date = d.trade_date
+JOIN counterparties c ON c.counterparty_id = d.counterparty_id
+JOIN employees e ON e.employee_id = d.employee_id
+GROUP BY ALL
+"""

@@ -18,6 +18,7 @@ from settlekit.operators import development as DV
 from settlekit.operators import forecast as FC
 from settlekit.operators import kpi as K
 from settlekit.operators import measures as M
+from settlekit.operators import model as MD
 from settlekit.operators import prediction as PR
 from settlekit.operators import profile as P
 from settlekit.operators import quality as Q
@@ -80,6 +81,10 @@ def employee_productivity(spark, data_dir):
     return V.employee_productivity(_deduped(spark, data_dir), _t(spark, data_dir, "employees"))
 
 
+def service_matrix(spark, data_dir):
+    return MD.service_matrix(_deduped(spark, data_dir), *(_t(spark, data_dir, n) for n in ("trade_calendar", "counterparties", "employees")))
+
+
 # Constraint checks ------------------------------------------------------------
 
 def check_not_null(spark, data_dir, strict: bool = False):

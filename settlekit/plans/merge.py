@@ -2,9 +2,11 @@
 
 State under a root folder: ``kept`` holds the first delivery of every trade id
 loaded so far (calendar-dated, numeric gaps unfilled, partitioned by trade
-month), appended one committed version per load; ``daily_kpi`` is the
-published table, each version committed with the medians used and the
-latest ``loaded_at`` merged.
+month), one part per load. Each commit names the parts that make up the table,
+and parts of similar size are rewritten as one, so that a load reads one marker
+and a few large parts however many loads came before. ``daily_kpi`` is the
+published table, each version committed with the medians used, the parts it
+covers and the latest ``loaded_at`` merged.
 
 A (trade_date, region) row of the daily KPI table can change only when
 
@@ -103,23 +105,77 @@ def upsert_touched_groups(spark: SparkSession, kept: DataFrame, is_new: Column,
 
 KEPT = "kept_trades"
 TAG = "_load_tag"
+# So many parts of one size class become a part of the next.
+FAN_IN = 8
+
+# Parts written by this process, which may go once they are rewritten.
+_written: set[str] = set()
 
 
 def _kept_root(root: str) -> str:
     return f"{root}/kept"
 
 
-def read_kept(spark: SparkSession, root: str) -> DataFrame | None:
-    """Every committed kept row under ``root`` (with ``_load_tag`` and ``year_month``)."""
-    kroot = _kept_root(root)
-    paths = [f"{kroot}/{KEPT}/v={c['run_id']}" for c in sinks.commits(spark, kroot) if KEPT in c["tables"]]
+def _part_path(root: str, part: dict) -> str:
+    return f"{_kept_root(root)}/{KEPT}/v={part['run']}"
+
+
+def kept_parts(spark: SparkSession, root: str) -> list[dict]:
+    """The parts of the kept table: run, rows and tag (null once rewritten with others)."""
+    commit = sinks.latest_commit(spark, _kept_root(root))
+    return commit["parts"] if commit else []
+
+
+def _read_parts(spark: SparkSession, root: str, parts: list[dict]) -> DataFrame | None:
+    paths = [_part_path(root, p) for p in parts if p["rows"]]
     if not paths:
         return None
-    return spark.read.option("basePath", f"{kroot}/{KEPT}").parquet(*paths).drop("v")
+    return spark.read.option("basePath", f"{_kept_root(root)}/{KEPT}").parquet(*paths).drop("v")
+
 
+def read_kept(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every committed kept row under ``root`` (with ``_load_tag`` and ``year_month``)."""
+    return _read_parts(spark, root, kept_parts(spark, root))
 
-def kept_tag_committed(spark: SparkSession, root: str, tag: str) -> bool:
-    return any(c.get("load_tag") == tag for c in sinks.commits(spark, _kept_root(root)))
+
+def _write_part(spark: SparkSession, root: str, rows: DataFrame, tag: str | None) -> dict:
+    part = {"run": sinks.new_run_id(), "tag": tag}
+    path = _part_path(root, part)
+    rows.write.partitionBy("year_month").parquet(path)
+    _written.add(path)
+    return part | {"rows": spark.read.schema(rows.schema).parquet(path).count()}
+
+
+def _waiting(spark: SparkSession, root: str, parts: list[dict]) -> list[dict]:
+    """Parts whose rows the published KPI table doesn't cover yet."""
+    covered = (sinks.latest_commit(spark, root, TABLE) or {}).get("parts", [])
+    return [p for p in parts if p["tag"] is not None and p["run"] not in covered]
+
+
+def _size_class(part: dict) -> int:
+    size, rows = 0, part["rows"]
+    while rows >= FAN_IN:
+        size, rows = size + 1, rows // FAN_IN
+    return size
+
+
+def rewrite_small_parts(spark: SparkSession, root: str, parts: list[dict]) -> list[dict]:
+    """``parts`` with those of a crowded size class rewritten as one.
+
+    A row is rewritten once for each size class its part grows through. Parts that wait for
+    their KPI rows stay as they are.
+    """
+    waiting = _waiting(spark, root, parts)
+    classes: dict[int, list[dict]] = {}
+    for p in parts:
+        if p not in waiting:
+            classes.setdefault(_size_class(p), []).append(p)
+    for crowd in (c for c in classes.values() if len(c) >= FAN_IN):
+        rows = _read_parts(spark, root, crowd)
+        parts = [p for p in parts if p not in crowd]
+        if rows is not None:
+            parts = [_write_part(spark, root, rows.repartitionByRange("year_month", "transaction_id"), None), *parts]
+    return parts
 
 
 def append_kept(spark: SparkSession, root: str, rows: DataFrame, cal: DataFrame, rates: DataFrame,
@@ -128,17 +184,20 @@ def append_kept(spark: SparkSession, root: str, rows: DataFrame, cal: DataFrame,
 
     Work follows ``rows``: they are deduplicated among themselves and anti
     joined with the kept id column only. Fails on a currency without a rate
-    before writing; the new rows are committed as one version tagged ``tag``.
+    before writing; the new rows are committed as one part tagged ``tag``.
     """
+    before = kept_parts(spark, root)
+    parts = rewrite_small_parts(spark, root, before)
     first = C.first_deliveries(C.on_calendar(rows, cal))
-    seen = read_kept(spark, root)
+    seen = _read_parts(spark, root, parts)
     new = first if seen is None else first.join(seen.select("transaction_id"), "transaction_id", "left_anti")
     C.require_known_currencies(new, rates)
     new = new.withColumn(TAG, F.lit(tag)).withColumn("year_month", F.date_format("trade_date", "yyyy-MM"))
-    kroot = _kept_root(root)
-    run = f"{sinks.new_run_id()}-{tag}"
-    new.write.partitionBy("year_month").parquet(f"{kroot}/{KEPT}/v={run}")
-    sinks.publish_tables(spark, {}, kroot, run_id=run, meta={"load_tag": tag, "tables": [KEPT]})
+    parts = [*parts, _write_part(spark, root, new, tag)]
+    sinks.publish_tables(spark, {}, _kept_root(root), meta={"load_tag": tag, "tables": [KEPT], "parts": parts})
+    for path in {_part_path(root, p) for p in before if p not in parts} & _written:
+        sinks.remove_own(spark, path)
+        _written.discard(path)
 
 
 def merge_new_rows(spark: SparkSession, rows: DataFrame, cal: DataFrame, rates: DataFrame, root: str,
@@ -150,12 +209,14 @@ def merge_new_rows(spark: SparkSession, rows: DataFrame, cal: DataFrame, rates:
     rows twice. Groups of rows that an interrupted run kept but did not publish
     are recomputed as well. The first merge under ``root`` publishes the whole table.
     """
-    if not kept_tag_committed(spark, root, tag):
+    if all(p["tag"] != tag for p in kept_parts(spark, root)):
         append_kept(spark, root, rows, cal, rates, tag)
-    kept = read_kept(spark, root)
-    meta = {"load_tag": tag, **(meta or {})}
+    parts = kept_parts(spark, root)
+    kept = _read_parts(spark, root, parts)
+    if kept is None:  # no load had a trade on a calendar date so far
+        kept = C.on_calendar(rows, cal).limit(0).withColumn(TAG, F.lit(tag)).withColumn("year_month", F.lit(""))
+    meta = {"load_tag": tag, "parts": [p["run"] for p in parts], **(meta or {})}
     if sinks.latest_commit(spark, root, TABLE) is None:
         return publish_full_from_kept(spark, kept.drop(TAG, "year_month"), rates, root, cutoff, meta)
-    published = [c["load_tag"] for c in sinks.commits(spark, root) if TABLE in c["tables"] and "load_tag" in c]
-    waiting = (F.col(TAG) == F.lit(tag)) | ~F.col(TAG).isin(published)
+    waiting = F.col(TAG).isin([tag, *(p["tag"] for p in _waiting(spark, root, parts))])
     return upsert_touched_groups(spark, kept, waiting, rates, root, cutoff, meta)

@@ -114,11 +114,16 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
             old = own.pop(0)
             # The marker goes first, so that no reader is sent to missing data.
             for path in (f"{root}/_commits/{old}", *(f"{root}/{n}/v={old}" for n in names)):
-                target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-                target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+                remove_own(spark, path)
     return run_id
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote in this process."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def _child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is missing),
     listed through the Hadoop FileSystem of the path's scheme, without a job."""

@@ -9,7 +9,7 @@ numeric gaps unfilled, partitioned by trade month. Each micro-batch, in
    inside the batch, and drops ids already kept (an anti join on the id column
    only), so the work grows with the batch, not with the history;
 2. fails on a currency without a rate before anything of the batch is written;
-3. appends the new kept rows as a committed version tagged with the batch id;
+3. appends the new kept rows as a committed part tagged with the batch id;
 4. recomputes only the (trade_date, region) groups the new rows touch, plus
    groups holding filled cells of a column whose exact median moved, reading
    just those months, and upserts them into the published daily KPI table.
@@ -34,7 +34,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, cal: Dat
                   root: str) -> None:
     """Merge one micro-batch; skipped when its KPI commit already exists."""
     tag = f"batch-{batch_id:012d}"
-    if any(c.get("load_tag") == tag for c in sinks.commits(spark, root)):
+    done = sinks.latest_commit(spark, root, merge.TABLE)
+    if done and done["batch_id"] >= batch_id:
         return
     cutoff = batch.agg(F.max("loaded_at")).first()[0]
     merge.merge_new_rows(spark, batch, cal, rates, root, tag, cutoff.isoformat() if cutoff else None,

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from settlekit.operators import (clean, dashboards, development, kpi, labels, measures, profile, quality, questions, risk,
-                                 rules, views)
+from settlekit.operators import (clean, dashboards, development, kpi, labels, measures, model, profile, quality, questions,
+                                 risk, rules, views)
 from settlekit.plans import analytics as AN
 from settlekit.plans import kpis as KP
 from settlekit.plans import refresh as RF
@@ -30,6 +30,7 @@ CASES = {
     "sla_adherence": (AN.sla_adherence, views.SLA_ADHERENCE_SQL),
     "operational_cost_analysis": (AN.operational_cost_analysis, views.OPERATIONAL_COST_ANALYSIS_SQL),
     "employee_productivity": (AN.employee_productivity, views.EMPLOYEE_PRODUCTIVITY_SQL),
+    "service_matrix": (AN.service_matrix, model.SERVICE_MATRIX_SQL),
     "check_not_null": (AN.check_not_null, quality.CHECK_NOT_NULL_SQL),
     "check_primary_key": (AN.check_primary_key, quality.CHECK_PRIMARY_KEY_SQL),
     "check_foreign_keys": (AN.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),

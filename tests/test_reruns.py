@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from settlekit.operators import forecast, kpi, measures
+from settlekit.operators import clean, forecast, kpi, measures
 from settlekit.operators.approx import approx_active_counterparties
 from settlekit.plans import analytics, catalog, kpis, merge, refresh
 from settlekit.sources import sinks
@@ -93,3 +93,28 @@ def test_revenue_measures_by_region_skip_missing_months(spark):
     assert mom == {("NA", "2025-01"): None, ("NA", "2025-02"): 0.5, ("EMEA", "2025-01"): None, ("EMEA", "2025-03"): None}
     ytd = {(r["region"], r["trade_date"]): float(r["revenue_ytd"]) for r in measures.revenue_ytd(daily, ["region"], "trade_date").collect()}
     assert ytd[("NA", day(2))] == 25.0 and ytd[("EMEA", day(3))] == 12.0
+
+
+def test_small_parts_of_the_merge_state_are_rewritten_as_one(spark, sf0001, work_dir, monkeypatch):
+    trades, cal, rates = (read_table(spark, sf0001, t) for t in ("trades", "trade_calendar", "fx_rates"))
+    monkeypatch.setattr(merge, "FAN_IN", 2)
+    edges = [dt.datetime(2000, 1, 1), dt.datetime(2024, 6, 1), dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1),
+             dt.datetime(2026, 1, 1), dt.datetime(2100, 1, 1)]
+    loaded = F.col("loaded_at")
+    for number, (since, until) in enumerate(zip(edges, edges[1:])):
+        merge.merge_new_rows(spark, trades.where((loaded >= F.lit(since)) & (loaded < F.lit(until))), cal, rates, work_dir,
+                             f"load-{number}", None)
+    parts = merge.kept_parts(spark, work_dir)
+    assert len(parts) < 5 and any(p["tag"] is None for p in parts)
+    assert len(os.listdir(f"{work_dir}/kept/{merge.KEPT}")) == len(parts)
+    batch = kpi.daily_kpi(clean.clean_trades(trades, cal, rates)[0])
+    merged = sinks.read_published(spark, work_dir, merge.TABLE)
+    assert merged.count() == batch.count() and merged.exceptAll(batch).count() == 0
+
+
+def test_a_first_load_without_a_calendar_date_publishes_no_row(spark, sf0001, work_dir):
+    trades, cal, rates = (read_table(spark, sf0001, t) for t in ("trades", "trade_calendar", "fx_rates"))
+    assert merge.merge_new_rows(spark, trades.limit(0), cal, rates, work_dir, "none", None).count() == 0
+    merge.merge_new_rows(spark, trades, cal, rates, work_dir, "all", None)
+    assert sinks.read_published(spark, work_dir, merge.TABLE).count() == kpi.daily_kpi(
+        clean.clean_trades(trades, cal, rates)[0]).count()
