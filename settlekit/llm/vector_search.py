@@ -44,12 +44,17 @@ def best_of_block(query: np.ndarray, to_pivots: np.ndarray, vectors: np.ndarray,
     highest += 1e-6 * (radius2 + np.abs(highest)) + 1
     order = np.argsort(-highest, kind="stable")
     best: list[tuple[int, int]] = []
-    for start in range(0, len(order), LOOK):
-        part = order[start : start + LOOK]
+    start, step = 0, LOOK
+    while start < len(order):
+        part = order[start : start + step]
         if len(best) == k and highest[part[0]] < best[-1][0]:
             break
+        start, step = start + step, 2 * step
         part = part[ids[part] != own]
         scores = vectors[part] @ query
+        # Only what may be among the k best, ties included, is sorted.
+        least = best[-1][0] if len(best) == k else np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+        part, scores = part[scores >= least], scores[scores >= least]
         best = sorted([*best, *zip(scores.tolist(), ids[part].tolist())], key=lambda x: (-x[0], x[1]))[:k]
     return best
 
@@ -131,6 +136,8 @@ def _bounded_search(pool: DataFrame, asked: DataFrame, k: int) -> DataFrame:
                 yield rows
         return run
 
+    # Floating point is much faster, and exact while every sum stays below 2^53.
+    kind = np.float64 if width * MAX_COMPONENT**2 < 2.0**53 else np.int64
     shape = "id long, v array<double>, far array<double>"
     blocks, groups = -(-facts["n"] // CANDIDATE_BLOCK) or 1, -(-rows["n"] // QUERY_BLOCK) or 1
     candidates, wanted = _deal(stage(pool.mapInPandas(with_table(True), shape), "vector-search"),
@@ -139,8 +146,8 @@ def _bounded_search(pool: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(left) and len(right):
-            ids, x, table = right["id"].to_numpy(), dense(right["v"]).astype(np.int64), np.stack(right["far"])
-            for own, q, far in zip(left["id"], dense(left["v"]).astype(np.int64), left["far"]):
+            ids, x, table = right["id"].to_numpy(), dense(right["v"]).astype(kind), np.stack(right["far"])
+            for own, q, far in zip(left["id"], dense(left["v"]).astype(kind), left["far"]):
                 found += [(own, i, s) for s, i in best_of_block(q, far, x, table, ids, own, radius2, k)]
         return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype("int64")
 
