@@ -1,8 +1,9 @@
 """Continuous ingest of landed trade files with Structured Streaming.
 
 Landed files arrive as Parquet files of (file_name, line_number, line) rows in
-a landing folder, one file per trade file, in file-name order. Each
-micro-batch is handled in ``foreachBatch``:
+a landing folder, one file per trade file, in file-name order. A micro-batch
+takes the files that wait, up to a total size, so that a backlog of many small
+files costs few batches. Each is handled in ``foreachBatch``:
 
 * files with a bad line are quarantined whole, with their first bad line and
   reason;
@@ -27,11 +28,13 @@ from settlekit.sources.feed import LOADED_COLUMNS, accepted_rows, file_verdicts,
 
 TRADES_TABLE = "trades"
 QUARANTINE_TABLE = "quarantine"
+BYTES_PER_BATCH = 32 * 1024 * 1024
 
 
 def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str) -> None:
     """Validate one micro-batch of landed lines and append its new trades."""
-    if any(c.get("batch_id") == batch_id for c in sinks.commits(spark, root)):
+    done = sinks.latest_commit(spark, root, TRADES_TABLE)
+    if done and done["batch_id"] >= batch_id:
         return
     parsed = parse_feed(lines)
     verdicts = file_verdicts(parsed)
@@ -47,14 +50,15 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str
     )
 
 
-def start_trade_ingest(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int = 1,
+def start_trade_ingest(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream from ``landing_dir`` into tables under ``root``."""
-    stream = (
-        spark.readStream.schema(FEED_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    """Start the ingest stream from ``landing_dir`` into tables under ``root``.
+
+    A batch takes up to ``files_per_batch`` files or, without it, files of up to
+    ``BYTES_PER_BATCH`` in all (at least one).
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    stream = spark.readStream.schema(FEED_LINES).option(*limit).parquet(landing_dir)
     writer = (
         stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, root))
         .option("checkpointLocation", f"{root}/_stream_checkpoint")

@@ -59,3 +59,13 @@ def test_stream_daily_kpi_equals_batch(spark, sf0001, work_dir):
     streamed = SD.current_daily_kpi(spark, work_dir + "/daily")
     batch = kpi.daily_kpi(clean.clean_trades(trades, cal, rates)[0])
     assert_same_rows(streamed.collect(), batch.collect(), rel=0, abs_=0, label="stream vs batch")
+
+
+def test_a_backlog_of_small_files_takes_one_batch(spark, work_dir):
+    from settlekit.sources import sinks
+    _land([spark.createDataFrame([(f"f{n}.csv", 1, HEADER), (f"f{n}.csv", 2, line("A1")), (f"f{n}.csv", 3, line(f"B{n}"))], FEED_LINES)
+           for n in range(5)], work_dir + "/landing")
+    SI.start_trade_ingest(spark, work_dir + "/landing/*", work_dir + "/ingest").awaitTermination()
+    assert len(sinks.commit_ids(spark, work_dir + "/ingest")) == 1
+    rows = sorted((r["transaction_id"], r["file_name"]) for r in SI.ingested_trades(spark, work_dir + "/ingest").collect())
+    assert rows == [("A1", "f0.csv"), *[(f"B{n}", f"f{n}.csv") for n in range(5)]]
