@@ -322,3 +322,9 @@ def test_small_batches_keep_every_row_in_order():
     cut = list(small_batches([batch, batch.slice(0, 0)], 1, most=4))
     assert [r for b in cut for r in b.column(1).to_pylist()] == texts
     assert [b.num_rows for b in cut] == [3, 1, 2, 1]
+
+
+def test_small_corpora_have_pairs_of_words_too(spark):
+    texts = spark.createDataFrame([("alpha beta gamma",), ("beta alpha",), ("alpha beta",)], "text string")
+    model = language_model.train(texts)
+    assert sorted(model.pairs.pair_counts) == [1, 1, 1, 1, 1, 1, 2, 2]
