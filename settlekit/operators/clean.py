@@ -88,9 +88,9 @@ def trade_restatements(trades: DataFrame) -> DataFrame:
     ).where("changed_columns != ''")
 
 
-# Repeated ids broadcast to split unique rows from repeated ones; above this the
-# first-delivery pick runs over all rows instead.
-MAX_BROADCAST_IDS = 1_000_000
+# Hashes of repeated ids broadcast to split unique rows from repeated ones; above this
+# the first-delivery pick runs over all rows instead.
+MAX_BROADCAST_IDS = 4_000_000
 
 
 def dedupe_trades(df: DataFrame, arrival_col: str = "loaded_at",
@@ -99,10 +99,11 @@ def dedupe_trades(df: DataFrame, arrival_col: str = "loaded_at",
 
     Ids are first counted with a hash aggregate (only the id column is shuffled,
     combined map-side). When the input's id column is small by the planner's
-    estimate, or a count shows at most ``max_broadcast_ids`` repeated ids, that
-    set is broadcast: rows of ids seen once pass through an anti join without any
-    shuffle of full rows, and only rows of repeated ids (and NULL ids, one
-    group) go through the map-side combined pick of ``first_by``. With more
+    estimate, or a count shows at most ``max_broadcast_ids`` repeated ids, the
+    hashes of that set are broadcast: rows of other ids pass through an anti join
+    without any shuffle of full rows, and only rows of repeated ids (with NULL ids,
+    one group, and those that share a hash) go through the map-side combined pick of
+    ``first_by``. With more
     repeated ids than that, ``first_by`` runs over all rows in one shuffle.
     Either way the copies of a hot id are combined before they meet in a task.
     ``ids_bound`` is a frame whose ids include all of ``df``'s (for example the
@@ -112,7 +113,7 @@ def dedupe_trades(df: DataFrame, arrival_col: str = "loaded_at",
     repeated = (
         df.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("__n"))
         .where((F.col("__n") > 1) & tid.isNotNull())
-        .select("transaction_id")
+        .select(F.xxhash64("transaction_id").alias("__id"))
     )
     ids_size = estimated_bytes((ids_bound if ids_bound is not None else df).select("transaction_id"))
     if ids_size is not None and ids_size <= MAX_BROADCAST_BYTES:
@@ -124,11 +125,24 @@ def dedupe_trades(df: DataFrame, arrival_col: str = "loaded_at",
         if repeated.limit(max_broadcast_ids + 1).count() > max_broadcast_ids:
             return first_deliveries(df, arrival_col)
         rep = F.broadcast(repeated)
-    once = df.where(tid.isNotNull()).join(rep, "transaction_id", "left_anti")
-    many = df.join(rep, "transaction_id", "left_semi").unionByName(df.where(tid.isNull()))
+    hashed = df.where(tid.isNotNull()).withColumn("__id", F.xxhash64("transaction_id"))
+    once = hashed.join(rep, "__id", "left_anti").drop("__id")
+    many = hashed.join(rep, "__id", "left_semi").drop("__id").unionByName(df.where(tid.isNull()))
     return once.unionByName(first_deliveries(many, arrival_col))
 
 
+def without_ids(df: DataFrame, ids: DataFrame, max_broadcast_ids: int = 1_000_000) -> DataFrame:
+    """The rows of ``df`` whose transaction_id is not in ``ids``.
+
+    Only ids are shuffled to find the common ones; the rows are shuffled if more than
+    ``max_broadcast_ids`` are.
+    """
+    own = df.select("transaction_id")
+    common = stage(own.join(ids.select("transaction_id"), "transaction_id", "left_semi").distinct(), "common-ids")
+    few = common.limit(max_broadcast_ids + 1).count() <= max_broadcast_ids
+    return df.join(F.broadcast(common) if few else common, "transaction_id", "left_anti")
+
+
 def on_calendar(trades: DataFrame, cal: DataFrame) -> DataFrame:
     """Trades whose trade_date is a calendar date, with fiscal quarter and year."""
     fiscal = sized_broadcast(cal.select("cal_date", "fiscal_quarter", "fiscal_year"))

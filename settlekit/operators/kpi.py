@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions.numeric import (
-    scaled_half_even, sql_half_even, sql_money_sum, sum_money,
+    cents, scaled_half_even, sql_half_even, sql_money_sum,
 )
 from settlekit.operators.clean import CLEAN_TRADES_SQL
 
@@ -24,13 +24,17 @@ RATE_COLUMNS = ["failure_rate_pct", "sla_adherence_pct"]
 KPI_COLUMNS = TOTAL_COLUMNS + RATE_COLUMNS
 
 
+MONEY_TOTALS = {
+    "total_trade_value_usd": "trade_value_usd", "total_revenue_usd": "revenue_usd",
+    "total_operational_cost_usd": "operational_cost_usd", "profit_usd": "profit_usd",
+}
+
+
 def _partial_aggs() -> list:
+    """Whole-number sums (money in cents), so that those of parts of the rows add up."""
     return [
         F.count(F.lit(1)).alias("transaction_count"),
-        sum_money("trade_value_usd").alias("total_trade_value_usd"),
-        sum_money("revenue_usd").alias("total_revenue_usd"),
-        sum_money("operational_cost_usd").alias("total_operational_cost_usd"),
-        sum_money("profit_usd").alias("profit_usd"),
+        *[F.sum(cents(c)).alias(total) for total, c in MONEY_TOTALS.items()],
         # Filled processing times are multiples of 0.05 minutes: hundredths are exact.
         F.sum(F.rint(F.col("processing_time") * 100.0).cast("long")).alias("__pt"),
         F.count("processing_time").alias("__ptn"),
@@ -47,10 +51,7 @@ def _finish(df: DataFrame, keys: list[str], extra: list[str] | None = None) -> D
     return df.select(
         *keys,
         "transaction_count",
-        "total_trade_value_usd",
-        "total_revenue_usd",
-        "total_operational_cost_usd",
-        "profit_usd",
+        *[(F.col(total).cast("double") / 100.0).alias(total) for total in MONEY_TOTALS],
         scaled_half_even("__pt", F.col("__ptn") * 100, 1).alias("avg_processing_time"),
         scaled_half_even("__dd", "__ddn", 2).alias("avg_settlement_delay_days"),
         *extra,
@@ -59,11 +60,23 @@ def _finish(df: DataFrame, keys: list[str], extra: list[str] | None = None) -> D
     )
 
 
+DAILY_KEYS = ["trade_date", "region"]
+
+
 def daily_kpi(clean: DataFrame) -> DataFrame:
     """KPIs per (trade_date, region), region as stored, sorted on both."""
-    keys = ["trade_date", "region"]
-    agg = clean.groupBy(*keys).agg(*_partial_aggs())
-    return _finish(agg, keys).orderBy(*keys)
+    return _finish(daily_sums(clean), DAILY_KEYS).orderBy(*DAILY_KEYS)
+
+
+def daily_sums(clean: DataFrame) -> DataFrame:
+    """The sums per (trade_date, region) that the daily KPIs of ``clean`` follow from."""
+    return clean.groupBy(*DAILY_KEYS).agg(*_partial_aggs())
+
+
+def daily_kpi_from_sums(sums: DataFrame) -> DataFrame:
+    """``daily_kpi`` of all rows that went into ``sums``, the ``daily_sums`` of one or more tables."""
+    added = sums.groupBy(*DAILY_KEYS).agg(*[F.sum(c).alias(c) for c in sums.columns if c not in DAILY_KEYS])
+    return _finish(added, DAILY_KEYS).orderBy(*DAILY_KEYS)
 
 
 def monthly_kpi(clean: DataFrame) -> DataFrame:

@@ -118,3 +118,28 @@ def test_a_first_load_without_a_calendar_date_publishes_no_row(spark, sf0001, wo
     merge.merge_new_rows(spark, trades, cal, rates, work_dir, "all", None)
     assert sinks.read_published(spark, work_dir, merge.TABLE).count() == kpi.daily_kpi(
         clean.clean_trades(trades, cal, rates)[0]).count()
+
+
+def test_a_load_converts_only_new_rows_and_rows_with_gaps(spark, sf0001, work_dir, monkeypatch):
+    trades, cal, rates = (read_table(spark, sf0001, t) for t in ("trades", "trade_calendar", "fx_rates"))
+    since = F.lit(dt.datetime(2026, 6, 1))
+    merge.merge_new_rows(spark, trades.where(F.col("loaded_at") < since), cal, rates, work_dir, "first", None)
+    converted, convert = [], clean.convert_to_usd
+    monkeypatch.setattr(clean, "convert_to_usd", lambda df, r: converted.append(df.count()) or convert(df, r))
+    later = trades.where(F.col("loaded_at") >= since)
+    merge.merge_new_rows(spark, later, cal, rates, work_dir, "second", None)
+    gaps = trades.where(" or ".join(f"{c} is null" for c in clean.NUMERIC_COLUMNS)).count()
+    assert 0 < sum(converted) <= later.count() + gaps < trades.count() / 2
+    monkeypatch.undo()
+    assert_same_rows(sinks.read_published(spark, work_dir, merge.TABLE).collect(), kpis.daily_kpi(spark, sf0001).collect(), label="merged")
+
+
+def test_new_rates_count_for_all_rows_of_touched_groups(spark, sf0001, work_dir):
+    trades, cal, rates = (read_table(spark, sf0001, t) for t in ("trades", "trade_calendar", "fx_rates"))
+    doubled = rates.withColumn("fx_rate", F.col("fx_rate") * 2)
+    # Every group is touched: each has a trade in both loads.
+    many = trades.unionByName(trades.withColumn("transaction_id", F.concat(F.lit("X"), "transaction_id")))
+    merge.merge_new_rows(spark, trades, cal, rates, work_dir, "first", None)
+    merge.merge_new_rows(spark, many, cal, doubled, work_dir, "second", None)
+    assert_same_rows(sinks.read_published(spark, work_dir, merge.TABLE).collect(),
+                     kpi.daily_kpi(clean.clean_trades(many, cal, doubled)[0]).collect(), label="new rates")
