@@ -20,6 +20,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# A field may hold line breaks, so a reader can't start inside a file: each is read whole by
+# one task, and large tables need many files.
+CSV_FILE_ROWS = 500_000
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -45,9 +48,9 @@ def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     Fields with commas, quotes or line breaks are double-quoted with quotes
     doubled; NULL is an empty field; dates are yyyy-MM-dd; timestamps are ISO
     8601 with microseconds in UTC; decimals keep their scale; text is written
-    exactly (no trimming).
+    exactly (no trimming). No file has more than ``CSV_FILE_ROWS`` rows.
     """
-    df.write.mode(mode).options(**_csv_options()).csv(path)
+    df.write.mode(mode).options(**_csv_options()).option("maxRecordsPerFile", CSV_FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -152,3 +152,13 @@ def test_range_split_rank_matches_brute_force(spark):
                         return (w is None) != (v is None) and ((w is None) == nulls_first)
                     return w > v if descending else w < v
                 assert got[i] == 1 + sum(before(w) for w in vals), (descending, nulls_first, i)
+
+
+def test_an_export_has_no_file_of_many_rows(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    table = spark.range(95).coalesce(1)
+    sinks.export_csv(table, work_dir + "/many")
+    back = sinks.read_csv(spark, work_dir + "/many", table.schema)
+    per_file = back.groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) == 10 and max(r["count"] for r in per_file) == 10
+    assert sorted(r["id"] for r in back.collect()) == list(range(95))
