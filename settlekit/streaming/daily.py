@@ -2,17 +2,16 @@
 
 Trades land as Parquet files in loaded_at order. State lives in a ``kept``
 table: the first delivery of every trade id seen so far, on calendar dates,
-numeric gaps unfilled, partitioned by trade month. Each micro-batch, in
+numeric gaps unfilled, with the sums behind its daily KPIs. Each micro-batch, in
 ``foreachBatch``:
 
-1. keeps the batch's calendar-dated rows, picks the first delivery per id
-   inside the batch, and drops ids already kept (an anti join on the id column
-   only), so the work grows with the batch, not with the history;
-2. fails on a currency without a rate before anything of the batch is written;
-3. appends the new kept rows as a committed part tagged with the batch id;
+1. drops ids already kept (a join on the id column only), keeps the batch's
+   calendar-dated rows and picks the first delivery per id inside the batch;
+2. fails on a currency without a rate before anything of the batch is committed;
+3. appends the new kept rows and their sums as a committed part tagged with the batch id;
 4. recomputes only the (trade_date, region) groups the new rows touch, plus
-   groups holding filled cells of a column whose exact median moved, reading
-   just those months, and upserts them into the published daily KPI table.
+   groups holding filled cells of a column whose exact median moved, from the
+   sums, and upserts them into the published daily KPI table.
 
 Exact medians are recomputed from the kept table's four numeric columns (a
 columnar scan, no shuffle of the history). A restart from the streaming
