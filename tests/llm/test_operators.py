@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -264,6 +265,44 @@ def test_language_model_is_normalised(spark, docs):
     assert language_model.score(docs, model, ["doc_id", "lang"]).count() == docs.count()
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 1000])
+def test_language_model_finds_counts_by_key(size):
+    rng = np.random.default_rng(size)
+    keys = np.unique(rng.integers(0, 4 * size + 1, size))[:size]
+    one, two = rng.integers(1, 100, (2, len(keys)))
+    counts = language_model.Counts(keys, one, two)
+    wanted = np.arange(-5, 4 * size + 5)
+    expected = {k: (a, b) for k, a, b in zip(keys.tolist(), one.tolist(), two.tolist())}
+    assert len(counts) == len(keys)
+    assert list(zip(*(c.tolist() for c in counts.of(wanted)))) == [expected.get(k, (0, 0)) for k in wanted.tolist()]
+    # Keys close together share their leading bits.
+    near = np.sort(np.concatenate([keys, keys + (1 << 62)])).astype(np.uint64)
+    assert language_model.Places(near).find(near).tolist() == list(range(len(near)))
+    assert (language_model.Places(near).find(near + np.uint64(1 << 61)) == -1).all()
+
+
+def test_language_model_counts_every_pair(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randrange(30))) for _ in range(60)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+    words = language_model.word_table(language_model.count_words(table), 6)[0]
+    pairs, after = Counter(), Counter()
+    for text in texts:
+        rows, classes = words.find(language_model.token_stream(pa.array([text]))[0])
+        for last, row, kind in zip([rows[-1], *rows], rows, classes):  # a text ends with the end token, which also stands before it
+            if last >= 0:
+                after[last, kind] += 1
+                if row >= 0:
+                    pairs[last, row] += 1
+    found, size = language_model.count_pairs(table, words), len(words.words)
+    every = np.array([(i, j) for i in range(size) for j in range(size)])
+    assert found.pairs.of(every[:, 0] * size + every[:, 1])[0].tolist() == [pairs[i, j] for i, j in every.tolist()]
+    every = np.array([(i, c) for i in range(size) for c in range(language_model.CLASSES)])
+    total, accounted = found.after.of(every[:, 0] * language_model.CLASSES + every[:, 1])
+    assert total.tolist() == [after[i, c] for i, c in every.tolist()]
+    assert accounted.tolist() == [sum(n for (a, b), n in pairs.items() if a == i and words.classes[b] == c) for i, c in every.tolist()]
+
+
 def test_language_id(spark, docs):
     rng = random.Random(4)
     rows = [(i, words_of(rng, 20, "abcde" if i % 2 else "vwxyz"), "xx" if i % 2 else "yy") for i in range(300)]
